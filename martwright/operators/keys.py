@@ -6,6 +6,11 @@ Instead rows are range-partitioned on the natural key and sorted within each
 range, each row gets its offset inside its range, and the (tiny) table of
 range sizes gives every range its starting key. The result equals a global
 ``row_number()`` over the natural key, computed in parallel.
+
+The range-sorted rows are checkpointed once (to the shared checkpoint
+folder) before the sizes are counted: two independent plans of the same
+range exchange may sample different range bounds, and then the sizes would
+not describe the ranges the keys are computed in.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.merge import new_members
+from martwright.session import work_root
 
 _PART = "_mw_range"
 _LOCAL = "_mw_local"
@@ -39,11 +45,13 @@ def assign_dense_keys(df: DataFrame, key_col: str, order_cols: Sequence[str | Co
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = _orders(order_cols)
+    work_root(spark)
     ranged = (df.repartitionByRange(n, *orders)
               .sortWithinPartitions(*orders)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()
-                          - F.shiftleft(F.col(_PART).cast("long"), _ROW_BITS)))
+                          - F.shiftleft(F.col(_PART).cast("long"), _ROW_BITS))
+              .checkpoint(eager=True))
     # One row per range: bounded by the number of partitions, so broadcasting it is safe.
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_mw_n"))
     offsets = sizes.select(
