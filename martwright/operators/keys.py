@@ -7,26 +7,50 @@ range, each row gets its offset inside its range, and the (tiny) table of
 range sizes gives every range its starting key. The result equals a global
 ``row_number()`` over the natural key, computed in parallel.
 
-The range-sorted rows are checkpointed once (to the shared checkpoint
-folder) before the sizes are counted: two independent plans of the same
-range exchange may sample different range bounds, and then the sizes would
-not describe the ranges the keys are computed in.
+The range-sorted rows are persisted before the sizes are counted: two
+independent plans of the same range exchange may sample different range
+bounds, and then the sizes would not describe the ranges the keys are
+computed in. Both branches read the one cached plan instead; a lost cached
+block is recomputed from that same plan, whose shuffle and range bounds are
+fixed. Call :func:`release_key_caches` once the keyed rows are written.
+
+Inputs of at most ``small_rows`` rows (checked by counting the persisted
+input) are numbered by one sorted task instead, which saves the range
+sampling; anything larger takes the parallel path.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.merge import new_members
-from martwright.session import work_root
 
 _PART = "_mw_range"
 _LOCAL = "_mw_local"
 _OFFSET = "_mw_offset"
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
+# Rows numbered by a single sorted task when the input holds at most this many.
+SMALL_KEYING_ROWS = 1_000_000
+_cached = threading.local()
+
+
+def _remember(df: DataFrame) -> DataFrame:
+    if not hasattr(_cached, "frames"):
+        _cached.frames = []
+    _cached.frames.append(df)
+    return df
+
+
+def release_key_caches() -> None:
+    """Unpersist the rows this thread cached for key assignment."""
+    for df in getattr(_cached, "frames", []):
+        df.unpersist()
+    _cached.frames = []
 
 
 def _orders(order_cols: Sequence[str | Column]) -> list[Column]:
@@ -34,7 +58,8 @@ def _orders(order_cols: Sequence[str | Column]) -> list[Column]:
 
 
 def assign_dense_keys(df: DataFrame, key_col: str, order_cols: Sequence[str | Column],
-                      start: int | Column = 0, num_partitions: int | None = None) -> DataFrame:
+                      start: int | Column = 0, num_partitions: int | None = None,
+                      small_rows: int = SMALL_KEYING_ROWS) -> DataFrame:
     """Add ``key_col`` = start + 1, start + 2, ... in ascending ``order_cols``.
 
     NULL sorts before any value and strings compare by code point. Keys are
@@ -45,13 +70,18 @@ def assign_dense_keys(df: DataFrame, key_col: str, order_cols: Sequence[str | Co
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = _orders(order_cols)
-    work_root(spark)
+    base = start if isinstance(start, Column) else F.lit(start)
+    df = _remember(df.persist(StorageLevel.MEMORY_AND_DISK))
+    if df.count() <= small_rows:
+        numbered = df.withColumn(key_col, (base + F.row_number().over(Window.orderBy(*orders))).cast("long"))
+        return numbered
     ranged = (df.repartitionByRange(n, *orders)
               .sortWithinPartitions(*orders)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()
                           - F.shiftleft(F.col(_PART).cast("long"), _ROW_BITS))
-              .checkpoint(eager=True))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    _remember(ranged)
     # One row per range: bounded by the number of partitions, so broadcasting it is safe.
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_mw_n"))
     offsets = sizes.select(
@@ -60,7 +90,6 @@ def assign_dense_keys(df: DataFrame, key_col: str, order_cols: Sequence[str | Co
             Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias(_OFFSET))
     keyed = ranged.join(F.broadcast(offsets), _PART)
-    base = start if isinstance(start, Column) else F.lit(start)
     return (keyed.withColumn(key_col, (base + F.col(_OFFSET) + F.col(_LOCAL) + 1).cast("long"))
             .drop(_PART, _LOCAL, _OFFSET))
 
@@ -93,7 +122,12 @@ def add_dimension_members(dim: DataFrame, candidates: DataFrame, attrs: Sequence
 def key_new_rows(df: DataFrame, key_col: str, order_cols: Sequence[str | Column],
                  start: int | Column | None = None) -> DataFrame:
     """Keep existing keys; number rows whose ``key_col`` is NULL after ``start``
-    (default: the largest existing key) in ``order_cols`` order."""
+    (default: the largest existing key) in ``order_cols`` order.
+
+    ``df`` (typically a merge result) is persisted so its two halves and the
+    range sampler read it once instead of re-running the merge.
+    """
+    df = _remember(df.persist(StorageLevel.MEMORY_AND_DISK))
     has_key = df.filter(F.col(key_col).isNotNull())
     missing = df.filter(F.col(key_col).isNull()).drop(key_col)
     if start is None:

@@ -434,20 +434,20 @@ STAR2 = """(SELECT f.*, l.region_name AS _region, l.area AS _area, s.station_nam
  JOIN dim_time2 d ON f.fk2_time_key = d.time_key JOIN dim_crime_type2 t ON f.fk3_crime_type_key = t.crime_type_key) r"""
 STATION_MONTH = f"""(SELECT _station AS station,
         coalesce(CAST(_year AS VARCHAR), '') || '-' || coalesce(CAST(_month AS VARCHAR), '') AS time_period,
-        sum(total_crime) AS crime_count FROM {STAR2} GROUP BY _station, _year, _month)"""
+        sum(total_crime)::BIGINT AS crime_count FROM {STAR2} GROUP BY _station, _year, _month)"""
 
 REPORT_STATION_REGION_SQL = _q("report_station_region",
-                               f"SELECT _region AS region, _station AS station, sum(total_crime) AS crime_count "
+                               f"SELECT _region AS region, _station AS station, sum(total_crime)::BIGINT AS crime_count "
                                f"FROM {STAR2} GROUP BY 1, 2")
 REPORT_TOP_STATIONS_SQL = _q("report_top_stations", f"""
-SELECT row_number() OVER (ORDER BY total_crime DESC, station ASC NULLS LAST) AS rank, station, total_crime
-FROM (SELECT _station AS station, sum(total_crime) AS total_crime FROM {STAR2} GROUP BY 1)
+SELECT row_number() OVER (ORDER BY total_crime DESC, station ASC NULLS LAST)::INTEGER AS rank, station, total_crime
+FROM (SELECT _station AS station, sum(total_crime)::BIGINT AS total_crime FROM {STAR2} GROUP BY 1)
 ORDER BY total_crime DESC, station ASC NULLS LAST LIMIT 10""")
 REPORT_SEVERITY_SQL = _q("report_severity", """
 SELECT crime_severity, CASE crime_severity WHEN 3 THEN 'High' WHEN 2 THEN 'Medium' WHEN 1 THEN 'Low' END AS severity_level,
-       sum(total_crime) AS severity_count FROM fact2 GROUP BY crime_severity""")
+       sum(total_crime)::BIGINT AS severity_count FROM fact2 GROUP BY crime_severity""")
 REPORT_TYPE_BY_AREA_SQL = _q("report_type_by_area",
-                             f"SELECT _area AS area, _type AS crime_type, sum(total_crime) AS crime_count "
+                             f"SELECT _area AS area, _type AS crime_type, sum(total_crime)::BIGINT AS crime_count "
                              f"FROM {STAR2} GROUP BY 1, 2")
 REPORT_STATION_MONTH_SQL = _q("report_station_month", f"SELECT * FROM {STATION_MONTH}")
 DENSIFY_SERIES_SQL = _q("densify_series", f"""
@@ -460,41 +460,41 @@ LEFT JOIN {STATION_MONTH} m ON m.station IS NOT DISTINCT FROM s.station AND m.ti
 def _rates(group: str, where: str = "") -> str:
     return f"""
 SELECT {group}, sum(CASE WHEN total_crime <> 0 THEN 100.0 * resolved_crime / total_crime END) AS summed_rate,
-       CASE WHEN sum(total_crime) <> 0 THEN 100.0 * sum(resolved_crime) / sum(total_crime) END AS resolution_rate,
-       sum(resolved_crime) AS resolved, sum(total_crime) AS total
+       CASE WHEN sum(total_crime)::BIGINT <> 0 THEN 100.0 * sum(resolved_crime)::BIGINT / sum(total_crime)::BIGINT END AS resolution_rate,
+       sum(resolved_crime)::BIGINT AS resolved, sum(total_crime)::BIGINT AS total
 FROM view2 {where} GROUP BY {group}"""
 
 
 REPORT_RESOLUTION_BY_REGION_SQL = _q("report_resolution_by_region", _rates(
     "region_name", f"WHERE year BETWEEN {RESOLUTION_YEARS[0]} AND {RESOLUTION_YEARS[1]}"))
 REPORT_STATION_PERFORMANCE_SQL = _q("report_station_performance", _rates("station_name"))
-REPORT_TREND_BY_TYPE_SQL = _q("report_trend_by_type", "SELECT crime_type_name, year, month, sum(total_crime) AS total "
+REPORT_TREND_BY_TYPE_SQL = _q("report_trend_by_type", "SELECT crime_type_name, year, month, sum(total_crime)::BIGINT AS total "
                                                       "FROM view2 GROUP BY 1, 2, 3")
-REPORT_YEARLY_TREND_SQL = _q("report_yearly_trend", "SELECT year, sum(resolved_crime) AS resolved, "
-                                                    "sum(total_crime) AS total, sum(unresolved_crime) AS unresolved "
+REPORT_YEARLY_TREND_SQL = _q("report_yearly_trend", "SELECT year, sum(resolved_crime)::BIGINT AS resolved, "
+                                                    "sum(total_crime)::BIGINT AS total, sum(unresolved_crime)::BIGINT AS unresolved "
                                                     "FROM view2 GROUP BY year")
 REPORT_STATION_BY_TYPE_SQL = _q("report_station_by_type", "SELECT crime_type_name, station_name, "
-                                                          "sum(total_crime) AS total FROM view2 GROUP BY 1, 2")
+                                                          "sum(total_crime)::BIGINT AS total FROM view2 GROUP BY 1, 2")
 RESOLVED_HISTOGRAM_SQL = _q("resolved_histogram", f"""
 SELECT CAST(floor(resolved_crime / {HISTOGRAM_WIDTH!r}) AS BIGINT) AS bin_index,
-       CAST(floor(resolved_crime / {HISTOGRAM_WIDTH!r}) AS BIGINT) * {HISTOGRAM_WIDTH!r} AS bin_start,
+       CAST(floor(resolved_crime / {HISTOGRAM_WIDTH!r}) AS BIGINT) * CAST({HISTOGRAM_WIDTH!r} AS DOUBLE) AS bin_start,
        count(*) AS row_count FROM view2 GROUP BY 1""")
 CRIME_CHANGE_SQL = _q("crime_change", """
 SELECT year, total_crime, total_crime - lag(total_crime) OVER (ORDER BY year) AS crime_change
-FROM (SELECT year, sum(total_crime) AS total_crime FROM view2 WHERE year IS NOT NULL GROUP BY year)""")
-PIVOT_RESOLVED_BY_STATION_SQL = _q("pivot_resolved_by_station", "SELECT station_name, sum(resolved_crime) AS "
+FROM (SELECT year, sum(total_crime)::BIGINT AS total_crime FROM view2 WHERE year IS NOT NULL GROUP BY year)""")
+PIVOT_RESOLVED_BY_STATION_SQL = _q("pivot_resolved_by_station", "SELECT station_name, sum(resolved_crime)::BIGINT AS "
                                                                 "resolved_crime FROM view2 GROUP BY 1")
-PIVOT_TYPE_BY_REGION_SQL = _q("pivot_type_by_region", "SELECT region_name, crime_type_name, sum(total_crime) AS "
+PIVOT_TYPE_BY_REGION_SQL = _q("pivot_type_by_region", "SELECT region_name, crime_type_name, sum(total_crime)::BIGINT AS "
                                                       "total_crime FROM view2 GROUP BY 1, 2")
 PIVOT_BUSIEST_MONTH_SQL = _q("pivot_busiest_month", """
-SELECT month, total_crime, rank() OVER (ORDER BY total_crime DESC) AS busy_rank
-FROM (SELECT month, sum(total_crime) AS total_crime FROM view2 GROUP BY month)""")
-PIVOT_TOTAL_BY_CITY_SQL = _q("pivot_total_by_city", "SELECT city, sum(total_crime) AS total_crime FROM view2 GROUP BY 1")
-PIVOT_REPEAT_OFFENCES_SQL = _q("pivot_repeat_offences", "SELECT station_name, crime_type_name, sum(total_crime) AS "
-                                                        "total_crime FROM view2 GROUP BY 1, 2 HAVING sum(total_crime) > 1")
+SELECT month, total_crime, rank() OVER (ORDER BY total_crime DESC)::INTEGER AS busy_rank
+FROM (SELECT month, sum(total_crime)::BIGINT AS total_crime FROM view2 GROUP BY month)""")
+PIVOT_TOTAL_BY_CITY_SQL = _q("pivot_total_by_city", "SELECT city, sum(total_crime)::BIGINT AS total_crime FROM view2 GROUP BY 1")
+PIVOT_REPEAT_OFFENCES_SQL = _q("pivot_repeat_offences", "SELECT station_name, crime_type_name, sum(total_crime)::BIGINT AS "
+                                                        "total_crime FROM view2 GROUP BY 1, 2 HAVING sum(total_crime)::BIGINT > 1")
 POSTCODE_HOTSPOTS_SQL = _q("postcode_hotspots", """
 SELECT source_system, region_name, rank, postcode, crimes FROM (
-  SELECT *, row_number() OVER (PARTITION BY source_system, region_name ORDER BY crimes DESC, postcode) AS rank
+  SELECT *, row_number() OVER (PARTITION BY source_system, region_name ORDER BY crimes DESC, postcode)::INTEGER AS rank
   FROM (SELECT source_system, region_name, pc AS postcode, count(*) AS crimes
         FROM (SELECT source_system, region_name, NULLIF(regexp_replace(upper(crime_location), '\\s+', '', 'g'), '') AS pc
               FROM conformed2) WHERE pc IS NOT NULL GROUP BY 1, 2, 3)) WHERE rank <= 5""")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.constraints import key_orphans, union_all
+from martwright.operators.keys import release_key_caches
 from martwright.operators.quality import BAD, GOOD, UNCLASSIFIED
 from martwright.plans import cleaning, staging, star
 from martwright.session import run_folder
@@ -115,6 +116,7 @@ class CrimeMart:
 
         def write(name: str, df: DataFrame, partition_by=None) -> DataFrame:
             out = self.store.write(name, df, partition_by=partition_by)
+            release_key_caches()
             written[name] = self.store.latest_version(name)
             return out
 

@@ -52,12 +52,13 @@ def test_insert_missing_adds_each_new_member_once(spark):
     assert sorted(tuple(r) for r in insert_missing(target, source, ["x", "y"]).collect()) == [("a", None), ("b", "1")]
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8])
-def test_dense_keys_equal_a_global_row_number(spark, partitions):
+@pytest.mark.parametrize("partitions,small_rows", [(1, 0), (3, 0), (8, 0), (8, 10_000)])
+def test_dense_keys_equal_a_global_row_number(spark, partitions, small_rows):
     rng = random.Random(partitions)
     rows = [(rng.choice([None, "a", "b", "é", "Z"]), rng.randint(-5, 500), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "s string, n int, i int").repartition(partitions)
-    keyed = assign_dense_keys(df, "key", ["s", "n", "i"], start=100, num_partitions=partitions)
+    keyed = assign_dense_keys(df, "key", ["s", "n", "i"], start=100, num_partitions=partitions,
+                              small_rows=small_rows)
     ref = df.withColumn("ref", F.row_number().over(Window.orderBy(F.col("s").asc_nulls_first(), "n", "i")) + 100)
     joined = keyed.join(ref.select("i", "ref"), "i")
     assert joined.count() == 3000
