@@ -35,7 +35,7 @@ _LOCAL = "_mw_local"
 _OFFSET = "_mw_offset"
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 # Rows numbered by a single sorted task when the input holds at most this many.
-SMALL_KEYING_ROWS = 1_000_000
+SMALL_KEYING_ROWS = 100_000
 _cached = threading.local()
 
 
