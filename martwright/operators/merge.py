@@ -31,15 +31,16 @@ def _key_condition(left: DataFrame, right_prefix: str, keys: Sequence[str], null
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
            update_cols: Sequence[str] | None = None, null_safe: bool = True,
-           action_col: str | None = None) -> DataFrame:
+           action_col: str | None = None, keep_if: Column | None = None) -> DataFrame:
     """Update matched rows, insert new keys, keep target-only rows.
 
     ``source`` must hold at most one row per key. Matched rows take every
     column in ``update_cols`` (default: all shared non-key columns) from the
-    source, NULLs included; other columns keep the target's value. Inserted
-    rows take all shared columns from the source; target columns the source
-    lacks (a surrogate key, say) are NULL for them. With ``action_col`` each
-    row says whether it was inserted, matched or kept.
+    source, NULLs included; other shared columns keep the target's value, or,
+    when ``keep_if`` (a condition on target columns) is given, only for rows
+    where it holds. Inserted rows take all shared columns from the source;
+    target columns the source lacks (a surrogate key, say) are NULL for them.
+    With ``action_col`` each row says whether it was inserted, matched or kept.
     """
     keys = list(keys)
     shared = [c for c in target.columns if c in source.columns]
@@ -60,7 +61,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
         elif c in update:
             expr = F.when(in_s, F.col(_SRC + c)).otherwise(F.col(c))
         elif c in shared:
-            expr = F.when(in_t, F.col(c)).otherwise(F.col(_SRC + c))
+            keep = in_t if keep_if is None else in_t & (~in_s | F.coalesce(keep_if, F.lit(False)))
+            expr = F.when(keep, F.col(c)).otherwise(F.col(_SRC + c))
         else:
             expr = F.when(in_t, F.col(c))
         out.append(expr.cast(target.schema[c].dataType).alias(c))

@@ -23,10 +23,12 @@ from martwright.operators.quality import BAD, GOOD, UNCLASSIFIED
 from martwright.plans import cleaning, staging, star
 from martwright.session import run_folder
 from martwright.sources.storage import TableStore
-from martwright.sources.tables import Sources
+from martwright.sources.tables import FEED_TABLE, SOURCE_SCHEMAS, Sources
 
 RUNS = "runs"
 CLASSIFIED = "classified"
+FEED_SEEN = "feed_seen"
+FEED_VERSION_KEY = ["reported_crime_id", "batch_no", "extracted_at"]
 
 # Dimension each fact key points to, with the dimension's key column.
 FACT_KEY_DIMENSIONS = {
@@ -54,7 +56,7 @@ class MartSnapshot:
     def table(self, name: str) -> DataFrame:
         df = self.store.read(name, self.versions[name])
         if name == "conformed":
-            df = df.drop(star.MERGE_ACTION)
+            df = df.drop(star.MERGE_ACTION, star.ORIGIN)
         return df
 
     def quality_class(self, cls: str) -> DataFrame:
@@ -106,11 +108,24 @@ class CrimeMart:
         return self._load(staging.stage_sources(src), kind="base")
 
     def apply_feed(self, src: Sources) -> MartSnapshot:
-        """Second load: upsert the latest feed version of each PRCS crime into staging,
-        then re-clean, merge into the conformed table and refresh the star schema."""
-        return self._load(staging.stage_feed(src), kind="refresh")
-
-    def _load(self, staged: DataFrame, kind: str) -> MartSnapshot:
+        """Refresh from the change feed: upsert the latest version of each PRCS crime into
+        staging, then re-clean, merge into the conformed table and refresh the star schema.
+
+        Every feed row ever applied is kept (``feed_seen``, repeats removed), and
+        PRCS staging is re-derived from the base rows and the latest version of
+        each crime over all of them. So a late, older version never replaces a
+        newer one, applying the same batch twice changes nothing, and the result
+        does not depend on how the feed was split into runs.
+        """
+        def staged(prev: MartSnapshot | None, write) -> DataFrame:
+            seen = self._current(prev, FEED_SEEN, SOURCE_SCHEMAS[FEED_TABLE])
+            feed = seen.unionByName(src.raw(FEED_TABLE)).dropDuplicates(FEED_VERSION_KEY)
+            seen_now = write(FEED_SEEN, feed)
+            return staging.apply_crime_updates(staging.stage_prcs(src), staging.stage_feed_rows(src, seen_now))
+
+        return self._load(staged, kind="refresh")
+
+    def _load(self, staged, kind: str) -> MartSnapshot:
         prev = self.committed()
         written: dict[str, int] = {}
 
@@ -120,16 +135,20 @@ class CrimeMart:
             written[name] = self.store.latest_version(name)
             return out
 
+        if prev is not None and FEED_SEEN in prev.versions:
+            written[FEED_SEEN] = prev.versions[FEED_SEEN]
+        rows = staged(prev, write) if callable(staged) else staged
         staging_now = write("staging", staging.upsert_staging(
-            self._current(prev, "staging", star.STAGING_SCHEMA), staged))
+            self._current(prev, "staging", star.STAGING_SCHEMA), rows))
         classified = write(CLASSIFIED, cleaning.split_good_bad(staging_now), partition_by=[cleaning.QUALITY_CLASS])
         good = classified.filter(F.col(cleaning.QUALITY_CLASS) == GOOD)
         bad = classified.filter(F.col(cleaning.QUALITY_CLASS) == BAD)
         repaired = write("repaired", cleaning.repair_bad_rows(bad, self.seed))
         formatted = cleaning.format_names(good, repaired)
         conformed_all = write("conformed", star.conform(
-            self._current(prev, "conformed", star.CONFORMED_SCHEMA), formatted))
-        conformed = conformed_all.drop(star.MERGE_ACTION)
+            self._current(prev, "conformed", star.CONFORMED_SCHEMA), formatted,
+            origin="base" if kind == "base" else "feed"))
+        conformed = conformed_all.drop(star.MERGE_ACTION, star.ORIGIN)
 
         def transform_chain(name: str) -> dict[str, DataFrame]:
             """One transform and the dimensions loaded from it."""

@@ -25,7 +25,7 @@ from martwright.functions.text import join_name_parts
 from martwright.operators.keys import key_new_rows, max_key_of
 from martwright.operators.merge import upsert
 from martwright.operators.versions import latest_version
-from martwright.sources.tables import Sources
+from martwright.sources.tables import Sources, blank_to_null
 
 PRCS = "PRCS"
 PS_WALES = "PS_WALES"
@@ -166,8 +166,13 @@ def latest_feed_versions(feed: DataFrame) -> DataFrame:
 
 def stage_feed(src: Sources) -> DataFrame:
     """Staging rows of the latest feed version per crime (lookups as for base rows)."""
+    return stage_feed_rows(src, src.raw("pl_crime_updates"))
+
+
+def stage_feed_rows(src: Sources, feed: DataFrame) -> DataFrame:
+    """Stage the latest version per crime of ``feed`` against the lookups of ``src``."""
     officers = lead_officers(src["pl_work_allocation"], src["pl_police_employee"])
-    latest = latest_feed_versions(src["pl_crime_updates"])
+    latest = latest_feed_versions(blank_to_null(feed))
     return stage_prcs_rows(latest, src["pl_crime_type"], src["pl_station"], src["pl_area"], officers)
 
 

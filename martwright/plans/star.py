@@ -27,6 +27,8 @@ CONFORM_KEY = ["crime_id", "source_system"]
 CONFORM_UPDATES = ["crime_type", "station_name", "region_name", "officer_name", "crime_location",
                    "close_date", "crime_status", "escalated_flag", "crime_severity"]
 MERGE_ACTION = "merge_action"
+# Whether a conformed row was first loaded by the base load or by a change-feed refresh.
+ORIGIN = "origin"
 CONFORMED_COLUMNS = ["gb_id", *STAGING_COLUMNS]
 
 
@@ -41,7 +43,7 @@ def _staging_fields():
 
 
 STAGING_SCHEMA = _schema(("staging_crime_id", LONG), *_staging_fields())
-CONFORMED_SCHEMA = _schema(("gb_id", LONG), *_staging_fields(), (MERGE_ACTION, STR))
+CONFORMED_SCHEMA = _schema(("gb_id", LONG), *_staging_fields(), (ORIGIN, STR), (MERGE_ACTION, STR))
 
 TRANSFORM_SCHEMAS = {
     "transform_location": _schema(("region_key", LONG), ("region_id", LONG), ("region_name", STR),
@@ -99,17 +101,21 @@ def _with_new_keys(merged: DataFrame, key_col: str, order_cols, start: Column) -
 
 # ---------------------------------------------------------------- conformed table
 
-def conform(current: DataFrame, formatted: DataFrame) -> DataFrame:
+def conform(current: DataFrame, formatted: DataFrame, origin: str = "base") -> DataFrame:
     """Merge formatted rows into the conformed table on (crime_id, source_system).
 
     A matched row takes the nine changeable columns from the new rows, NULLs
-    included, and keeps its report date and station, region and officer ids;
-    a new key is inserted whole with the next ``gb_id``; a conformed row the
-    new rows lack stays. ``merge_action`` records what happened to each row.
+    included. A row first loaded by the base load keeps its report date and
+    station, region and officer ids; a row first seen in the change feed
+    follows its latest version in every column, so refreshes do not depend on
+    how the feed is split into runs. A new key is inserted whole with the next
+    ``gb_id`` and the given ``origin``; a conformed row the new rows lack stays.
+    ``merge_action`` records what happened to each row.
     """
-    base = current.select(*CONFORMED_COLUMNS)
+    base = current.select(*CONFORMED_COLUMNS, ORIGIN)
     merged = upsert(base, formatted.select(*STAGING_COLUMNS), CONFORM_KEY, update_cols=CONFORM_UPDATES,
-                    action_col=MERGE_ACTION)
+                    action_col=MERGE_ACTION, keep_if=F.col(ORIGIN) == F.lit("base"))
+    merged = merged.withColumn(ORIGIN, F.coalesce(F.col(ORIGIN), F.lit(origin)))
     return _with_new_keys(merged, "gb_id", CONFORM_KEY, max_key_of(current, "gb_id"))
 
 

@@ -75,3 +75,25 @@ def test_reports_read_the_published_view(spark, small):
     top = jobs.report_top_stations(spark, small).collect()
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
     assert all(a.total_crime >= b.total_crime for a, b in zip(top, top[1:]))
+
+
+def test_refresh_does_not_depend_on_how_the_feed_is_split(spark, small):
+    src = Sources(spark, small)
+    whole = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp"))
+    whole.load_base(src)
+    expected = _bag(whole.apply_feed(src).view())
+
+    feed = src.raw("pl_crime_updates")
+    parts = []
+    for cond in ("batch_no > 4", "batch_no <= 4"):
+        root = tempfile.mkdtemp(prefix="feed-part-", dir="/tmp")
+        for name in ("pl_reported_crime", "pl_crime_type", "pl_station", "pl_area", "pl_work_allocation",
+                     "pl_police_employee", "crime_register", "offence", "wales_location", "wales_region",
+                     "officer"):
+            src.raw(name).write.parquet(f"{root}/{name}.parquet")
+        feed.filter(cond).write.parquet(f"{root}/pl_crime_updates.parquet")
+        parts.append(Sources(spark, root))
+    split = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp"))
+    split.load_base(src)
+    split.apply_feed(parts[0])
+    assert _bag(split.apply_feed(parts[1]).view()) == expected
