@@ -59,19 +59,21 @@ def _orders(order_cols: Sequence[str | Column]) -> list[Column]:
 
 def assign_dense_keys(df: DataFrame, key_col: str, order_cols: Sequence[str | Column],
                       start: int | Column = 0, num_partitions: int | None = None,
-                      small_rows: int = SMALL_KEYING_ROWS) -> DataFrame:
+                      small_rows: int = SMALL_KEYING_ROWS, persist_input: bool = True) -> DataFrame:
     """Add ``key_col`` = start + 1, start + 2, ... in ascending ``order_cols``.
 
     NULL sorts before any value and strings compare by code point. Keys are
     reproducible when ``order_cols`` are unique; ties get distinct keys in an
     arbitrary order. ``start`` may be a scalar-subquery column such as
-    :func:`max_key_of`, which Spark evaluates inside the same job.
+    :func:`max_key_of`, which Spark evaluates inside the same job. Pass
+    ``persist_input=False`` when ``df`` already reads from a persisted frame.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = _orders(order_cols)
     base = start if isinstance(start, Column) else F.lit(start)
-    df = _remember(df.persist(StorageLevel.MEMORY_AND_DISK))
+    if persist_input:
+        df = _remember(df.persist(StorageLevel.MEMORY_AND_DISK))
     if df.count() <= small_rows:
         numbered = df.withColumn(key_col, (base + F.row_number().over(Window.orderBy(*orders))).cast("long"))
         return numbered
@@ -132,5 +134,5 @@ def key_new_rows(df: DataFrame, key_col: str, order_cols: Sequence[str | Column]
     missing = df.filter(F.col(key_col).isNull()).drop(key_col)
     if start is None:
         start = max_key_of(has_key, key_col)
-    keyed = assign_dense_keys(missing, key_col, order_cols, start=start)
+    keyed = assign_dense_keys(missing, key_col, order_cols, start=start, persist_input=False)
     return has_key.unionByName(keyed.select(*df.columns))

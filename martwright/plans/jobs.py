@@ -18,7 +18,7 @@ from martwright.operators.layout import rebuild, split_columns, write_partitione
 from martwright.operators.merge import action_counts
 from martwright.operators.quality import GOOD
 from martwright.plans import audits, cleaning, history, hotspots, reports, staging, star
-from martwright.plans.mart import FACT_KEY_DIMENSIONS, base_snapshot, refreshed_snapshot
+from martwright.plans.mart import FACT_KEY_DIMENSIONS, base_snapshot, mart_for, refreshed_snapshot
 from martwright.session import run_folder
 from martwright.sources.extract import read_extract, write_extract
 from martwright.sources.storage import TableStore
@@ -160,10 +160,9 @@ def _keyed_crimes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_crime_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The alternative fact, upserted on the five keys into its own table."""
-    store = TableStore(spark, run_folder(spark, "fact_crime_merge"))
-    current = store.read("fact_crime_merge", schema=star.FACT_SCHEMA)
-    return store.write("fact_crime_merge", star.fact_crime_merge(current, _keyed_crimes(spark, root)))
+    """The alternative fact, upserted on the five keys into the mart's own table."""
+    snap = refreshed_snapshot(spark, root)
+    return mart_for(spark, root).merge_fact(snap)
 
 
 def fact_crime_threshold(spark: SparkSession, root: str) -> DataFrame:

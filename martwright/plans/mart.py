@@ -28,6 +28,7 @@ from martwright.sources.tables import FEED_TABLE, SOURCE_SCHEMAS, Sources
 RUNS = "runs"
 CLASSIFIED = "classified"
 FEED_SEEN = "feed_seen"
+MERGE_FACT = "fact_crime_merge"
 FEED_VERSION_KEY = ["reported_crime_id", "batch_no", "extracted_at"]
 
 # Dimension each fact key points to, with the dimension's key column.
@@ -125,6 +126,15 @@ class CrimeMart:
 
         return self._load(staged, kind="refresh")
 
+    def merge_fact(self, snap: MartSnapshot) -> DataFrame:
+        """Alternative fact load: upsert the committed run's crimes on the five keys
+        into ``fact_crime_merge``, so a rerun replaces measures and never adds to them."""
+        current = self.store.read(MERGE_FACT, schema=star.FACT_SCHEMA)
+        keyed = star.resolve_keys(snap.table("conformed"), snap.dims())
+        out = self.store.write(MERGE_FACT, star.fact_crime_merge(current, keyed))
+        release_key_caches()
+        return out
+
     def _load(self, staged, kind: str) -> MartSnapshot:
         prev = self.committed()
         written: dict[str, int] = {}

@@ -24,6 +24,27 @@ TOP_STATIONS = 10
 TOP_POSTCODES = 5
 
 
+def slice_members(rows: DataFrame, column: str, members: list | None) -> DataFrame:
+    """Keep the listed members of ``column``; None keeps every row, NULLs included."""
+    return rows if members is None else rows.filter(F.col(column).isin(members))
+
+
+def slice_years(rows: DataFrame, years: tuple[int, int] | None, column: str = "year") -> DataFrame:
+    """Inclusive year range; a NULL year is outside any range. None keeps every row."""
+    return rows if years is None else rows.filter(F.col(column).between(*years))
+
+
+def cap_rows(rows: DataFrame, order: list, max_rows: int | None) -> DataFrame:
+    """At most ``max_rows`` rows of a total order (a chart's row cap); None keeps all."""
+    ordered = rows.orderBy(*order)
+    return ordered if max_rows is None else ordered.limit(max_rows)
+
+
+def _measure(count_rows: bool):
+    """Crimes as the sum of ``total_crime`` (default) or as the number of fact rows."""
+    return F.count(F.lit(1)) if count_rows else F.sum("total_crime")
+
+
 def star_rows(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows with the member attributes the dashboard reports group by."""
     loc = dims["dim_location"].select(F.col("region_key").alias("fk1_region_key"),
@@ -40,18 +61,18 @@ def star_rows(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- dashboard reports
 
-def station_region(rows: DataFrame) -> DataFrame:
+def station_region(rows: DataFrame, count_rows: bool = False) -> DataFrame:
     """Crimes by region and station; shown by region (NULL last), then count descending."""
     out = rows.groupBy(F.col("_region").alias("region"), F.col("_station").alias("station")).agg(
-        F.sum("total_crime").cast("long").alias("crime_count"))
+        _measure(count_rows).cast("long").alias("crime_count"))
     return out.orderBy(F.col("region").asc_nulls_last(), F.col("crime_count").desc(),
                        F.col("station").asc_nulls_last())
 
 
-def top_stations(rows: DataFrame, k: int = TOP_STATIONS) -> DataFrame:
+def top_stations(rows: DataFrame, k: int = TOP_STATIONS, count_rows: bool = False) -> DataFrame:
     """The ``k`` station names with most crime; ties by name, NULL last."""
     totals = rows.groupBy(F.col("_station").alias("station")).agg(
-        F.sum("total_crime").cast("long").alias("total_crime"))
+        _measure(count_rows).cast("long").alias("total_crime"))
     ranked = top_k(totals, [F.col("total_crime").desc(), F.col("station").asc_nulls_last()], k)
     return ranked.select("rank", "station", "total_crime").orderBy("rank")
 
@@ -63,20 +84,21 @@ def severity(fact: DataFrame) -> DataFrame:
             .orderBy(F.col("crime_severity").desc()))
 
 
-def type_by_area(rows: DataFrame) -> DataFrame:
+def type_by_area(rows: DataFrame, count_rows: bool = False) -> DataFrame:
+    """Crimes by postcode area and crime type; shown by area (NULL last), then count descending."""
     out = rows.groupBy(F.col("_area").alias("area"), F.col("_type").alias("crime_type")).agg(
-        F.sum("total_crime").cast("long").alias("crime_count"))
+        _measure(count_rows).cast("long").alias("crime_count"))
     return out.orderBy(F.col("area").asc_nulls_last(), F.col("crime_count").desc())
 
 
-def station_month(rows: DataFrame, calendar_order: bool = False) -> DataFrame:
+def station_month(rows: DataFrame, calendar_order: bool = False, count_rows: bool = False) -> DataFrame:
     """Crimes by station and unpadded ``year-month`` label.
 
     By default the label sorts as text ('2012-10' before '2012-2'), as the
     dashboard shows it; ``calendar_order`` sorts by year and month instead.
     """
     out = rows.groupBy(F.col("_station").alias("station"), F.col("_year").alias("_y"),
-                       F.col("_month").alias("_m")).agg(F.sum("total_crime").cast("long").alias("crime_count"))
+                       F.col("_month").alias("_m")).agg(_measure(count_rows).cast("long").alias("crime_count"))
     out = out.withColumn("time_period", year_month_label("_y", "_m"))
     order = ([F.col("_y").asc_nulls_last(), F.col("_m").asc_nulls_last()] if calendar_order
              else [F.col("time_period")])
@@ -107,30 +129,24 @@ def resolution_by_region(view: DataFrame, years: tuple[int, int] = RESOLUTION_YE
 
     ``crime_types`` None keeps every type, NULL included.
     """
-    rows = view.filter(F.col("year").between(*years))
-    if crime_types is not None:
-        rows = rows.filter(F.col("crime_type_name").isin(crime_types))
+    rows = slice_members(slice_years(view, years), "crime_type_name", crime_types)
     return (rows.groupBy("region_name").agg(*_rate_columns(rows))
             .orderBy(F.col("summed_rate").desc_nulls_last()))
 
 
 def station_performance(view: DataFrame, crime_types: list[str] | None = None,
                         regions: list[str] | None = None) -> DataFrame:
-    rows = view
-    if crime_types is not None:
-        rows = rows.filter(F.col("crime_type_name").isin(crime_types))
-    if regions is not None:
-        rows = rows.filter(F.col("region_name").isin(regions))
+    rows = slice_members(slice_members(view, "crime_type_name", crime_types), "region_name", regions)
     return rows.groupBy("station_name").agg(*_rate_columns(rows))
 
 
 def trend_by_type(view: DataFrame, crime_types: list[str] | None = None) -> DataFrame:
-    rows = view if crime_types is None else view.filter(F.col("crime_type_name").isin(crime_types))
+    rows = slice_members(view, "crime_type_name", crime_types)
     return rows.groupBy("crime_type_name", "year", "month").agg(F.sum("total_crime").cast("long").alias("total"))
 
 
 def yearly_trend(view: DataFrame, regions: list[str] | None = None) -> DataFrame:
-    rows = view if regions is None else view.filter(F.col("region_name").isin(regions))
+    rows = slice_members(view, "region_name", regions)
     return rows.groupBy("year").agg(
         F.sum("resolved_crime").cast("long").alias("resolved"),
         F.sum("total_crime").cast("long").alias("total"),

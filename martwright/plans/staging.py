@@ -48,19 +48,20 @@ PACKAGE_WINDOW = ("2024-01-01 00:00:00", "2024-12-31 00:00:00")
 
 
 def lead_officers(allocations: DataFrame, employees: DataFrame,
-                  crime_col: str = "s_reported_crime_id", officer_col: str = "lead_police_officer") -> DataFrame:
+                  crime_col: str = "s_reported_crime_id", officer_col: str = "lead_police_officer",
+                  consistent: bool = False) -> DataFrame:
     """One row per crime: the largest employee id and, independently, the largest name.
 
     Repeated allocations are removed first, then only allocations that find an
     employee count. The two maxima can come from different officers, as in
-    the source system.
+    the source system; ``consistent`` takes the name of the largest id instead.
     """
     pairs = (allocations.select(F.col(crime_col).alias("_crime"), F.col(officer_col).alias("_officer"))
              .filter(F.col("_officer").isNotNull()).distinct())
     staff = employees.select("emp_id", "emp_name")
     matched = pairs.join(staff, pairs["_officer"] == staff["emp_id"], "inner")
-    return matched.groupBy("_crime").agg(F.max("emp_id").alias("lead_officer_id"),
-                                         F.max("emp_name").alias("officer_name"))
+    name = F.max_by("emp_name", "emp_id") if consistent else F.max("emp_name")
+    return matched.groupBy("_crime").agg(F.max("emp_id").alias("lead_officer_id"), name.alias("officer_name"))
 
 
 def stage_prcs_rows(crimes: DataFrame, types: DataFrame, stations: DataFrame, areas: DataFrame,

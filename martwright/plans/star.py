@@ -277,16 +277,21 @@ def resolve_keys(conformed: DataFrame, dims: dict[str, DataFrame], type_dim: str
                        *FACT_KEYS)
 
 
-def _status_word() -> Column:
-    return normalised_word("crime_status")
+def _status_word(normalise: bool = True) -> Column:
+    return normalised_word("crime_status") if normalise else F.col("crime_status")
 
 
-def fact_measures(keyed: DataFrame) -> DataFrame:
-    """Per combination of the five keys: total, resolved, unresolved, escalation, severity."""
-    word = _status_word()
+def fact_measures(keyed: DataFrame, normalise_words: bool = True) -> DataFrame:
+    """Per combination of the five keys: total, resolved, unresolved, escalation, severity.
+
+    Status and severity words are compared trimmed and upper-cased; with
+    ``normalise_words`` False they must match 'CLOSED' and 'HIGH' exactly.
+    """
+    word = _status_word(normalise_words)
     closed = word == F.lit("CLOSED")
     open_ = F.col("crime_status").isNotNull() & ~closed
-    high = normalised_word("type_severity") == F.lit("HIGH")
+    severity = normalised_word("type_severity") if normalise_words else F.col("type_severity")
+    high = severity == F.lit("HIGH")
     return keyed.groupBy(*FACT_KEYS).agg(
         F.count(F.lit(1)).alias("total_crime"),
         F.count_if(closed).alias("resolved_crime"),
@@ -295,13 +300,13 @@ def fact_measures(keyed: DataFrame) -> DataFrame:
         F.max(severity_score("type_severity")).cast("int").alias("crime_severity"))
 
 
-def fact_crime(keyed: DataFrame) -> DataFrame:
+def fact_crime(keyed: DataFrame, normalise_words: bool = True) -> DataFrame:
     """The canonical fact, keyed 1..n in ascending order of the five foreign keys.
 
     It is rebuilt from the conformed table on every load and written as a new
     snapshot, so a rerun replaces rather than appends.
     """
-    measures = fact_measures(keyed)
+    measures = fact_measures(keyed, normalise_words)
     return assign_dense_keys(measures, "fact_crime_key", FACT_KEYS).select(*FACT_COLUMNS)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,12 +63,3 @@ def run_folder(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder under the work root for one run of a job."""
     app = spark.sparkContext.applicationId
     return "/".join([work_root(spark), "martwright", app, *parts, uuid.uuid4().hex[:12]])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be handed to Python code."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -144,6 +144,20 @@ class TableStore:
         version = (max(attempts) if attempts else 0) + 1
         return self.write_version(name, df, version, partition_by)
 
+    def create(self, name: str, schema: T.StructType) -> DataFrame:
+        """Publish an empty snapshot with a declared schema (a table recreated empty)."""
+        return self.write(name, self.spark.createDataFrame([], schema))
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """``INSERT ... SELECT``: publish the current rows plus ``rows`` (a bag union)."""
+        current = self.read(name, schema=rows.schema)
+        return self.write(name, current.unionByName(rows, allowMissingColumns=True))
+
+
+def empty_like(df: DataFrame) -> DataFrame:
+    """An empty table with the schema of ``df`` (``WHERE 1 = 2``)."""
+    return df.limit(0)
+
     # Small JSON documents that record which runs completed, numbered 1, 2, ...
     def _manifest_numbers(self, name: str) -> list[int]:
         return sorted(int(d[1:]) for d in self.files.list_dirs(f"{self.root}/_manifests/{name}")

@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 
 from martwright.plans import cleaning
-from martwright.plans.star import STAGING_SCHEMA
+from martwright.plans.staging import lead_officers
+from martwright.plans.star import STAGING_SCHEMA, fact_measures
 
 D = dt.datetime
 VALID = dict(staging_crime_id=None, crime_id=1, report_date=D(2024, 3, 10, 9, 0), crime_type="Fraud", station_id=7,
@@ -84,3 +85,19 @@ def test_closed_audits(spark):
     assert [r.crime_id for r in cleaning.closed_with_date(rows).collect()] == [1]
     good = cleaning.split_good_bad(rows).filter("quality_class = 'good'")
     assert cleaning.closed_without_date(good).count() == 0
+
+
+def test_officer_pick_and_exact_word_matching(spark):
+    alloc = spark.createDataFrame([(1, 10), (1, 20), (1, 20)], "s_reported_crime_id long, lead_police_officer long")
+    staff = spark.createDataFrame([(10, "Zed"), (20, "Amy")], "emp_id long, emp_name string")
+    assert tuple(lead_officers(alloc, staff).first())[1:] == (20, "Zed")
+    assert tuple(lead_officers(alloc, staff, consistent=True).first())[1:] == (20, "Amy")
+
+    keyed = spark.createDataFrame([("OPEN", "High", 1, 1, 1, 1, 1)],
+                                  "crime_status string, type_severity string, fk1_region_key long, "
+                                  "fk2_time_key long, fk3_crime_type_key long, fk4_police_station_key long, "
+                                  "fk5_crime_status_key long")
+    normal = fact_measures(keyed).first()
+    exact = fact_measures(keyed, normalise_words=False).first()
+    assert (normal.crime_severity, normal.escalated_flag) == (3, 1)
+    assert exact.escalated_flag == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tempfile
 
 import pytest
 from pyspark.sql import Window
@@ -25,6 +26,7 @@ from martwright.operators import (
     width_overruns,
 )
 from martwright.operators.versions import latest_version
+from martwright.sources.storage import TableStore, empty_like
 
 
 def test_upsert_overwrites_with_null_inserts_and_keeps(spark):
@@ -150,3 +152,13 @@ def test_densify_fills_every_pair(spark):
     df = spark.createDataFrame([("a", "1", 5), ("b", "2", 7), (None, "1", 1)], "s string, l string, v long")
     got = {(r.s, r.l): r.v for r in densify(df, "s", "l", "v").collect()}
     assert got == {("a", "1"): 5, ("a", "2"): 0, ("b", "1"): 0, ("b", "2"): 7, (None, "1"): 1, (None, "2"): 0}
+
+
+def test_store_create_append_and_empty_like(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    schema = "k long, v string"
+    rows = spark.createDataFrame([(1, "a")], schema)
+    assert store.create("t", empty_like(rows).schema).count() == 0
+    store.append("t", rows)
+    assert sorted(tuple(r) for r in store.append("t", rows).collect()) == [(1, "a"), (1, "a")]
+    assert store.versions("t") == [1, 2, 3]
