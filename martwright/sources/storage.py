@@ -154,10 +154,6 @@ class TableStore:
         return self.write(name, current.unionByName(rows, allowMissingColumns=True))
 
 
-def empty_like(df: DataFrame) -> DataFrame:
-    """An empty table with the schema of ``df`` (``WHERE 1 = 2``)."""
-    return df.limit(0)
-
     # Small JSON documents that record which runs completed, numbered 1, 2, ...
     def _manifest_numbers(self, name: str) -> list[int]:
         return sorted(int(d[1:]) for d in self.files.list_dirs(f"{self.root}/_manifests/{name}")
@@ -177,3 +173,8 @@ def empty_like(df: DataFrame) -> DataFrame:
             if text:
                 return json.loads(text)
         return None
+
+
+def empty_like(df: DataFrame) -> DataFrame:
+    """An empty table with the schema of ``df`` (``WHERE 1 = 2``)."""
+    return df.limit(0)
