@@ -32,3 +32,36 @@ def type2_history(versions: DataFrame, key: str, order_cols: Sequence[str], trac
         F.col(valid_to),
         F.col(valid_to).isNull().alias(current_col),
         *tracked)
+
+
+def type2_merge(history: DataFrame, changes: DataFrame, key: str, tracked: Sequence[str], as_of: str,
+                valid_from: str = "valid_from", valid_to: str = "valid_to",
+                current_col: str = "is_current") -> DataFrame:
+    """Apply one batch of changes to a type-2 history without rebuilding it.
+
+    ``changes`` holds at most one row per key, dated by its ``as_of`` column.
+    A key whose tracked values differ null-safely from its current row gets
+    the current row closed at the change date and a new current row; a new
+    key gets its first row; unchanged keys and closed rows stay as they are.
+    Only current rows take part in the join, so a batch costs work in
+    proportion to the current rows, not to the whole history.
+    """
+    tracked = list(tracked)
+    state = F.struct(*[F.col(c) for c in tracked])
+    closed = history.filter(~F.col(current_col))
+    current = history.filter(F.col(current_col))
+    incoming = changes.select(key, F.col(as_of).alias("_mw_at"),
+                              *[F.col(c).alias(f"_mw_n_{c}") for c in tracked])
+    new_state = F.struct(*[F.col(f"_mw_n_{c}").alias(c) for c in tracked])
+    joined = current.join(incoming, key, "full_outer")
+    changed = F.col("_mw_at").isNotNull() & (F.col(valid_from).isNull() | ~state.eqNullSafe(new_state))
+    cols = [key, valid_from, valid_to, current_col, *tracked]
+    kept = joined.filter(F.col(valid_from).isNotNull()).select(
+        key, valid_from,
+        F.when(changed, F.col("_mw_at")).otherwise(F.col(valid_to)).alias(valid_to),
+        F.when(changed, F.lit(False)).otherwise(F.col(current_col)).alias(current_col),
+        *tracked)
+    opened = joined.filter(changed).select(
+        key, F.col("_mw_at").alias(valid_from), F.lit(None).cast(history.schema[valid_to].dataType).alias(valid_to),
+        F.lit(True).alias(current_col), *[F.col(f"_mw_n_{c}").alias(c) for c in tracked])
+    return closed.select(*cols).unionByName(kept.select(*cols)).unionByName(opened.select(*cols))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -22,6 +23,7 @@ from martwright.operators import (
     primary_key_violations,
     top_k_per_group,
     type2_history,
+    type2_merge,
     upsert,
     width_overruns,
 )
@@ -162,3 +164,17 @@ def test_store_create_append_and_empty_like(spark):
     store.append("t", rows)
     assert sorted(tuple(r) for r in store.append("t", rows).collect()) == [(1, "a"), (1, "a")]
     assert store.versions("t") == [1, 2, 3]
+
+
+def test_type2_merge_equals_rebuilding_the_history(spark):
+    rng = random.Random(11)
+    versions = []
+    for key in range(30):
+        for j in range(3):
+            versions.append((key, dt.datetime(2025, 1, 1 + j), j, rng.choice([None, "OPEN", "CLOSED"])))
+    df = spark.createDataFrame(versions, "k int, at timestamp_ntz, b int, s string")
+    history = type2_history(df.filter("b = 0"), "k", ["at", "b"], ["s"], "at")
+    for batch in (1, 2):
+        history = type2_merge(history, df.filter(f"b = {batch}").drop("b"), "k", ["s"], "at")
+    rebuilt = type2_history(df, "k", ["at", "b"], ["s"], "at")
+    assert Counter(tuple(r) for r in history.collect()) == Counter(tuple(r) for r in rebuilt.collect())
