@@ -358,14 +358,14 @@ conformed2_merge AS (
     _fact(2, "conformed2"),
 ]) + "\n"
 
-ORACLE_SQL: dict[str, str] = {}
+EXPECTED_SQL: dict[str, str] = {}
 
 
 def _q(name: str, body: str, ctes: str | None = "mart") -> str:
     """Register ``body`` under ``name``, after the mart's CTEs, the cleaned sources' CTEs or nothing."""
     prefix = {"mart": MART_CTES, "sources": "WITH " + SOURCES + "\n", None: ""}[ctes]
-    ORACLE_SQL[name] = prefix + body
-    return ORACLE_SQL[name]
+    EXPECTED_SQL[name] = prefix + body
+    return EXPECTED_SQL[name]
 
 
 STAGE_PRCS_SQL = _q("stage_prcs", "SELECT * FROM stage_prcs")
@@ -669,3 +669,15 @@ flags AS (
          coalesce(contains(region_name, ','), false) AS region_comma
   FROM staged)
 SELECT * FROM flags WHERE type_null OR closed_no_date OR inverted_dates OR region_comma""", ctes="sources")
+
+STATION_MONTH_CHANGE_SQL = _q("station_month_change", f"""
+SELECT station, year, month, crime_count,
+       crime_count - lag(crime_count) OVER (PARTITION BY station ORDER BY year, month) AS crime_change
+FROM (SELECT _station AS station, _year AS year, _month AS month, sum(total_crime)::BIGINT AS crime_count
+      FROM {STAR2} WHERE _year IS NOT NULL AND _month IS NOT NULL GROUP BY 1, 2, 3)""")
+OPEN_CRIMES_BY_REGION_SQL = _q("open_crimes_by_region", """
+SELECT source_system, region_name, count(*) AS crimes,
+       count(*) FILTER (WHERE crime_status IS NOT NULL AND upper(trim(crime_status)) <> 'CLOSED') AS open_crimes,
+       count(*) FILTER (WHERE crime_status IS NOT NULL AND upper(trim(crime_status)) <> 'CLOSED') / count(*)::DOUBLE
+         AS open_share
+FROM conformed2 GROUP BY 1, 2""")

@@ -293,6 +293,16 @@ def pivot_repeat_offences(spark: SparkSession, root: str) -> DataFrame:
     return reports.repeat_offences(_view(spark, root))
 
 
+def station_month_change(spark: SparkSession, root: str) -> DataFrame:
+    """Month-on-month change of crime per station, to spot stations whose load is rising."""
+    return reports.station_month_change(_star_rows(spark, root))
+
+
+def open_crimes_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Open backlog per source system and region of the refreshed conformed crimes."""
+    return reports.open_crimes_by_region(refreshed_snapshot(spark, root).table("conformed"))
+
+
 def postcode_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return reports.postcode_hotspots(refreshed_snapshot(spark, root).table("conformed"))
 

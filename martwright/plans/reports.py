@@ -7,7 +7,7 @@ map-side partial aggregation, followed at most by a sort of the small result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import year_month_label
@@ -209,3 +209,25 @@ def postcode_hotspots(conformed: DataFrame, k: int = TOP_POSTCODES) -> DataFrame
     top = top_k_per_group(counts, ["source_system", "region_name"],
                           [F.col("crimes").desc(), F.col("postcode").asc()], k)
     return top.select("source_system", "region_name", "rank", "postcode", "crimes")
+
+
+def station_month_change(rows: DataFrame) -> DataFrame:
+    """Crimes per station and calendar month with the change from the station's
+    previous month present (NULL for its first). The window is partitioned by
+    station over its monthly totals, so a task holds one station's months."""
+    monthly = (rows.filter(F.col("_year").isNotNull() & F.col("_month").isNotNull())
+               .groupBy(F.col("_station").alias("station"), F.col("_year").alias("year"),
+                        F.col("_month").alias("month"))
+               .agg(F.sum("total_crime").cast("long").alias("crime_count")))
+    w = Window.partitionBy("station").orderBy("year", "month")
+    return monthly.withColumn("crime_change", F.col("crime_count") - F.lag("crime_count").over(w))
+
+
+def open_crimes_by_region(conformed: DataFrame) -> DataFrame:
+    """Open backlog of the conformed crimes per source and region: crimes whose
+    status, trimmed and upper-cased, is set and not 'CLOSED', and their share."""
+    word = F.upper(F.trim(F.col("crime_status")))
+    is_open = F.col("crime_status").isNotNull() & (word != F.lit("CLOSED"))
+    out = conformed.groupBy("source_system", "region_name").agg(
+        F.count(F.lit(1)).alias("crimes"), F.count_if(is_open).alias("open_crimes"))
+    return out.withColumn("open_share", F.col("open_crimes") / F.col("crimes"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from martwright.plans import jobs
-from martwright.plans.expected_sql import ORACLE_SQL
-from oracle import compare, duckdb_connection
+from martwright.plans.expected_sql import EXPECTED_SQL
+from sqlcheck import compare, duckdb_connection
 
-NAMES = sorted(ORACLE_SQL)
+NAMES = sorted(EXPECTED_SQL)
 
 
 @pytest.fixture(scope="module")
@@ -23,11 +23,11 @@ def odd_con(odd):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, small, small_con, name):
-    ok, msg = compare(getattr(jobs, name)(spark, small), small_con, ORACLE_SQL[name])
+    ok, msg = compare(getattr(jobs, name)(spark, small), small_con, EXPECTED_SQL[name])
     assert ok, msg
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, odd_con, name):
-    ok, msg = compare(getattr(jobs, name)(spark, odd), odd_con, ORACLE_SQL[name])
+    ok, msg = compare(getattr(jobs, name)(spark, odd), odd_con, EXPECTED_SQL[name])
     assert ok, msg

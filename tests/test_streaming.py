@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martwright.plans.expected_sql import ORACLE_SQL
+from martwright.plans.expected_sql import EXPECTED_SQL
 from martwright.sources.tables import ALL_TABLES, Sources
 from martwright.streaming import feeds
-from oracle import compare, duckdb_connection
+from sqlcheck import compare, duckdb_connection
 
 
 def _bag(df):
@@ -75,13 +75,13 @@ def test_station_day_counts_keep_late_rows(spark, small, split_extract):
 def test_open_backlog_matches_batch(spark, small, split_extract):
     work = tempfile.mkdtemp(prefix="stream-work-", dir="/tmp")
     got = feeds.stream_open_backlog(spark, split_extract, work, max_files_per_trigger=1)
-    ok, msg = compare(got, duckdb_connection(small), ORACLE_SQL["stream_open_backlog"])
+    ok, msg = compare(got, duckdb_connection(small), EXPECTED_SQL["stream_open_backlog"])
     assert ok, msg
 
 
 def test_quarantine_feed_matches_batch(spark, small, split_extract):
     work = tempfile.mkdtemp(prefix="stream-work-", dir="/tmp")
     got = feeds.stream_quarantine_feed(spark, split_extract, work, max_files_per_trigger=1)
-    ok, msg = compare(got, duckdb_connection(small), ORACLE_SQL["stream_quarantine_feed"])
+    ok, msg = compare(got, duckdb_connection(small), EXPECTED_SQL["stream_quarantine_feed"])
     assert ok, msg
     assert got.count() == got.dropDuplicates(["crime_id", "batch_no", "extracted_at"]).count()
