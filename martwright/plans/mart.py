@@ -11,6 +11,9 @@ members.
 
 from __future__ import annotations
 
+import hashlib
+import threading
+from pathlib import Path
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -21,8 +24,8 @@ from martwright.operators.constraints import key_orphans, union_all
 from martwright.operators.keys import release_key_caches
 from martwright.operators.quality import BAD, GOOD, UNCLASSIFIED
 from martwright.plans import cleaning, staging, star
-from martwright.session import run_folder
-from martwright.sources.storage import TableStore
+from martwright.session import work_root
+from martwright.sources.storage import HadoopFiles, TableStore
 from martwright.sources.tables import FEED_TABLE, SOURCE_SCHEMAS, Sources
 
 RUNS = "runs"
@@ -90,6 +93,7 @@ class CrimeMart:
         self.spark = spark
         self.store = TableStore(spark, root)
         self.seed = seed
+        self.lock = threading.RLock()
 
     # ------------------------------------------------------------ state
     def committed(self, run: int | None = None) -> MartSnapshot | None:
@@ -129,11 +133,12 @@ class CrimeMart:
     def merge_fact(self, snap: MartSnapshot) -> DataFrame:
         """Alternative fact load: upsert the committed run's crimes on the five keys
         into ``fact_crime_merge``, so a rerun replaces measures and never adds to them."""
-        current = self.store.read(MERGE_FACT, schema=star.FACT_SCHEMA)
-        keyed = star.resolve_keys(snap.table("conformed"), snap.dims())
-        out = self.store.write(MERGE_FACT, star.fact_crime_merge(current, keyed))
-        release_key_caches()
-        return out
+        with self.lock:
+            current = self.store.read(MERGE_FACT, schema=star.FACT_SCHEMA)
+            keyed = star.resolve_keys(snap.table("conformed"), snap.dims())
+            out = self.store.write(MERGE_FACT, star.fact_crime_merge(current, keyed))
+            release_key_caches()
+            return out
 
     def _load(self, staged, kind: str) -> MartSnapshot:
         prev = self.committed()
@@ -196,30 +201,68 @@ def fact_orphans(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 # ------------------------------------------------------------ sessions of marts
 
 _MARTS: dict[tuple[str, str], CrimeMart] = {}
+_MARTS_LOCK = threading.Lock()
+
+
+def _code_digest() -> str:
+    """A digest of this library's source, so a mart built by other code is never reused."""
+    package = Path(__file__).resolve().parents[1]
+    digest = hashlib.sha1()
+    for path in sorted(package.rglob("*.py")):
+        digest.update(str(path.relative_to(package)).encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
+def source_fingerprint(spark: SparkSession, source_root: str) -> str:
+    """A digest of the extract's files (paths, sizes, modification times) and of the code."""
+    files = HadoopFiles(spark)
+    fs, root = files._fs(source_root.rstrip("/"))
+    entries = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not name.endswith(".parquet"):
+            continue
+        it = fs.listFiles(status.getPath(), True)
+        while it.hasNext():
+            f = it.next()
+            entries.append(f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}")
+    return hashlib.sha1("\n".join([_code_digest(), *sorted(entries)]).encode()).hexdigest()[:20]
 
 
 def mart_for(spark: SparkSession, source_root: str) -> CrimeMart:
-    """The session's mart over the extract in ``source_root``, kept in the shared work area."""
+    """The mart over the extract in ``source_root``, kept in the shared work area.
+
+    Its folder is named by a fingerprint of the extract's files, so a later
+    session over the same, unchanged extract reads the runs already committed,
+    and a changed extract gets a mart of its own.
+    """
     key = (spark.sparkContext.applicationId, source_root.rstrip("/"))
-    if key not in _MARTS:
-        _MARTS[key] = CrimeMart(spark, run_folder(spark, "mart"))
-    return _MARTS[key]
+    with _MARTS_LOCK:
+        if key not in _MARTS:
+            folder = f"{work_root(spark)}/martwright/marts/{source_fingerprint(spark, source_root)}"
+            _MARTS[key] = CrimeMart(spark, folder)
+        return _MARTS[key]
 
 
 def base_snapshot(spark: SparkSession, source_root: str) -> MartSnapshot:
-    """The mart after the full load of the base extract (its first run)."""
+    """The mart after the full load of the base extract (its first run).
+
+    Jobs called from several threads wait for one load instead of racing."""
     mart = mart_for(spark, source_root)
-    snap = mart.committed(1)
-    if snap is None:
-        snap = mart.load_base(Sources(spark, source_root))
-    return snap
+    with mart.lock:
+        snap = mart.committed(1)
+        if snap is None:
+            snap = mart.load_base(Sources(spark, source_root))
+        return snap
 
 
 def refreshed_snapshot(spark: SparkSession, source_root: str) -> MartSnapshot:
     """The mart after the change feed has been applied (its second run)."""
     mart = mart_for(spark, source_root)
     base_snapshot(spark, source_root)
-    snap = mart.committed(2)
-    if snap is None:
-        snap = mart.apply_feed(Sources(spark, source_root))
-    return snap
+    with mart.lock:
+        snap = mart.committed(2)
+        if snap is None:
+            snap = mart.apply_feed(Sources(spark, source_root))
+        return snap
