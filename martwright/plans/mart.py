@@ -25,7 +25,7 @@ from martwright.operators.keys import release_key_caches
 from martwright.operators.quality import BAD, GOOD, UNCLASSIFIED
 from martwright.plans import cleaning, staging, star
 from martwright.session import work_root
-from martwright.sources.storage import HadoopFiles, TableStore
+from martwright.sources.storage import HadoopFiles, TableStore, empty_table
 from martwright.sources.tables import FEED_TABLE, SOURCE_SCHEMAS, Sources
 
 RUNS = "runs"
@@ -104,7 +104,7 @@ class CrimeMart:
 
     def _current(self, snap: MartSnapshot | None, name: str, schema) -> DataFrame:
         if snap is None or name not in snap.versions:
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         return self.store.read(name, snap.versions[name])
 
     # ------------------------------------------------------------ loads

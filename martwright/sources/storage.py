@@ -114,7 +114,7 @@ class TableStore:
         if version is None:
             if schema is None:
                 raise FileNotFoundError(f"table {name} has no published snapshot in {self.root}")
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -146,7 +146,7 @@ class TableStore:
 
     def create(self, name: str, schema: T.StructType) -> DataFrame:
         """Publish an empty snapshot with a declared schema (a table recreated empty)."""
-        return self.write(name, self.spark.createDataFrame([], schema))
+        return self.write(name, empty_table(self.spark, schema))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """``INSERT ... SELECT``: publish the current rows plus ``rows`` (a bag union)."""
@@ -178,3 +178,12 @@ class TableStore:
 def empty_like(df: DataFrame) -> DataFrame:
     """An empty table with the schema of ``df`` (``WHERE 1 = 2``)."""
     return df.limit(0)
+
+
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table with ``schema`` that the optimizer knows is empty.
+
+    ``limit(0)`` becomes an empty local relation, so a merge into it plans no
+    join and no shuffle: a first load just inserts.
+    """
+    return spark.createDataFrame([], schema).limit(0)
