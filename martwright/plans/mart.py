@@ -13,16 +13,16 @@ from __future__ import annotations
 
 import hashlib
 import threading
-from pathlib import Path
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.constraints import key_orphans, union_all
+from martwright.operators.constraints import key_orphans, primary_key_violations, union_all
 from martwright.operators.keys import release_key_caches
-from martwright.operators.quality import BAD, GOOD, UNCLASSIFIED
+from martwright.operators.quality import BAD, GOOD
 from martwright.plans import cleaning, staging, star
 from martwright.session import work_root
 from martwright.sources.storage import HadoopFiles, TableStore, empty_table
@@ -44,8 +44,9 @@ FACT_KEY_DIMENSIONS = {
 }
 
 
-class ForeignKeyError(RuntimeError):
-    """The fact references a dimension member that does not exist."""
+class KeyAuditError(RuntimeError):
+    """A dimension key is NULL or repeated, or the fact references a missing member;
+    the run is not published."""
 
 
 @dataclass
@@ -182,17 +183,25 @@ class CrimeMart:
             for result in pool.map(transform_chain, list(star.TRANSFORMS)):
                 dims.update(result)
 
+        duplicates = dimension_key_violations(dims)
+        if duplicates.limit(1).count():
+            raise KeyAuditError(f"dimension keys that are NULL or repeated: {duplicates.limit(5).collect()}")
         keyed = star.resolve_keys(conformed, dims)
         fact = write("fact_crime", star.fact_crime(keyed))
         orphans = fact_orphans(fact, dims)
         if orphans.limit(1).count():
-            raise ForeignKeyError(f"fact keys without a dimension member: {orphans.limit(5).collect()}")
+            raise KeyAuditError(f"fact keys without a dimension member: {orphans.limit(5).collect()}")
 
         run = (prev.run if prev else 0) + 1
         self.store.write_manifest(RUNS, {"run": run, "kind": kind, "tables": written})
         return self.committed(run)
 
 
+def dimension_key_violations(dims: dict[str, DataFrame]) -> DataFrame:
+    """Dimension keys that are NULL or held by more than one member."""
+    return union_all([primary_key_violations(df, star.DIMENSIONS[name][0], name) for name, df in dims.items()])
+
+
 def fact_orphans(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One row per fact key value that is NULL or has no dimension member."""
     return union_all([key_orphans(fact, fk, dims[dim], key) for fk, (dim, key) in FACT_KEY_DIMENSIONS.items()])
