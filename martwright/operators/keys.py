@@ -59,7 +59,7 @@ def _orders(order_cols: Sequence[str | Column]) -> list[Column]:
 
 def assign_dense_keys(df: DataFrame, key_col: str, order_cols: Sequence[str | Column],
                       start: int | Column = 0, num_partitions: int | None = None,
-                      small_rows: int = SMALL_KEYING_ROWS, persist_input: bool = True) -> DataFrame:
+                      small_rows: int | None = None, persist_input: bool = True) -> DataFrame:
     """Add ``key_col`` = start + 1, start + 2, ... in ascending ``order_cols``.
 
     NULL sorts before any value and strings compare by code point. Keys are
@@ -70,6 +70,7 @@ def assign_dense_keys(df: DataFrame, key_col: str, order_cols: Sequence[str | Co
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    small_rows = SMALL_KEYING_ROWS if small_rows is None else small_rows
     orders = _orders(order_cols)
     base = start if isinstance(start, Column) else F.lit(start)
     if persist_input:

@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from martwright.operators import keys
 from martwright.plans import jobs, star
 from martwright.plans.mart import CrimeMart, fact_orphans
 from martwright.sources.tables import Sources
@@ -97,3 +98,18 @@ def test_refresh_does_not_depend_on_how_the_feed_is_split(spark, small):
     split.load_base(src)
     split.apply_feed(parts[0])
     assert _bag(split.apply_feed(parts[1]).view()) == expected
+
+
+def test_mart_does_not_depend_on_partition_count(spark, small, monkeypatch):
+    src = Sources(spark, small)
+    default = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp")).load_base(src)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    # Force the parallel range numbering even for these small tables.
+    monkeypatch.setattr(keys, "SMALL_KEYING_ROWS", 0)
+    try:
+        single = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp")).load_base(src)
+        for name in ("staging", "conformed", "transform_time", "dim_location", "fact_crime"):
+            assert _bag(single.table(name)) == _bag(default.table(name)), name
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
