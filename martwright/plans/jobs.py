@@ -57,6 +57,7 @@ def apply_crime_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def officer_mismatch_audit(spark: SparkSession, root: str) -> DataFrame:
+    """PRCS crimes whose staged officer name is not the name of the staged officer id."""
     src = Sources(spark, root)
     return audits.officer_mismatches(staging.stage_prcs(src), src["pl_police_employee"])
 
@@ -65,28 +66,34 @@ def officer_mismatch_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_good_bad(spark: SparkSession, root: str) -> DataFrame:
+    """Every staging row with its four quality-rule flags and its class (good, bad, unclassified)."""
     return base_snapshot(spark, root).table("classified").select(
         *staging.STAGING_COLUMNS, *cleaning.RULES, cleaning.QUALITY_CLASS)
 
 
 def quality_rule_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking each quality rule and rows in each class, all metrics present."""
     return cleaning.quality_rule_counts(base_snapshot(spark, root).table("classified"))
 
 
 def repair_bad_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows after the four ordered repairs, with a flag on imputed crime types."""
     return base_snapshot(spark, root).table("repaired")
 
 
 def format_names(spark: SparkSession, root: str) -> DataFrame:
+    """Good and repaired rows with type, station, region and officer names title-cased."""
     snap = base_snapshot(spark, root)
     return cleaning.format_names(snap.quality_class(GOOD), snap.table("repaired"))
 
 
 def audit_closed_with_date(spark: SparkSession, root: str) -> DataFrame:
+    """Spot check: staging rows whose status is exactly 'Closed' and that have a close date."""
     return cleaning.closed_with_date(base_snapshot(spark, root).table("staging"))
 
 
 def audit_closed_without_date(spark: SparkSession, root: str) -> DataFrame:
+    """Spot check: good rows that are closed but have no close date (must be empty)."""
     return cleaning.closed_without_date(base_snapshot(spark, root).quality_class(GOOD))
 
 
@@ -94,6 +101,7 @@ def audit_closed_without_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_crimes(spark: SparkSession, root: str) -> DataFrame:
+    """The conformed crimes after the base load and the change-feed merge."""
     return refreshed_snapshot(spark, root).table("conformed")
 
 
@@ -103,54 +111,67 @@ def merge_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_crime_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Dense PRCS crime keys: base ids first, ids new in the change feed after them."""
     return history.assign_crime_keys(Sources(spark, root))
 
 
 def transform_location(spark: SparkSession, root: str) -> DataFrame:
+    """Location transform: distinct region, postcode area and station city per source."""
     return refreshed_snapshot(spark, root).table("transform_location")
 
 
 def transform_time(spark: SparkSession, root: str) -> DataFrame:
+    """Time transform: a Reported and a Closed date row per conformed crime."""
     return refreshed_snapshot(spark, root).table("transform_time")
 
 
 def transform_crime_type(spark: SparkSession, root: str) -> DataFrame:
+    """Crime-type transform: type, region and severity per conformed crime."""
     return refreshed_snapshot(spark, root).table("transform_crime_type")
 
 
 def transform_station(spark: SparkSession, root: str) -> DataFrame:
+    """Station transform: distinct station id, name and region per source."""
     return refreshed_snapshot(spark, root).table("transform_station")
 
 
 def transform_status(spark: SparkSession, root: str) -> DataFrame:
+    """Status transform: the status of each conformed crime."""
     return refreshed_snapshot(spark, root).table("transform_status")
 
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
+    """Location dimension of the refreshed mart."""
     return refreshed_snapshot(spark, root).table("dim_location")
 
 
 def dim_time(spark: SparkSession, root: str) -> DataFrame:
+    """Time dimension: one member per calendar day that occurs in either date role."""
     return refreshed_snapshot(spark, root).table("dim_time")
 
 
 def dim_crime_type(spark: SparkSession, root: str) -> DataFrame:
+    """Crime-type dimension at type grain: type, category, severity and source."""
     return refreshed_snapshot(spark, root).table("dim_crime_type")
 
 
 def dim_crime_type_per_crime(spark: SparkSession, root: str) -> DataFrame:
+    """Crime-type dimension at crime grain."""
     return refreshed_snapshot(spark, root).table("dim_crime_type_per_crime")
 
 
 def dim_police_station(spark: SparkSession, root: str) -> DataFrame:
+    """Police-station dimension: station id, name and source."""
     return refreshed_snapshot(spark, root).table("dim_police_station")
 
 
 def dim_crime_status(spark: SparkSession, root: str) -> DataFrame:
+    """Crime-status dimension: status text as spelled, per source."""
     return refreshed_snapshot(spark, root).table("dim_crime_status")
 
 
 def fact_crime(spark: SparkSession, root: str) -> DataFrame:
+    """The crime fact of the refreshed mart, one row per combination of the five keys."""
     return refreshed_snapshot(spark, root).fact()
 
 
@@ -166,6 +187,7 @@ def fact_crime_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_crime_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Fact variant per time, type, station and status, flagging groups above 100 crimes."""
     return star.fact_crime_threshold(_keyed_crimes(spark, root))
 
 
@@ -188,23 +210,28 @@ def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    """NULL or repeated primary-key values of the source tables."""
     return audits.check_primary_keys(Sources(spark, root))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs per column of every source table, with row counts."""
     return audits.check_not_null(Sources(spark, root))
 
 
 def source_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Source foreign-key values that reference no row."""
     return audits.source_orphans(Sources(spark, root))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Fact key values that are NULL or have no dimension member (empty when correct)."""
     snap = refreshed_snapshot(spark, root)
     return audits.check_foreign_keys(snap.fact(), snap.dims(), FACT_KEY_DIMENSIONS)
 
 
 def check_widths(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension values longer than their declared widths in bytes, never truncated."""
     return audits.check_widths(refreshed_snapshot(spark, root).dims())
 
 
@@ -221,6 +248,7 @@ def _view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_station_region(spark: SparkSession, root: str) -> DataFrame:
+    """Crimes by region and station."""
     return reports.station_region(_star_rows(spark, root))
 
 
@@ -230,66 +258,82 @@ def report_top_stations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Crimes per severity score, highest first."""
     return reports.severity(refreshed_snapshot(spark, root).fact())
 
 
 def report_type_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """Crimes by postcode area and crime type."""
     return reports.type_by_area(_star_rows(spark, root))
 
 
 def report_station_month(spark: SparkSession, root: str) -> DataFrame:
+    """Crimes by station and year-month label."""
     return reports.station_month(_star_rows(spark, root))
 
 
 def densify_series(spark: SparkSession, root: str) -> DataFrame:
+    """Station by year-month counts with every missing pair filled with zero."""
     return reports.densified_station_month(reports.station_month(_star_rows(spark, root)))
 
 
 def report_resolution_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Summed and true resolution rates per region for 2012 to 2019."""
     return reports.resolution_by_region(_view(spark, root))
 
 
 def report_trend_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly crime per crime type."""
     return reports.trend_by_type(_view(spark, root))
 
 
 def report_yearly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved, total and unresolved crimes per year."""
     return reports.yearly_trend(_view(spark, root))
 
 
 def report_station_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Crime totals by crime type and station."""
     return reports.station_by_type(_view(spark, root))
 
 
 def report_station_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Summed and true resolution rates per station."""
     return reports.station_performance(_view(spark, root))
 
 
 def resolved_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """View rows per fixed-width bin of resolved crimes."""
     return reports.resolved_histogram(_view(spark, root))
 
 
 def crime_change(spark: SparkSession, root: str) -> DataFrame:
+    """Total crime per year and the change from the previous year."""
     return reports.crime_change(_view(spark, root))
 
 
 def pivot_resolved_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved crimes per station."""
     return reports.resolved_by_station(_view(spark, root))
 
 
 def pivot_type_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Region by crime-type totals in long form."""
     return reports.type_by_region(_view(spark, root))
 
 
 def pivot_busiest_month(spark: SparkSession, root: str) -> DataFrame:
+    """Total crime per calendar month with its rank, busiest first."""
     return reports.busiest_month(_view(spark, root))
 
 
 def pivot_total_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Total crime per city."""
     return reports.total_by_city(_view(spark, root))
 
 
 def pivot_repeat_offences(spark: SparkSession, root: str) -> DataFrame:
+    """Crime types recorded more than once at a station."""
     return reports.repeat_offences(_view(spark, root))
 
 
@@ -304,6 +348,7 @@ def open_crimes_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def postcode_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Top five normalised postcodes by crimes within each source and region."""
     return reports.postcode_hotspots(refreshed_snapshot(spark, root).table("conformed"))
 
 
@@ -352,37 +397,46 @@ def crime_status_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_postcodes_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct postcodes per PRCS station (HyperLogLog++)."""
     return hotspots.approx_distinct_postcodes(Sources(spark, root))
 
 
 def approx_days_to_close_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of days to close per crime type."""
     return hotspots.days_to_close_quantiles(Sources(spark, root))
 
 
 def heavy_hitter_postcodes(spark: SparkSession, root: str) -> DataFrame:
+    """Postcodes holding at least 1% of the crimes of both systems."""
     return hotspots.heavy_hitter_postcodes(Sources(spark, root))
 
 
 def link_cross_system_crimes(spark: SparkSession, root: str) -> DataFrame:
+    """PRCS and Wales crimes grouped as probably the same incident."""
     return hotspots.link_cross_system_crimes(Sources(spark, root))
 
 
 def forecast_station_month(spark: SparkSession, root: str) -> DataFrame:
+    """Next month's crime per station from its monthly series."""
     return hotspots.forecast_station_month(Sources(spark, root))
 
 
 def stream_latest_crime_state(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: latest version of each crime from the change feed."""
     return feeds.stream_latest_crime_state(spark, root, run_folder(spark, "stream_latest_crime_state"))
 
 
 def stream_station_day_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: crimes per station and report day, late rows included."""
     return feeds.stream_station_day_counts(spark, root, run_folder(spark, "stream_station_day_counts"))
 
 
 def stream_open_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: open crimes per station as versions arrive."""
     return feeds.stream_open_backlog(spark, root, run_folder(spark, "stream_open_backlog"))
 
 
 def stream_quarantine_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming: change-feed versions that break a quality rule."""
     return feeds.stream_quarantine_feed(spark, root, run_folder(spark, "stream_quarantine_feed"))
 
