@@ -1,4 +1,4 @@
-"""Property checks of the merge and key operators on generated rows."""
+"""Property checks of the merge, key and title-case operators on generated input."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from martwright.functions import title_case
 from martwright.operators import add_dimension_members, upsert
 
 rows = st.lists(st.tuples(st.integers(0, 6), st.sampled_from([None, "a", "b", "Ü"])), max_size=12)
@@ -44,3 +46,28 @@ def test_dimension_keys_never_move_and_stay_dense(spark, first, second):
     after = {(r.k, r.v): r.key for r in dim2.collect()}
     assert all(after[m] == key for m, key in before.items())
     assert sorted(after.values()) == list(range(1, len(set(first) | set(second)) + 1))
+
+
+TEXT = st.text(alphabet="abcXYZéÉñÑøØ019 '-.,/()", max_size=24)
+
+
+def _title_case_rule(s: str) -> str:
+    out, start = [], True
+    for ch in s:
+        if ch.isalnum():
+            out.append(ch.upper() if start else ch.lower())
+            start = False
+        else:
+            out.append(ch)
+            start = True
+    return "".join(out)
+
+
+@SETTINGS
+@given(texts=st.lists(TEXT, min_size=1, max_size=10))
+def test_title_case_follows_the_rule_and_is_idempotent(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    out = df.select("s", title_case("s").alias("t"), title_case(title_case(F.upper("s"))).alias("u")).collect()
+    for r in out:
+        assert r.t == _title_case_rule(r.s)
+        assert r.u == r.t
