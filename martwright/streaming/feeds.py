@@ -31,11 +31,18 @@ FEED_KEY = "reported_crime_id"
 FEED_COLUMNS = SOURCE_SCHEMAS[FEED].fieldNames()
 
 
-def _run(query_builder, checkpoint: str, sink_fn=None, output_mode: str = "update"):
+def _start(query_builder, checkpoint: str, sink_fn=None, output_mode: str = "update",
+           processing_time: str | None = None):
+    """Start the query: on everything available now, or every ``processing_time``."""
     writer = query_builder.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if sink_fn is not None:
         writer = writer.foreachBatch(sink_fn)
-    query = writer.trigger(availableNow=True).start()
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return writer.trigger(**trigger).start()
+
+
+def _run(query_builder, checkpoint: str, sink_fn=None, output_mode: str = "update"):
+    query = _start(query_builder, checkpoint, sink_fn, output_mode)
     query.awaitTermination()
     return query
 
@@ -50,22 +57,42 @@ def latest_per_crime(stream: DataFrame, order_cols: list[str], value_cols: list[
     return stream.groupBy(FEED_KEY).agg(F.max(packed).alias("_v"))
 
 
-def stream_latest_crime_state(spark: SparkSession, source_root: str, work: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the latest version of each crime from the change feed, upserted per micro-batch."""
+def _latest_state_parts(spark: SparkSession, source_root: str, work: str,
+                        max_files_per_trigger: int | None = None):
     store = TableStore(spark, f"{work}/tables")
     feed = stream_source(spark, source_root, FEED, max_files_per_trigger=max_files_per_trigger)
     latest = latest_per_crime(feed, ["extracted_at", "batch_no"], FEED_COLUMNS[1:])
-    schema = SOURCE_SCHEMAS[FEED]
 
     def unpack(batch: DataFrame) -> DataFrame:
         return batch.select(FEED_KEY, *[F.col(f"_v.{c}").alias(c) for c in FEED_COLUMNS[1:]])
 
-    sink = UpsertSink(store, "latest_crime_state", schema, [FEED_KEY], prepare=unpack)
+    return latest, UpsertSink(store, "latest_crime_state", SOURCE_SCHEMAS[FEED], [FEED_KEY], prepare=unpack)
+
+
+def stream_latest_crime_state(spark: SparkSession, source_root: str, work: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the latest version of each crime from the change feed, upserted per micro-batch.
+
+    Processes everything available now and returns the state table."""
+    latest, sink = _latest_state_parts(spark, source_root, work, max_files_per_trigger)
     _run(latest, f"{work}/checkpoint", sink)
     return sink.current()
 
 
+def start_latest_crime_state(spark: SparkSession, source_root: str, work: str,
+                             processing_time: str = "1 minute"):
+    """The same job as a long-running query that picks up new feed files every
+    ``processing_time``. Returns the running query; read the state with
+    :func:`latest_crime_state` at any time."""
+    latest, sink = _latest_state_parts(spark, source_root, work)
+    return _start(latest, f"{work}/checkpoint", sink, processing_time=processing_time)
+
+
+def latest_crime_state(spark: SparkSession, work: str) -> DataFrame:
+    """The last published state of a latest-crime-state job kept under ``work``."""
+    return TableStore(spark, f"{work}/tables").read("latest_crime_state", schema=SOURCE_SCHEMAS[FEED])
+
+
 def stream_station_day_counts(spark: SparkSession, source_root: str, work: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of reported crimes per station and report day; late rows count too."""

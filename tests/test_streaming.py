@@ -85,3 +85,19 @@ def test_quarantine_feed_matches_batch(spark, small, split_extract):
     ok, msg = compare(got, duckdb_connection(small), EXPECTED_SQL["stream_quarantine_feed"])
     assert ok, msg
     assert got.count() == got.dropDuplicates(["crime_id", "batch_no", "extracted_at"]).count()
+
+
+def test_long_running_latest_state_picks_up_new_files(spark, small, split_extract):
+    src = Sources(spark, split_extract)
+    feed = src.raw("pl_crime_updates")
+    landing = tempfile.mkdtemp(prefix="stream-land-", dir="/tmp")
+    feed.filter("batch_no <= 4").write.parquet(os.path.join(landing, "pl_crime_updates.parquet"))
+    work = tempfile.mkdtemp(prefix="stream-work-", dir="/tmp")
+    query = feeds.start_latest_crime_state(spark, landing, work, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        feed.filter("batch_no > 4").write.mode("append").parquet(os.path.join(landing, "pl_crime_updates.parquet"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _bag(feeds.latest_crime_state(spark, work)) == _bag(_latest_batch(Sources(spark, small)))
