@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import archive, cleaning, decontamination, extraction, line_dedup, packing, sharding
+from martwright.llm import (
+    archive,
+    cleaning,
+    decontamination,
+    extraction,
+    line_dedup,
+    packing,
+    repeats,
+    sharding,
+    similarity_join,
+    toxicity,
+)
 from martwright.llm.tables import materialize, read_table
 from martwright.session import run_folder
 
@@ -63,3 +74,28 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without passages of three or more lines that an earlier place holds."""
     return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates each document is in, and how many documents it is similar to."""
+    found = similarity_join.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "class_id", "n_links")
+
+
+def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones outside the held-out fifth."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = read_table(spark, folder, "labels").filter(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.train_on(docs, labels), keep_text=False)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur elsewhere too, and a digest of the rest."""
+    found = repeats.find_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), keep_text=False)
+    sizes = F.transform("repeats.spans", lambda s: s["stop"] - s["start"])
+    removed = F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b)
+    return found.select("doc_id", "repeats.n_bytes", removed.alias("n_removed"),
+                        F.size("repeats.spans").cast("long").alias("n_spans"), "repeats.kept_sha256")

@@ -41,7 +41,7 @@ def common_prefixes(values: np.ndarray, order: np.ndarray, limit: int) -> np.nda
 
     Kasai's observation: the suffix one place to the right of a shared prefix of
     length l shares at least l - 1. So only suffixes whose left neighbours differ are
-    compared; the others follow from them.
+    compared, and one in ``limit`` besides, up to twice the limit; all others follow.
     """
     n = len(values)
     if not n:
@@ -49,7 +49,7 @@ def common_prefixes(values: np.ndarray, order: np.ndarray, limit: int) -> np.nda
     before = np.full(n, -1, np.int64)
     before[order[1:]] = order[:-1]
     place = np.arange(n)
-    fresh = np.flatnonzero((place == 0) | (before <= 0) | (values[place - 1] != values[np.maximum(before, 1) - 1]))
+    fresh = np.flatnonzero((place % limit == 0) | (before <= 0) | (values[place - 1] != values[np.maximum(before, 1) - 1]))
     shared = np.zeros(len(fresh), np.int64)
     going = np.flatnonzero(before[fresh] >= 0)
     while len(going):
@@ -58,6 +58,7 @@ def common_prefixes(values: np.ndarray, order: np.ndarray, limit: int) -> np.nda
         going = going[inside]
         going = going[values[a[inside]] == values[b[inside]]]
         shared[going] += 1
+        going = going[shared[going] < 2 * limit]
     source = np.zeros(n, np.int64)
     source[fresh] = np.arange(len(fresh))
     source = np.maximum.accumulate(source)
