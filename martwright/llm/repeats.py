@@ -87,7 +87,7 @@ def repeated_starts(texts: list[bytes], length: int = LENGTH,
     distinct = list(count)
     # No byte of UTF-8 text is 255, so the padding makes every suffix different.
     raw = b"".join(distinct) + b"\xff" * 8
-    order = suffix_array(_packed(raw)[:-1], known=8)
+    order = suffix_array(_packed(raw)[:-1], known=8, end_last=True)
     data = np.frombuffer(raw, np.uint8)[:len(order)]
     string = np.cumsum(common_prefixes(data, order, length) < length)  # equal strings share a number
     sizes = np.array([len(text) for text in distinct])

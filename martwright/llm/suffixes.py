@@ -5,18 +5,19 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_array(values: np.ndarray, known: int = 1) -> np.ndarray:
+def suffix_array(values: np.ndarray, known: int = 1, end_last: bool = False) -> np.ndarray:
     """Starts of all suffixes in sorted order, by Larsson-Sadakane refinement.
 
     Suffixes are grouped by a known prefix length; each pass doubles it by sorting
     the members of every unfinished group by the group that follows them. Suffixes
     alone in their group are never touched again. Each value may already stand for
-    the ``known`` symbols that begin at its place.
+    the ``known`` symbols that begin at its place. The end of the sequence sorts before
+    every symbol, or with ``end_last`` behind.
     """
     n = len(values)
     order = np.argsort(values, kind="stable")
-    group = np.empty(n + 1, np.int64)  # place of the group's last member; the end sorts first
-    group[n] = -1
+    group = np.empty(n + 1, np.int64)  # place of the group's last member
+    group[n] = n if end_last else -1
     in_order = values[order]
     last = np.flatnonzero(np.append(in_order[1:] != in_order[:-1], True)[:n])
     group[order] = np.repeat(last, np.diff(last, prepend=-1))
@@ -24,7 +25,7 @@ def suffix_array(values: np.ndarray, known: int = 1) -> np.ndarray:
     length = known
     while len(open_places):
         members = order[open_places]
-        keys = group[members] * (n + 1) + group[np.minimum(members + length, n)] + 1
+        keys = group[members] * (n + 2) + group[np.minimum(members + length, n)] + 1
         sort = np.argsort(keys, kind="stable")
         members, keys = members[sort], keys[sort]
         order[open_places] = members
