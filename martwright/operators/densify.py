@@ -5,26 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_LABELS = 100_000
 
-
-def densify(rows: DataFrame, series_col: str, label_col: str, value_col: str, fill=0,
-            max_labels: int = DEFAULT_MAX_LABELS) -> DataFrame:
+def densify(rows: DataFrame, series_col: str, label_col: str, value_col: str, fill=0) -> DataFrame:
     """One row per series and per label that occurs anywhere, ``fill`` where absent.
 
-    The distinct labels (periods of a bounded time span, say) travel to every
-    task as one scalar-subquery array, checked against ``max_labels`` first;
-    each series row expands that array, and the measured values are joined
-    back on both columns. The output is the dense grid by definition, so it is
-    as large as series times labels.
+    The distinct series and labels are paired as tables and the measured values
+    joined back on both columns. The output is the dense grid by definition, so it
+    is as large as series times labels.
     """
     labels = rows.select(label_col).filter(F.col(label_col).isNotNull()).distinct()
-    n_labels = labels.count()
-    if n_labels > max_labels:
-        raise ValueError(f"{n_labels} distinct labels exceed the densify bound of {max_labels}")
-    all_labels = labels.agg(F.collect_list(label_col)).scalar()
-    series = rows.select(series_col).distinct()
-    grid = series.select(series_col, F.explode(all_labels).alias(label_col))
+    grid = rows.select(series_col).distinct().crossJoin(labels)
     values = rows.select(F.col(series_col).alias("_mw_s"), F.col(label_col).alias("_mw_l"), value_col)
     joined = grid.join(values, F.col(series_col).eqNullSafe(F.col("_mw_s"))
                        & F.col(label_col).eqNullSafe(F.col("_mw_l")), "left")

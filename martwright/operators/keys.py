@@ -13,10 +13,6 @@ bounds, and then the sizes would not describe the ranges the keys are
 computed in. Both branches read the one cached plan instead; a lost cached
 block is recomputed from that same plan, whose shuffle and range bounds are
 fixed. Call :func:`release_key_caches` once the keyed rows are written.
-
-Inputs of at most ``small_rows`` rows (checked by counting the persisted
-input) are numbered by one sorted task instead, which saves the range
-sampling; anything larger takes the parallel path.
 """
 
 from __future__ import annotations
@@ -34,8 +30,6 @@ _PART = "_mw_range"
 _LOCAL = "_mw_local"
 _OFFSET = "_mw_offset"
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
-# Rows numbered by a single sorted task when the input holds at most this many.
-SMALL_KEYING_ROWS = 100_000
 _cached = threading.local()
 
 
@@ -59,7 +53,7 @@ def _orders(order_cols: Sequence[str | Column]) -> list[Column]:
 
 def assign_dense_keys(df: DataFrame, key_col: str, order_cols: Sequence[str | Column],
                       start: int | Column = 0, num_partitions: int | None = None,
-                      small_rows: int | None = None, persist_input: bool = True) -> DataFrame:
+                      persist_input: bool = True) -> DataFrame:
     """Add ``key_col`` = start + 1, start + 2, ... in ascending ``order_cols``.
 
     NULL sorts before any value and strings compare by code point. Keys are
@@ -70,14 +64,10 @@ def assign_dense_keys(df: DataFrame, key_col: str, order_cols: Sequence[str | Co
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    small_rows = SMALL_KEYING_ROWS if small_rows is None else small_rows
     orders = _orders(order_cols)
     base = start if isinstance(start, Column) else F.lit(start)
     if persist_input:
         df = _remember(df.persist(StorageLevel.MEMORY_AND_DISK))
-    if df.count() <= small_rows:
-        numbered = df.withColumn(key_col, (base + F.row_number().over(Window.orderBy(*orders))).cast("long"))
-        return numbered
     ranged = (df.repartitionByRange(n, *orders)
               .sortWithinPartitions(*orders)
               .withColumn(_PART, F.spark_partition_id())
@@ -122,6 +112,13 @@ def add_dimension_members(dim: DataFrame, candidates: DataFrame, attrs: Sequence
     return dim.unionByName(keyed.select(*dim.columns))
 
 
+def carry_keys(df: DataFrame, earlier: DataFrame, key_col: str, on: Sequence[str]) -> DataFrame:
+    """Give rows without a key the one that ``earlier`` holds for the same ``on`` columns."""
+    known = earlier.select(*on, F.col(key_col).alias("_mw_known"))
+    return df.join(known, list(on), "left").withColumn(
+        key_col, F.coalesce(F.col(key_col), F.col("_mw_known"))).select(*df.columns)
+
+
 def key_new_rows(df: DataFrame, key_col: str, order_cols: Sequence[str | Column],
                  start: int | Column | None = None) -> DataFrame:
     """Keep existing keys; number rows whose ``key_col`` is NULL after ``start``

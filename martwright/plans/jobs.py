@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from martwright.operators.layout import rebuild, split_columns, write_partitioned
 from martwright.operators.merge import action_counts
 from martwright.operators.quality import GOOD
-from martwright.plans import audits, cleaning, history, hotspots, reports, staging, star
+from martwright.plans import audits, cleaning, history, hotspots, incidents, reports, staging, star
 from martwright.plans.mart import FACT_KEY_DIMENSIONS, base_snapshot, mart_for, refreshed_snapshot
 from martwright.session import run_folder
 from martwright.sources.extract import read_extract, write_extract
@@ -38,11 +38,15 @@ def stage_wales(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_wales(Sources(spark, root))
 
 
-def stage_prcs_window(spark: SparkSession, root: str) -> DataFrame:
-    """Rows the package loader appends for crimes reported in 2024 (one run onto empty staging)."""
-    src = Sources(spark, root)
+def stage_prcs_window(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Append the crimes reported in 2024 to the stored table ``package_staging`` and return it.
+
+    Without ``store`` the table is a new one. Each run appends: two runs onto one store
+    hold every row twice.
+    """
+    store = store or TableStore(spark, run_folder(spark, "package"))
     empty = spark.createDataFrame([], star.STAGING_SCHEMA).drop(staging.STAGING_ID)
-    return staging.append_rows(empty, staging.stage_prcs_window(src))
+    return store.append("package_staging", staging.append_rows(empty, staging.stage_prcs_window(Sources(spark, root))))
 
 
 def load_staging(spark: SparkSession, root: str) -> DataFrame:
@@ -51,9 +55,10 @@ def load_staging(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_crime_updates(spark: SparkSession, root: str) -> DataFrame:
-    """PRCS staging after applying the latest change-feed version of each crime."""
+    """PRCS staging after applying the latest change-feed version of each crime, stored as a snapshot."""
     src = Sources(spark, root)
-    return staging.apply_crime_updates(staging.stage_prcs(src), staging.stage_feed(src))
+    store = TableStore(spark, run_folder(spark, "updated"))
+    return store.write("prcs_staging", staging.apply_crime_updates(staging.stage_prcs(src), staging.stage_feed(src)))
 
 
 def officer_mismatch_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -347,6 +352,21 @@ def open_crimes_by_region(spark: SparkSession, root: str) -> DataFrame:
     return reports.open_crimes_by_region(refreshed_snapshot(spark, root).table("conformed"))
 
 
+def feed_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per change-feed batch, how many rows arrived in a later batch than they belong to."""
+    return incidents.feed_latency(Sources(spark, root).raw("pl_crime_updates"))
+
+
+def repeat_location_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Postcodes with crimes of the same type on several days of one week."""
+    return incidents.repeat_location_incidents(Sources(spark, root))
+
+
+def station_escalation_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each station's crimes of 2012 to 2019 that were escalated."""
+    return incidents.station_escalation_rate(refreshed_snapshot(spark, root).table("conformed"), Sources(spark, root))
+
+
 def postcode_hotspots(spark: SparkSession, root: str) -> DataFrame:
     """Top five normalised postcodes by crimes within each source and region."""
     return reports.postcode_hotspots(refreshed_snapshot(spark, root).table("conformed"))

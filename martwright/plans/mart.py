@@ -57,6 +57,7 @@ class MartSnapshot:
     versions: dict[str, int]
     run: int
     kind: str
+    base: int  # the run of the full load that refreshes start from
 
     def table(self, name: str) -> DataFrame:
         df = self.store.read(name, self.versions[name])
@@ -101,7 +102,7 @@ class CrimeMart:
         doc = self.store.read_manifest(RUNS, run)
         if doc is None:
             return None
-        return MartSnapshot(self.store, doc["tables"], doc["run"], doc["kind"])
+        return MartSnapshot(self.store, doc["tables"], doc["run"], doc["kind"], doc.get("base", 1))
 
     def _current(self, snap: MartSnapshot | None, name: str, schema) -> DataFrame:
         if snap is None or name not in snap.versions:
@@ -121,7 +122,8 @@ class CrimeMart:
         PRCS staging is re-derived from the base rows and the latest version of
         each crime over all of them. So a late, older version never replaces a
         newer one, applying the same batch twice changes nothing, and the result
-        does not depend on how the feed was split into runs.
+        does not depend on how the feed was split into runs: each refresh merges into
+        the tables of the full load, and crimes met before keep their ids.
         """
         def staged(prev: MartSnapshot | None, write) -> DataFrame:
             seen = self._current(prev, FEED_SEEN, SOURCE_SCHEMAS[FEED_TABLE])
@@ -143,6 +145,9 @@ class CrimeMart:
 
     def _load(self, staged, kind: str) -> MartSnapshot:
         prev = self.committed()
+        start, earlier = prev, None
+        if kind == "refresh" and prev is not None and prev.base != prev.run:
+            start, earlier = self.committed(prev.base), prev
         written: dict[str, int] = {}
 
         def write(name: str, df: DataFrame, partition_by=None) -> DataFrame:
@@ -155,15 +160,15 @@ class CrimeMart:
             written[FEED_SEEN] = prev.versions[FEED_SEEN]
         rows = staged(prev, write) if callable(staged) else staged
         staging_now = write("staging", staging.upsert_staging(
-            self._current(prev, "staging", star.STAGING_SCHEMA), rows))
+            self._current(start, "staging", star.STAGING_SCHEMA), rows, earlier and earlier.table("staging")))
         classified = write(CLASSIFIED, cleaning.split_good_bad(staging_now), partition_by=[cleaning.QUALITY_CLASS])
         good = classified.filter(F.col(cleaning.QUALITY_CLASS) == GOOD)
         bad = classified.filter(F.col(cleaning.QUALITY_CLASS) == BAD)
         repaired = write("repaired", cleaning.repair_bad_rows(bad, self.seed))
         formatted = cleaning.format_names(good, repaired)
         conformed_all = write("conformed", star.conform(
-            self._current(prev, "conformed", star.CONFORMED_SCHEMA), formatted,
-            origin="base" if kind == "base" else "feed"))
+            self._current(start, "conformed", star.CONFORMED_SCHEMA), formatted,
+            origin="base" if kind == "base" else "feed", earlier=earlier and earlier.table("conformed")))
         conformed = conformed_all.drop(star.MERGE_ACTION, star.ORIGIN)
 
         def transform_chain(name: str) -> dict[str, DataFrame]:
@@ -193,7 +198,8 @@ class CrimeMart:
             raise KeyAuditError(f"fact keys without a dimension member: {orphans.limit(5).collect()}")
 
         run = (prev.run if prev else 0) + 1
-        self.store.write_manifest(RUNS, {"run": run, "kind": kind, "tables": written})
+        base = prev.base if prev and kind == "refresh" else run
+        self.store.write_manifest(RUNS, {"run": run, "kind": kind, "base": base, "tables": written})
         return self.committed(run)
 
 

@@ -22,7 +22,7 @@ from martwright.functions.scoring import (
     wales_severity_rank,
 )
 from martwright.functions.text import join_name_parts
-from martwright.operators.keys import key_new_rows, max_key_of
+from martwright.operators.keys import carry_keys, key_new_rows, max_key_of
 from martwright.operators.merge import upsert
 from martwright.operators.versions import latest_version
 from martwright.sources.tables import Sources, blank_to_null
@@ -149,15 +149,19 @@ def stage_sources(src: Sources) -> DataFrame:
     return stage_prcs(src).unionByName(stage_wales(src))
 
 
-def upsert_staging(current: DataFrame, staged: DataFrame) -> DataFrame:
+def upsert_staging(current: DataFrame, staged: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Upsert staged rows on (crime_id, source_system).
 
     A match replaces every other column, NULLs included; a new key is
     inserted with the next ``staging_crime_id`` (in key order), and existing
-    ids never change. ``current`` should be a materialised table.
+    ids never change. ``current`` should be a materialised table. ``earlier`` is a later
+    state of it whose ids new keys take over.
     """
     merged = upsert(current, staged.select(*STAGING_COLUMNS), STAGING_KEY)
-    return key_new_rows(merged, STAGING_ID, STAGING_KEY, start=max_key_of(current, STAGING_ID))
+    if earlier is not None:
+        merged = carry_keys(merged, earlier, STAGING_ID, STAGING_KEY)
+    start = max_key_of(current if earlier is None else earlier, STAGING_ID)
+    return key_new_rows(merged, STAGING_ID, STAGING_KEY, start=start)
 
 
 def latest_feed_versions(feed: DataFrame) -> DataFrame:

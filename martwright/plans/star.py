@@ -16,7 +16,13 @@ from pyspark.sql import types as T
 from martwright.functions.dates import get_day, get_month, get_quarter, get_year
 from martwright.functions.scoring import severity_score
 from martwright.functions.text import normalised_word
-from martwright.operators.keys import add_dimension_members, assign_dense_keys, key_new_rows, max_key_of
+from martwright.operators.keys import (
+    add_dimension_members,
+    assign_dense_keys,
+    carry_keys,
+    key_new_rows,
+    max_key_of,
+)
 from martwright.operators.merge import new_members, upsert
 from martwright.plans.staging import STAGING_COLUMNS
 
@@ -101,7 +107,8 @@ def _with_new_keys(merged: DataFrame, key_col: str, order_cols, start: Column) -
 
 # ---------------------------------------------------------------- conformed table
 
-def conform(current: DataFrame, formatted: DataFrame, origin: str = "base") -> DataFrame:
+def conform(current: DataFrame, formatted: DataFrame, origin: str = "base",
+            earlier: DataFrame | None = None) -> DataFrame:
     """Merge formatted rows into the conformed table on (crime_id, source_system).
 
     A matched row takes the nine changeable columns from the new rows, NULLs
@@ -110,13 +117,16 @@ def conform(current: DataFrame, formatted: DataFrame, origin: str = "base") -> D
     follows its latest version in every column, so refreshes do not depend on
     how the feed is split into runs. A new key is inserted whole with the next
     ``gb_id`` and the given ``origin``; a conformed row the new rows lack stays.
-    ``merge_action`` records what happened to each row.
+    ``merge_action`` records what happened to each row. ``earlier`` is a later state of
+    the table whose ids new keys take over.
     """
     base = current.select(*CONFORMED_COLUMNS, ORIGIN)
     merged = upsert(base, formatted.select(*STAGING_COLUMNS), CONFORM_KEY, update_cols=CONFORM_UPDATES,
                     action_col=MERGE_ACTION, keep_if=F.col(ORIGIN) == F.lit("base"))
     merged = merged.withColumn(ORIGIN, F.coalesce(F.col(ORIGIN), F.lit(origin)))
-    return _with_new_keys(merged, "gb_id", CONFORM_KEY, max_key_of(current, "gb_id"))
+    if earlier is not None:
+        merged = carry_keys(merged, earlier, "gb_id", CONFORM_KEY)
+    return _with_new_keys(merged, "gb_id", CONFORM_KEY, max_key_of(current if earlier is None else earlier, "gb_id"))
 
 
 # ---------------------------------------------------------------- transforms

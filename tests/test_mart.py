@@ -5,9 +5,9 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators import keys
 from martwright.plans import jobs, star
 from martwright.plans.mart import CrimeMart, fact_orphans
 from martwright.sources.tables import Sources
@@ -78,7 +78,8 @@ def test_reports_read_the_published_view(spark, small):
     assert all(a.total_crime >= b.total_crime for a, b in zip(top, top[1:]))
 
 
-def test_refresh_does_not_depend_on_how_the_feed_is_split(spark, small):
+@pytest.mark.parametrize("order", [("batch_no > 4", "batch_no <= 4"), ("batch_no <= 4", "batch_no > 4")])
+def test_refresh_does_not_depend_on_how_the_feed_is_split(spark, small, order):
     src = Sources(spark, small)
     whole = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp"))
     whole.load_base(src)
@@ -86,7 +87,7 @@ def test_refresh_does_not_depend_on_how_the_feed_is_split(spark, small):
 
     feed = src.raw("pl_crime_updates")
     parts = []
-    for cond in ("batch_no > 4", "batch_no <= 4"):
+    for cond in order:
         root = tempfile.mkdtemp(prefix="feed-part-", dir="/tmp")
         for name in ("pl_reported_crime", "pl_crime_type", "pl_station", "pl_area", "pl_work_allocation",
                      "pl_police_employee", "crime_register", "offence", "wales_location", "wales_region",
@@ -100,13 +101,11 @@ def test_refresh_does_not_depend_on_how_the_feed_is_split(spark, small):
     assert _bag(split.apply_feed(parts[1]).view()) == expected
 
 
-def test_mart_does_not_depend_on_partition_count(spark, small, monkeypatch):
+def test_mart_does_not_depend_on_partition_count(spark, small):
     src = Sources(spark, small)
     default = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp")).load_base(src)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
-    # Force the parallel range numbering even for these small tables.
-    monkeypatch.setattr(keys, "SMALL_KEYING_ROWS", 0)
     try:
         single = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp")).load_base(src)
         for name in ("staging", "conformed", "transform_time", "dim_location", "fact_crime"):
