@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.components import join_groups
@@ -243,9 +243,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, runs: int =
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The document with the smallest doc_id of each class, whole; one row if several are equal in it."""
     found = near_duplicates(docs)
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "version")
-    first = materialize(found.groupBy("class_version").agg(F.min(order).alias("first")).select(
-        F.col("first.doc_id").alias("kept_id"), F.col("first.version").alias("kept_version")), "kept-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
     version = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (version == F.col("kept_version")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+
+    def row_key(version: Column) -> Column:
+        return F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("none")).cast("binary"), version))
+
+    first = materialize(found.groupBy("class_version").agg(F.min(order).alias("first")).select("first.*").select(
+        row_key(F.col("version")).alias("_row")), "kept-documents")
+    # The rows meet by the key they are made distinct by, so their texts move once.
+    return docs.withColumn("_row", row_key(version)).join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
