@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result as Parquet (or show it).
 
     python -m martwright JOB EXTRACT_FOLDER [--out PATH] [--master URL] [--show N]
+    python -m martwright report_station_performance EXTRACT_FOLDER --crime-type Burglary --region Ashgrove
     python -m martwright --list
 """
 
@@ -26,6 +27,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master; default: the environment's")
+    parser.add_argument("--crime-type", dest="crime_types", action="append", help="report only this type; repeatable")
+    parser.add_argument("--region", dest="regions", action="append", help="report only this region; repeatable")
+    parser.add_argument("--years", nargs=2, type=int, metavar=("FIRST", "LAST"), help="report only these years")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     found = available_jobs()
@@ -35,8 +39,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in found or not args.extract:
         parser.error("give a job name from --list and an extract folder")
+    picked = {name: getattr(args, name) for name in ("crime_types", "regions", "years") if getattr(args, name)}
+    unknown = set(picked) - set(inspect.signature(found[args.job]).parameters)
+    if unknown:
+        parser.error(f"{args.job} has no filter on {', '.join(sorted(unknown))}")
     spark = build_session(args.master)
-    result = found[args.job](spark, args.extract)
+    result = found[args.job](spark, args.extract, **picked)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -13,6 +13,9 @@ from martwright.operators.constraints import (
     union_all,
     width_overruns,
 )
+from martwright.operators.quality import UNCLASSIFIED
+from martwright.plans.cleaning import QUALITY_CLASS
+from martwright.plans.staging import PRCS, PS_WALES
 from martwright.sources.tables import ALL_TABLES, PRIMARY_KEYS, Sources
 
 # Declared widths, in UTF-8 bytes, of the dimension columns.
@@ -80,3 +83,50 @@ def officer_mismatches(staged_prcs: DataFrame, employees: DataFrame) -> DataFram
     joined = rows.join(names, rows["lead_officer_id"] == names["emp_id"], "left")
     return (joined.filter(~F.col("officer_name").eqNullSafe(F.col("id_officer_name")))
             .select("crime_id", "lead_officer_id", "officer_name", "id_officer_name"))
+
+
+class LostCrimesError(RuntimeError):
+    """Listed and conformed crimes do not add up to the crimes of the sources."""
+
+
+def _reasons(found: dict):
+    """One row per reason whose condition holds."""
+    return F.explode(F.array_compact(F.array(*[F.when(holds, F.lit(name)) for name, holds in found.items()])))
+
+
+def lost_crimes(src: Sources, classified: DataFrame) -> DataFrame:
+    """Source crimes that never reach the mart, one row per crime and reason.
+
+    Staging drops PRCS crimes whose type, station or area is unknown; cleaning leaves
+    out rows that are neither good nor repairable.
+    """
+    crimes = (src["pl_reported_crime"]
+              .join(src["pl_crime_type"].select("crime_type_id"), F.col("fk1_crime_type_id") == F.col("crime_type_id"), "left")
+              .join(src["pl_station"].select("station_id", "fk1_area_id"), F.col("fk2_station_id") == F.col("station_id"), "left")
+              .join(src["pl_area"].select("area_id"), F.col("fk1_area_id") == F.col("area_id"), "left"))
+    dropped = crimes.select(F.lit(PRCS).alias("source_system"), F.col("reported_crime_id").alias("crime_id"), _reasons({
+        "unknown_type": F.col("crime_type_id").isNull(),
+        "unknown_station": F.col("station_id").isNull(),
+        "unknown_area": F.col("station_id").isNotNull() & F.col("area_id").isNull(),
+    }).alias("reason"))
+    left_out = classified.filter(F.col(QUALITY_CLASS) == UNCLASSIFIED).select("source_system", "crime_id", _reasons({
+        "no_status": F.col("crime_status").isNull(),
+        "no_region": F.col("region_name").isNull(),
+        "no_report_date": F.col("close_date").isNotNull() & F.col("report_date").isNull(),
+    }).alias("reason"))
+    return dropped.unionByName(left_out)
+
+
+def check_all_crimes_accounted(src: Sources, lost: DataFrame, conformed: DataFrame) -> None:
+    """Raise unless, per system, lost and conformed crimes add up to the source crimes."""
+    def counted(crimes: DataFrame, sign: int) -> DataFrame:
+        return crimes.groupBy("source_system").agg((F.count("*") * sign).alias("crimes"))
+
+    prcs = src.raw("pl_reported_crime").select(F.lit(PRCS).alias("source_system"))
+    wales = src.raw("crime_register").select(F.lit(PS_WALES).alias("source_system"), "crime_id").distinct()
+    gaps = union_all([
+        counted(prcs, 1), counted(wales, 1), counted(conformed, -1),
+        counted(lost.select("source_system", "crime_id").distinct(), -1),
+    ]).groupBy("source_system").agg(F.sum("crimes").alias("unexplained")).filter("unexplained <> 0").collect()
+    if gaps:
+        raise LostCrimesError(f"crimes neither listed nor conformed: {gaps}")

@@ -13,7 +13,13 @@ from martwright.functions.hashing import TWO_POW_32
 from martwright.functions.scoring import PRCS_SEVERITY, WALES_SEVERITY
 from martwright.plans.cleaning import CLOSE_DAYS, DEFAULT_SEED, IMPUTED_TYPES
 from martwright.plans.history import SNAPSHOT_AT
-from martwright.plans.reports import HISTOGRAM_WIDTH, RESOLUTION_YEARS
+from martwright.plans.reports import (
+    DASHBOARD_REGIONS,
+    DASHBOARD_TYPES,
+    DASHBOARD_YEARS,
+    HISTOGRAM_WIDTH,
+    RESOLUTION_YEARS,
+)
 from martwright.plans.staging import PACKAGE_WINDOW
 
 STAGING_COLS = ("crime_id, report_date, crime_type, station_id, station_name, region_id, region_name, "
@@ -681,3 +687,81 @@ SELECT source_system, region_name, count(*) AS crimes,
        count(*) FILTER (WHERE crime_status IS NOT NULL AND upper(trim(crime_status)) <> 'CLOSED') / count(*)::DOUBLE
          AS open_share
 FROM conformed2 GROUP BY 1, 2""")
+
+STAGE_WALES_WINDOW_SQL = _q("stage_wales_window", f"""
+SELECT c.reported_crime_id AS crime_id, c.date_reported AS report_date, NULLIF(t.crime_type_desc, '') AS crime_type,
+       s.station_id, NULLIF(s.station_name, '') AS station_name, NULL::BIGINT AS region_id, NULL::VARCHAR AS region_name,
+       NULL::VARCHAR AS crime_location, e.emp_id AS lead_officer_id, NULLIF(e.emp_name, '') AS officer_name,
+       c.date_closed AS close_date, NULL::VARCHAR AS crime_status,
+       CASE WHEN c.crime_status = 'Escalated' THEN 'Y' ELSE 'N' END AS escalated_flag,
+       NULL::VARCHAR AS crime_severity, 'PS_Wales' AS source_system
+FROM ps_reported_crime c
+JOIN ps_crime_type t ON c.fk1_crime_type_id = t.crime_type_id
+JOIN ps_station s ON c.fk2_station_id = s.station_id
+LEFT JOIN ps_police_employee e ON c.fk3_emp_id = e.emp_id
+WHERE c.date_reported BETWEEN TIMESTAMP '{PACKAGE_WINDOW[0]}' AND TIMESTAMP '{PACKAGE_WINDOW[1]}'""", ctes=None)
+
+_TYPES_PICKED = f"crime_type_name IN ({_in(DASHBOARD_TYPES)})"
+_REGIONS_PICKED = f"region_name IN ({_in(DASHBOARD_REGIONS)})"
+_SHEET_TOTALS = "sum(total_crime)::BIGINT AS total, sum(resolved_crime)::BIGINT AS resolved, sum(unresolved_crime)::BIGINT AS unresolved"
+_SHEET_RATES = ("sum(100.0 * resolved_crime / total_crime)::DOUBLE AS summed_rate, "
+                "(100.0 * sum(resolved_crime) / sum(total_crime))::DOUBLE AS resolution_rate")
+DASHBOARD_SELECTION_SQL = _q("dashboard_selection", f"""
+SELECT 'resolution_by_region' AS sheet, region_name, NULL::VARCHAR AS crime_type_name, NULL::VARCHAR AS station_name,
+       NULL::INT AS year, NULL::INT AS month, {_SHEET_TOTALS}, {_SHEET_RATES}
+FROM view2 WHERE {_TYPES_PICKED} AND year BETWEEN {DASHBOARD_YEARS[0]} AND {DASHBOARD_YEARS[1]} GROUP BY region_name
+UNION ALL
+SELECT 'trend_by_type', NULL, crime_type_name, NULL, year, month, {_SHEET_TOTALS}, NULL, NULL
+FROM view2 WHERE {_TYPES_PICKED} GROUP BY crime_type_name, year, month
+UNION ALL
+SELECT 'yearly_trend', NULL, NULL, NULL, year, NULL, {_SHEET_TOTALS}, NULL, NULL
+FROM view2 WHERE {_REGIONS_PICKED} GROUP BY year
+UNION ALL
+SELECT 'station_performance', NULL, NULL, station_name, NULL, NULL, {_SHEET_TOTALS}, {_SHEET_RATES}
+FROM view2 WHERE {_TYPES_PICKED} AND {_REGIONS_PICKED} GROUP BY station_name""")
+
+TIME_TO_RESOLUTION_CURVE_SQL = _q("time_to_resolution_curve", f"""
+, crime AS (
+  SELECT source_system, region_name,
+         coalesce(lower(trim(crime_status)) = 'closed' AND close_date <= TIMESTAMP '{SNAPSHOT_AT}', false) AS done,
+         (epoch_us(CASE WHEN done THEN close_date ELSE TIMESTAMP '{SNAPSHOT_AT}' END) - epoch_us(report_date))
+           // 86400000000 AS age
+  FROM classified1 WHERE report_date < TIMESTAMP '{SNAPSHOT_AT}' AND NOT closed_no_date AND NOT inverted_dates),
+ages AS (SELECT source_system, region_name, age, count(*) FILTER (WHERE done) AS resolved, count(*) AS n
+         FROM crime GROUP BY ALL),
+risk AS (SELECT *, sum(n) OVER (PARTITION BY source_system, region_name ORDER BY age DESC) AS at_risk FROM ages)
+SELECT source_system, region_name, age::INT AS age_days, at_risk::BIGINT AS at_risk, resolved,
+       product(1 - resolved / at_risk::DOUBLE) OVER (PARTITION BY source_system, region_name ORDER BY age) AS share_open
+FROM risk WHERE resolved > 0""")
+
+TRACE_LOST_CRIMES_SQL = _q("trace_lost_crimes", """
+, looked_up AS (
+  SELECT c.reported_crime_id AS crime_id, t.crime_type_id, s.station_id, a.area_id
+  FROM c_crime c LEFT JOIN c_type t ON c.fk1_crime_type_id = t.crime_type_id
+  LEFT JOIN c_station s ON c.fk2_station_id = s.station_id LEFT JOIN c_area a ON s.fk1_area_id = a.area_id),
+left_out AS (SELECT * FROM classified1 WHERE quality_class = 'unclassified')
+SELECT 'PRCS' AS source_system, crime_id, 'unknown_type' AS reason FROM looked_up WHERE crime_type_id IS NULL
+UNION ALL SELECT 'PRCS', crime_id, 'unknown_station' FROM looked_up WHERE station_id IS NULL
+UNION ALL SELECT 'PRCS', crime_id, 'unknown_area' FROM looked_up WHERE station_id IS NOT NULL AND area_id IS NULL
+UNION ALL SELECT source_system, crime_id, 'no_status' FROM left_out WHERE crime_status IS NULL
+UNION ALL SELECT source_system, crime_id, 'no_region' FROM left_out WHERE region_name IS NULL
+UNION ALL SELECT source_system, crime_id, 'no_report_date' FROM left_out
+WHERE close_date IS NOT NULL AND report_date IS NULL""")
+
+_STATE = "date_reported, date_closed, crime_status, crime_postcode, fk1_crime_type_id, fk2_station_id"
+CRIME_HISTORY_AS_KNOWN_SQL = _q("crime_history_as_known", f"""
+WITH versions AS (
+  SELECT reported_crime_id AS id, TIMESTAMP '{SNAPSHOT_AT}' AS dated, 0 AS batch_no, ({_STATE}) AS state FROM pl_reported_crime
+  UNION SELECT reported_crime_id, extracted_at, batch_no, ({_STATE}) FROM pl_crime_updates),
+batches AS (SELECT b, row_number() OVER (ORDER BY b) AS i, lead(b) OVER (ORDER BY b) AS next_b
+            FROM (SELECT 0 AS b UNION SELECT batch_no FROM pl_crime_updates)),
+known AS (SELECT b, i, id, dated, arg_max(state, batch_no) AS state FROM batches JOIN versions ON batch_no <= b GROUP BY ALL),
+marked AS (SELECT *, row_number() OVER w = 1 OR state IS DISTINCT FROM lag(state) OVER w AS starts
+           FROM known WINDOW w AS (PARTITION BY b, id ORDER BY dated)),
+periods AS (SELECT b, i, id, dated, lead(dated) OVER (PARTITION BY b, id ORDER BY dated) AS until, state FROM marked WHERE starts),
+stretches AS (SELECT *, i - row_number() OVER (PARTITION BY id, dated, until, state ORDER BY i) AS stretch FROM periods),
+ends AS (SELECT id, dated, until, state, min(b) AS known_from, max(b) AS last_b FROM stretches GROUP BY id, dated, until, state, stretch)
+SELECT id AS reported_crime_id, dated AS valid_from, until AS valid_to, known_from::INT AS known_from,
+       next_b::INT AS known_to, state[1] AS date_reported, state[2] AS date_closed, state[3] AS crime_status,
+       state[4] AS crime_postcode, state[5] AS fk1_crime_type_id, state[6] AS fk2_station_id
+FROM ends JOIN batches ON b = last_b""", ctes=None)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martwright.operators.history import type2_history
 from martwright.operators.keys import assign_dense_keys
 from martwright.operators.merge import new_members
-from martwright.sources.tables import Sources
+from martwright.sources.storage import TableStore
+from martwright.sources.tables import FEED_TABLE, Sources
 
 # The base extract is a snapshot taken at this moment.
 SNAPSHOT_AT = "2025-01-01 00:00:00"
@@ -45,3 +47,52 @@ def assign_crime_keys(src: Sources) -> DataFrame:
     keyed2 = (assign_dense_keys(fresh, "crime_key", ["crime_id"], start=batch1.agg(F.count(F.lit(1))).scalar())
               .withColumn("batch", F.lit(2)))
     return keyed1.unionByName(keyed2).select("crime_id", "crime_key", F.col("batch").cast("int"))
+
+
+#: Stored table of what each batch changed in the history: ``change`` is 1 for a period
+#: that the batch added and -1 for one that it withdrew.
+HISTORY_CHANGES = "crime_history_changes"
+
+
+def extend_history(store: TableStore, src: Sources, batch_no: int) -> DataFrame:
+    """Apply one batch to the stored type-2 history and return all stored changes.
+
+    Only crimes with a version in the batch are looked at: their history is derived anew
+    from the versions known by then, and the periods that differ from the stored ones are
+    added to the table. A batch that is already stored changes nothing, so a stopped run
+    can be repeated. Batches are applied in ascending order, 0 (the base extract) first.
+    """
+    versions = crime_versions(src)
+    touched = versions.filter(F.col("batch_no") == batch_no).select("reported_crime_id").distinct()
+    # Of versions with the same date only the one delivered last counts.
+    known = (versions.filter(F.col("batch_no") <= batch_no).join(touched, "reported_crime_id", "left_semi")
+             .groupBy("reported_crime_id", "version_at")
+             .agg(F.max_by(F.struct(*TRACKED), "batch_no").alias("state"))
+             .select("reported_crime_id", "version_at", "state.*"))
+    periods = type2_history(known, "reported_crime_id", ["version_at"], TRACKED, date_col="version_at").drop("is_current")
+    columns = periods.columns
+    schema = T.StructType([*periods.schema.fields, T.StructField("batch_no", T.IntegerType()),
+                           T.StructField("change", T.IntegerType())])
+    stored = store.read_parts(HISTORY_CHANGES, schema).join(touched, "reported_crime_id", "left_semi")
+    difference = (periods.withColumn("change", F.lit(1))
+                  .unionByName(stored.select(*columns, (-F.col("change")).alias("change")))
+                  .groupBy(*columns).agg(F.sum("change").cast("int").alias("change")).filter("change <> 0"))
+    store.write_version(HISTORY_CHANGES, difference.select(*columns, F.lit(batch_no).alias("batch_no"), "change"),
+                        version=batch_no + 1)
+    return store.read_parts(HISTORY_CHANGES, schema)
+
+
+def crime_history_as_known(store: TableStore, src: Sources) -> DataFrame:
+    """The type-2 history with the batches between which each period was believed.
+
+    Rows with ``known_from`` at most b and ``known_to`` NULL or above b are the history as
+    it was known at batch b, so a past report can be explained after late rows arrived.
+    """
+    # One number per weekly batch.
+    batches = sorted(r[0] for r in src.raw(FEED_TABLE).select("batch_no").distinct().collect())
+    for batch_no in [0, *batches]:
+        changes = extend_history(store, src, batch_no)
+    period = ["reported_crime_id", "valid_from", "valid_to", *TRACKED]
+    next_change = F.lead("batch_no").over(Window.partitionBy(*period).orderBy("batch_no"))
+    return changes.withColumn("known_to", next_change).filter("change = 1").select(
+        "reported_crime_id", "valid_from", "valid_to", F.col("batch_no").alias("known_from"), "known_to", *TRACKED)

@@ -49,6 +49,20 @@ def stage_prcs_window(spark: SparkSession, root: str, store: TableStore | None =
     return store.append("package_staging", staging.append_rows(empty, staging.stage_prcs_window(Sources(spark, root))))
 
 
+def stage_wales_window(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the package loader takes from the Wales package extract: crimes reported in 2024."""
+    return staging.stage_wales_window(Sources(spark, root))
+
+
+def load_package_staging(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Append the 2024 crimes of both systems to the package's stored staging table and return it.
+
+    Without ``store`` the table is a new one. Each run adds the rows again under new ids.
+    """
+    store = store or TableStore(spark, run_folder(spark, "package"))
+    return staging.append_package_staging(store, Sources(spark, root))
+
+
 def load_staging(spark: SparkSession, root: str) -> DataFrame:
     """The staging table after upserting both systems."""
     return base_snapshot(spark, root).table("staging")
@@ -240,6 +254,15 @@ def check_widths(spark: SparkSession, root: str) -> DataFrame:
     return audits.check_widths(refreshed_snapshot(spark, root).dims())
 
 
+def trace_lost_crimes(spark: SparkSession, root: str) -> DataFrame:
+    """Source crimes that never reach the mart, and why; fails if any crime is unaccounted for."""
+    src, snap = Sources(spark, root), base_snapshot(spark, root)
+    lost = TableStore(spark, run_folder(spark, "lost")).write(
+        "lost_crimes", audits.lost_crimes(src, snap.table("classified")))
+    audits.check_all_crimes_accounted(src, lost, snap.table("conformed"))
+    return lost
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -282,19 +305,20 @@ def densify_series(spark: SparkSession, root: str) -> DataFrame:
     return reports.densified_station_month(reports.station_month(_star_rows(spark, root)))
 
 
-def report_resolution_by_region(spark: SparkSession, root: str) -> DataFrame:
-    """Summed and true resolution rates per region for 2012 to 2019."""
-    return reports.resolution_by_region(_view(spark, root))
+def report_resolution_by_region(spark: SparkSession, root: str, crime_types: list[str] | None = None,
+                                years: tuple[int, int] | None = reports.RESOLUTION_YEARS) -> DataFrame:
+    """Summed and true resolution rates per region, for 2012 to 2019 unless told otherwise."""
+    return reports.resolution_by_region(_view(spark, root), years, crime_types)
 
 
-def report_trend_by_type(spark: SparkSession, root: str) -> DataFrame:
+def report_trend_by_type(spark: SparkSession, root: str, crime_types: list[str] | None = None) -> DataFrame:
     """Monthly crime per crime type."""
-    return reports.trend_by_type(_view(spark, root))
+    return reports.trend_by_type(_view(spark, root), crime_types)
 
 
-def report_yearly_trend(spark: SparkSession, root: str) -> DataFrame:
+def report_yearly_trend(spark: SparkSession, root: str, regions: list[str] | None = None) -> DataFrame:
     """Resolved, total and unresolved crimes per year."""
-    return reports.yearly_trend(_view(spark, root))
+    return reports.yearly_trend(_view(spark, root), regions)
 
 
 def report_station_by_type(spark: SparkSession, root: str) -> DataFrame:
@@ -302,9 +326,22 @@ def report_station_by_type(spark: SparkSession, root: str) -> DataFrame:
     return reports.station_by_type(_view(spark, root))
 
 
-def report_station_performance(spark: SparkSession, root: str) -> DataFrame:
+def report_station_performance(spark: SparkSession, root: str, crime_types: list[str] | None = None,
+                               regions: list[str] | None = None) -> DataFrame:
     """Summed and true resolution rates per station."""
-    return reports.station_performance(_view(spark, root))
+    return reports.station_performance(_view(spark, root), crime_types, regions)
+
+
+def dashboard_selection(spark: SparkSession, root: str, crime_types: list[str] | None = reports.DASHBOARD_TYPES,
+                        regions: list[str] | None = reports.DASHBOARD_REGIONS,
+                        years: tuple[int, int] | None = reports.DASHBOARD_YEARS) -> DataFrame:
+    """The dashboard's four sheets for the crime types, regions and years a user picked."""
+    return reports.dashboard_selection(_view(spark, root), crime_types, regions, years)
+
+
+def time_to_resolution_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of crimes still open after each number of days, per source system and region."""
+    return reports.time_to_resolution_curve(base_snapshot(spark, root).table("classified"), history.SNAPSHOT_AT)
 
 
 def resolved_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -416,6 +453,12 @@ def crime_status_history(spark: SparkSession, root: str) -> DataFrame:
     return store.write("crime_status_history", history.crime_status_history(Sources(spark, root)))
 
 
+def crime_history_as_known(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Type-2 history of PRCS crimes as it was known at each batch, kept in ``store`` (default: a new one)."""
+    store = store or TableStore(spark, run_folder(spark, "crime_history_as_known"))
+    return history.crime_history_as_known(store, Sources(spark, root))
+
+
 def approx_distinct_postcodes_by_station(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct postcodes per PRCS station (HyperLogLog++)."""
     return hotspots.approx_distinct_postcodes(Sources(spark, root))

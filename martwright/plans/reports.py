@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import year_month_label
 from martwright.functions.scoring import score_label
-from martwright.functions.text import normalise_postcode
+from martwright.functions.text import closed_like, normalise_postcode
 from martwright.operators.densify import densify
 from martwright.operators.ranking import change_from_previous, competition_rank, top_k, top_k_per_group
 
@@ -22,6 +22,10 @@ RESOLUTION_YEARS = (2012, 2019)
 HISTOGRAM_WIDTH = 0.303
 TOP_STATIONS = 10
 TOP_POSTCODES = 5
+# What the dashboard shows until its user picks other types, regions or years.
+DASHBOARD_TYPES = ["Burglary", "Robbery"]
+DASHBOARD_REGIONS = ["Ashgrove", "Gwernydd"]
+DASHBOARD_YEARS = (2012, 2019)
 
 
 def slice_members(rows: DataFrame, column: str, members: list | None) -> DataFrame:
@@ -123,7 +127,7 @@ def _rate_columns(view: DataFrame):
     ]
 
 
-def resolution_by_region(view: DataFrame, years: tuple[int, int] = RESOLUTION_YEARS,
+def resolution_by_region(view: DataFrame, years: tuple[int, int] | None = RESOLUTION_YEARS,
                          crime_types: list[str] | None = None) -> DataFrame:
     """Summed row rates (can exceed 100, as the dashboard sums them) and the true rate.
 
@@ -231,3 +235,65 @@ def open_crimes_by_region(conformed: DataFrame) -> DataFrame:
     out = conformed.groupBy("source_system", "region_name").agg(
         F.count(F.lit(1)).alias("crimes"), F.count_if(is_open).alias("open_crimes"))
     return out.withColumn("open_share", F.col("open_crimes") / F.col("crimes"))
+
+
+def dashboard_selection(view: DataFrame, crime_types: list[str] | None = None, regions: list[str] | None = None,
+                        years: tuple[int, int] | None = None) -> DataFrame:
+    """The four dashboard sheets for the types, regions and years a user picked.
+
+    Each sheet applies the filters it offers: resolution by region the types and years,
+    trend by type the types, yearly trend the regions, station performance the types and
+    regions. None means no filter; a NULL is never picked. Every view row is sent to its
+    sheets at once, so the view is read and shuffled once, and columns that a sheet does
+    not group by are NULL.
+    """
+    def picked(column: str, members: list[str] | None):
+        return F.lit(True) if members is None else F.col(column).isin(members)
+
+    in_types, in_regions = picked("crime_type_name", crime_types), picked("region_name", regions)
+    in_years = F.lit(True) if years is None else F.col("year").between(*years)
+    sheets = {
+        "resolution_by_region": (["region_name"], in_types & in_years),
+        "trend_by_type": (["crime_type_name", "year", "month"], in_types),
+        "yearly_trend": (["year"], in_regions),
+        "station_performance": (["station_name"], in_types & in_regions),
+    }
+    groups = ["region_name", "crime_type_name", "station_name", "year", "month"]
+
+    def group(sheet: str, grouped: list[str], keep):
+        members = [(F.col(c) if c in grouped else F.lit(None).cast(view.schema[c].dataType)).alias(c) for c in groups]
+        return F.when(keep, F.struct(F.lit(sheet).alias("sheet"), *members))
+
+    chosen = F.array_compact(F.array(*[group(sheet, *spec) for sheet, spec in sheets.items()]))
+    rows = view.select(F.explode(chosen).alias("group"), "total_crime", "resolved_crime", "unresolved_crime")
+    summed_rate, resolution_rate, _, _ = _rate_columns(rows)
+    totals = rows.groupBy("group").agg(
+        F.sum("total_crime").cast("long").alias("total"), F.sum("resolved_crime").cast("long").alias("resolved"),
+        F.sum("unresolved_crime").cast("long").alias("unresolved"), summed_rate, resolution_rate)
+    rated = F.col("group.sheet").isin("resolution_by_region", "station_performance")
+    return totals.select("group.*", "total", "resolved", "unresolved",
+                         *[F.when(rated, F.col(c)).alias(c) for c in ("summed_rate", "resolution_rate")])
+
+
+def time_to_resolution_curve(classified: DataFrame, extract_at: str) -> DataFrame:
+    """Share of crimes still open after each number of days, per source and region.
+
+    Crimes open when the extract was taken count as at risk up to their age then, so
+    they neither count as solved nor vanish (the Kaplan-Meier estimate). Crimes whose
+    dates contradict each other or their status are left out. The running product goes
+    over one row per day of age, so a region with many crimes is no larger than others.
+    """
+    taken = F.lit(extract_at).cast("timestamp_ntz")
+    crimes = classified.filter((F.col("report_date") < taken) & ~F.col("closed_no_date") & ~F.col("inverted_dates"))
+    resolved = F.coalesce(closed_like("crime_status") & (F.col("close_date") <= taken), F.lit(False))
+    # Subtracting zoneless times counts full 24-hour days in any session time zone.
+    open_for = F.when(resolved, F.col("close_date")).otherwise(taken) - F.col("report_date")
+    ages = crimes.select("source_system", "region_name", F.extract(F.lit("DAY"), open_for).cast("int").alias("age_days"),
+                         resolved.cast("long").alias("resolved"))
+    group = ["source_system", "region_name"]
+    counts = ages.groupBy(*group, "age_days").agg(F.count("*").alias("crimes"), F.sum("resolved").alias("resolved"))
+    older = Window.partitionBy(*group).orderBy(F.col("age_days").desc())
+    younger = Window.partitionBy(*group).orderBy("age_days")
+    at_risk = counts.withColumn("at_risk", F.sum("crimes").over(older))
+    curve = at_risk.withColumn("share_open", F.product(1 - F.col("resolved") / F.col("at_risk")).over(younger))
+    return curve.filter("resolved > 0").select(*group, "age_days", "at_risk", "resolved", "share_open")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martwright.functions.dates import in_window
 from martwright.functions.scoring import (
@@ -25,6 +26,7 @@ from martwright.functions.text import join_name_parts
 from martwright.operators.keys import carry_keys, key_new_rows, max_key_of
 from martwright.operators.merge import upsert
 from martwright.operators.versions import latest_version
+from martwright.sources.storage import TableStore
 from martwright.sources.tables import Sources, blank_to_null
 
 PRCS = "PRCS"
@@ -192,12 +194,14 @@ def apply_crime_updates(base: DataFrame, staged_versions: DataFrame) -> DataFram
 
 
 def stage_window_rows(crimes: DataFrame, types: DataFrame, stations: DataFrame, officers: DataFrame,
-                      lo: str, hi: str, escalate_token: str, source_tag: str) -> DataFrame:
+                      lo: str, hi: str, escalate_token: str, source_tag: str,
+                      officer_on: tuple[str, str] = ("reported_crime_id", "_crime")) -> DataFrame:
     """The package loader: crimes reported in [lo, hi], 11 of the 15 columns filled.
 
     The window filter is applied to the scan first, so Parquet row groups
     outside it are skipped. Type and station must resolve; the officer is
-    optional. Region, location, status and severity stay NULL.
+    optional; ``officer_on`` names the columns of ``crimes`` and ``officers`` that
+    match. Region, location, status and severity stay NULL.
     """
     inside = crimes.filter(in_window("date_reported", lo, hi))
     t = types.select("crime_type_id", F.col("crime_type_desc").alias("crime_type"))
@@ -205,7 +209,7 @@ def stage_window_rows(crimes: DataFrame, types: DataFrame, stations: DataFrame,
     rows = (inside
             .join(t, inside["fk1_crime_type_id"] == t["crime_type_id"], "inner")
             .join(s, inside["fk2_station_id"] == s["station_id"], "inner")
-            .join(officers, inside["reported_crime_id"] == officers["_crime"], "left"))
+            .join(officers, inside[officer_on[0]] == officers[officer_on[1]], "left"))
     return rows.select(
         F.col("reported_crime_id").alias("crime_id"),
         F.col("date_reported").alias("report_date"),
@@ -227,6 +231,29 @@ def stage_prcs_window(src: Sources, lo: str = PACKAGE_WINDOW[0], hi: str = PACKA
                              officers, lo, hi, PACKAGE_ESCALATE_TOKEN, PRCS)
 
 
+def stage_wales_window(src: Sources, lo: str = PACKAGE_WINDOW[0], hi: str = PACKAGE_WINDOW[1]) -> DataFrame:
+    """The package loader over the Wales package extract, whose crimes name their officer themselves."""
+    officers = src["ps_police_employee"].select(
+        F.col("emp_id").alias("lead_officer_id"), F.col("emp_name").alias("officer_name"))
+    return stage_window_rows(src["ps_reported_crime"], src["ps_crime_type"], src["ps_station"], officers, lo, hi,
+                             PACKAGE_ESCALATE_TOKEN, PS_WALES_PACKAGE, officer_on=("fk3_emp_id", "lead_officer_id"))
+
+
+def append_package_staging(store: TableStore, src: Sources, name: str = "package_staging") -> DataFrame:
+    """Add the window's crimes of both systems to the stored staging table and return all of it.
+
+    Every run adds its rows again under new ids; rows stored earlier are neither
+    read nor rewritten, apart from the largest id.
+    """
+    rows = stage_prcs_window(src).unionByName(stage_wales_window(src)).select(*STAGING_COLUMNS)
+    schema = T.StructType([T.StructField(STAGING_ID, T.LongType()), *rows.schema.fields])
+    stored = store.read_parts(name, schema)
+    # Unique within one write by partition and position, so numbering needs no sort.
+    numbered = rows.withColumn(STAGING_ID, max_key_of(stored, STAGING_ID) + F.monotonically_increasing_id() + 1)
+    store.write(name, numbered.select(STAGING_ID, *STAGING_COLUMNS))
+    return store.read_parts(name, schema)
+
+
 def append_rows(current: DataFrame, rows: DataFrame) -> DataFrame:
     """``INSERT ... SELECT``: a bag union; running it twice stages every row twice."""
     return current.unionByName(rows, allowMissingColumns=True)

@@ -153,6 +153,14 @@ class TableStore:
         current = self.read(name, schema=rows.schema)
         return self.write(name, current.unionByName(rows, allowMissingColumns=True))
 
+    def read_parts(self, name: str, schema: T.StructType) -> DataFrame:
+        """All published snapshots of ``name`` together, for tables that only grow.
+
+        Such a table gets its new rows alone with :meth:`write` or :meth:`write_version`,
+        so an addition costs nothing for the rows already stored.
+        """
+        paths = [self.snapshot_path(name, v) for v in self.versions(name)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
 
     # Small JSON documents that record which runs completed, numbered 1, 2, ...
     def _manifest_numbers(self, name: str) -> list[int]:

@@ -48,6 +48,13 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "wales_region": _schema(("region_id", LONG), ("region_name", STR)),
     "officer": _schema(
         ("officer_id", LONG), ("first_name", STR), ("middle_name", STR), ("last_name", STR)),
+    # Wales package extract
+    "ps_reported_crime": _schema(
+        ("reported_crime_id", LONG), ("date_reported", TS), ("date_closed", TS), ("crime_status", STR),
+        ("fk1_crime_type_id", LONG), ("fk2_station_id", LONG), ("fk3_emp_id", LONG)),
+    "ps_crime_type": _schema(("crime_type_id", LONG), ("crime_type_desc", STR)),
+    "ps_station": _schema(("station_id", LONG), ("station_name", STR)),
+    "ps_police_employee": _schema(("emp_id", LONG), ("emp_name", STR)),
 }
 
 PRCS_TABLES = ("pl_reported_crime", "pl_crime_type", "pl_station", "pl_area",
