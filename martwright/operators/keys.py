@@ -112,13 +112,6 @@ def add_dimension_members(dim: DataFrame, candidates: DataFrame, attrs: Sequence
     return dim.unionByName(keyed.select(*dim.columns))
 
 
-def carry_keys(df: DataFrame, earlier: DataFrame, key_col: str, on: Sequence[str]) -> DataFrame:
-    """Give rows without a key the one that ``earlier`` holds for the same ``on`` columns."""
-    known = earlier.select(*on, F.col(key_col).alias("_mw_known"))
-    return df.join(known, list(on), "left").withColumn(
-        key_col, F.coalesce(F.col(key_col), F.col("_mw_known"))).select(*df.columns)
-
-
 def key_new_rows(df: DataFrame, key_col: str, order_cols: Sequence[str | Column],
                  start: int | Column | None = None) -> DataFrame:
     """Keep existing keys; number rows whose ``key_col`` is NULL after ``start``

@@ -25,7 +25,8 @@ from martwright.plans.staging import PACKAGE_WINDOW
 STAGING_COLS = ("crime_id, report_date, crime_type, station_id, station_name, region_id, region_name, "
                 "crime_location, lead_officer_id, officer_name, close_date, crime_status, escalated_flag, "
                 "crime_severity, source_system")
-ORDER_KEY = "crime_id NULLS FIRST, source_system NULLS FIRST"
+# Unique per crime id and source system.
+CRIME_KEY = "(coalesce(crime_id * 8, 4) + CASE source_system WHEN 'PRCS' THEN 0 ELSE 1 END)"
 
 
 def _in(values) -> str:
@@ -161,13 +162,6 @@ formatted{n} AS (
         SELECT {STAGING_COLS}, 'bad' AS quality_class FROM repaired{n}))"""
 
 
-def _merge_keys(table: str, prev: str, key: str, match: str, order: str) -> str:
-    """Existing rows keep ``key``; new rows get keys after the previous maximum in ``order``."""
-    return f"""(SELECT n.*, coalesce(p.{key}, (SELECT coalesce(max({key}), 0) FROM {prev})
-                   + row_number() OVER (PARTITION BY p.{key} IS NULL ORDER BY {order})) AS _k
-   FROM {table} n LEFT JOIN {prev} p ON {match})"""
-
-
 def _transforms(n: int, conformed: str, prev: int | None) -> str:
     """Transform tables after merging ``conformed`` into run ``prev``'s (None: first load)."""
     def prev_or_empty(name: str, cols: str) -> str:
@@ -179,12 +173,6 @@ def _transforms(n: int, conformed: str, prev: int | None) -> str:
     sta_attrs = ["station_id", "station_name", "region_id", "source_system"]
     sta_prev = prev_or_empty("transform_station", "NULL::BIGINT AS station_key, NULL::BIGINT AS station_id, "
                              "NULL::VARCHAR AS station_name, NULL::BIGINT AS region_id, NULL::VARCHAR AS source_system")
-    time_prev = prev_or_empty("transform_time", "NULL::BIGINT AS date_id, NULL::BIGINT AS crime_id, "
-                              "NULL::VARCHAR AS source_system, NULL::VARCHAR AS date_type")
-    type_prev = prev_or_empty("transform_crime_type", "NULL::BIGINT AS crime_type_key, NULL::BIGINT AS crime_id, "
-                              "NULL::VARCHAR AS source_system")
-    status_prev = prev_or_empty("transform_status", "NULL::BIGINT AS crime_status_key, "
-                                "NULL::BIGINT AS crime_status_id, NULL::VARCHAR AS source_system")
 
     def insert_only(name: str, prev_t: str, attrs: list[str], members: str, key: str) -> str:
         match = " AND ".join(f"m.{a} IS NOT DISTINCT FROM p.{a}" for a in attrs)
@@ -198,13 +186,6 @@ def _transforms(n: int, conformed: str, prev: int | None) -> str:
   FROM (SELECT DISTINCT {cols} FROM ({members}) m
         WHERE NOT EXISTS (SELECT 1 FROM {prev_t} p WHERE {match})))"""
 
-    def upsert(name: str, prev_t: str, keys: list[str], rows: str, key: str, cols: str) -> str:
-        match = " AND ".join(f"n.{k} IS NOT DISTINCT FROM p.{k}" for k in keys)
-        order = ", ".join(f"n.{k} NULLS FIRST" for k in keys)
-        return f"""
-{name}{n} AS (
-  SELECT _k AS {key}, {cols} FROM {_merge_keys(f'({rows})', prev_t, key, match, order)})"""
-
     time_rows = f"""SELECT crime_id, source_system, date_type, full_date, year(full_date)::INTEGER AS year,
             month(full_date)::INTEGER AS month, day(full_date)::INTEGER AS day,
             coalesce(quarter(full_date), 4)::INTEGER AS quarter
@@ -216,15 +197,17 @@ def _transforms(n: int, conformed: str, prev: int | None) -> str:
                     f"FROM {conformed}", "region_key"),
         insert_only("transform_station", sta_prev, sta_attrs,
                     f"SELECT station_id, station_name, region_id, source_system FROM {conformed}", "station_key"),
-        upsert("transform_time", time_prev, ["crime_id", "source_system", "date_type"], time_rows, "date_id",
-               "crime_id, source_system, date_type, full_date, year, month, day, quarter"),
-        upsert("transform_crime_type", type_prev, ["crime_id", "source_system"],
-               f"SELECT crime_id, source_system, crime_type, region_id, NULL::VARCHAR AS crime_category, "
-               f"crime_severity AS severity_level FROM {conformed}", "crime_type_key",
-               "crime_id, source_system, crime_type, region_id, crime_category, severity_level"),
-        upsert("transform_status", status_prev, ["crime_status_id", "source_system"],
-               f"SELECT crime_id AS crime_status_id, source_system, crime_status FROM {conformed}",
-               "crime_status_key", "crime_status_id, source_system, crime_status"),
+        f"""
+transform_time{n} AS (
+  SELECT {CRIME_KEY} * 2 + (date_type = 'Closed')::INTEGER AS date_id, crime_id, source_system, date_type, full_date,
+         year, month, day, quarter FROM ({time_rows}))""",
+        f"""
+transform_crime_type{n} AS (
+  SELECT {CRIME_KEY} AS crime_type_key, crime_id, source_system, crime_type, region_id,
+         NULL::VARCHAR AS crime_category, crime_severity AS severity_level FROM {conformed})""",
+        f"""
+transform_status{n} AS (
+  SELECT {CRIME_KEY} AS crime_status_key, crime_id AS crime_status_id, source_system, crime_status FROM {conformed})""",
     ])
 
 
@@ -319,10 +302,10 @@ MART_CTES = "WITH " + ",".join([
     SOURCES,
     f"\nstage_prcs AS ({_stage_prcs('c_crime')})",
     f"\nstage_wales AS ({STAGE_WALES})",
-    f"\nstaging1 AS (SELECT row_number() OVER (ORDER BY {ORDER_KEY}) AS staging_crime_id, * "
+    f"\nstaging1 AS (SELECT {CRIME_KEY} AS staging_crime_id, * "
     f"FROM (SELECT * FROM stage_prcs UNION ALL SELECT * FROM stage_wales))",
     _cleaning(1, "staging1"),
-    f"\nconformed1 AS (SELECT row_number() OVER (ORDER BY {ORDER_KEY}) AS gb_id, {STAGING_COLS} FROM formatted1)",
+    f"\nconformed1 AS (SELECT {CRIME_KEY} AS gb_id, {STAGING_COLS} FROM formatted1)",
     _transforms(1, "conformed1", None),
     _dimensions(1, None),
     _fact(1, "conformed1"),
@@ -332,16 +315,11 @@ staging2 AS (
   SELECT * FROM staging1 s WHERE NOT EXISTS (
     SELECT 1 FROM staged_feed f WHERE f.crime_id = s.crime_id AND f.source_system = s.source_system)
   UNION ALL
-  SELECT _k AS staging_crime_id, {STAGING_COLS} FROM {_merge_keys(
-      'staged_feed', 'staging1', 'staging_crime_id',
-      'n.crime_id = p.crime_id AND n.source_system = p.source_system', 'n.crime_id NULLS FIRST')})""",
+  SELECT {CRIME_KEY} AS staging_crime_id, {STAGING_COLS} FROM staged_feed)""",
     _cleaning(2, "staging2"),
     f"""
 conformed2_merge AS (
-  SELECT coalesce(c.gb_id, (SELECT max(gb_id) FROM conformed1)
-                  + row_number() OVER (PARTITION BY c.gb_id IS NULL ORDER BY f.crime_id NULLS FIRST,
-                                       f.source_system NULLS FIRST)) AS gb_id,
-         coalesce(c.crime_id, f.crime_id) AS crime_id,
+  SELECT coalesce(c.crime_id, f.crime_id) AS crime_id,
          CASE WHEN c.gb_id IS NULL THEN f.report_date ELSE c.report_date END AS report_date,
          CASE WHEN f.crime_id IS NULL THEN c.crime_type ELSE f.crime_type END AS crime_type,
          CASE WHEN c.gb_id IS NULL THEN f.station_id ELSE c.station_id END AS station_id,
@@ -358,7 +336,7 @@ conformed2_merge AS (
          coalesce(c.source_system, f.source_system) AS source_system,
          CASE WHEN c.gb_id IS NULL THEN 'inserted' WHEN f.crime_id IS NULL THEN 'kept' ELSE 'matched' END AS action
   FROM conformed1 c FULL OUTER JOIN formatted2 f ON c.crime_id = f.crime_id AND c.source_system = f.source_system)""",
-    f"\nconformed2 AS (SELECT gb_id, {STAGING_COLS} FROM conformed2_merge)",
+    f"\nconformed2 AS (SELECT {CRIME_KEY} AS gb_id, {STAGING_COLS} FROM conformed2_merge)",
     _transforms(2, "conformed2", 1),
     _dimensions(2, 1),
     _fact(2, "conformed2"),

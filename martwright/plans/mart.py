@@ -31,6 +31,9 @@ from martwright.sources.tables import FEED_TABLE, SOURCE_SCHEMAS, Sources
 RUNS = "runs"
 CLASSIFIED = "classified"
 FEED_SEEN = "feed_seen"
+BATCH_LOG = "batch_log"
+BATCH_LOG_SCHEMA = ("batch_no int, conformed_crimes long, added_crimes long, removed_crimes long, "
+                    "resolved_crime long, unresolved_crime long")
 MERGE_FACT = "fact_crime_merge"
 FEED_VERSION_KEY = ["reported_crime_id", "batch_no", "extracted_at"]
 
@@ -114,7 +117,7 @@ class CrimeMart:
         """Full load of both source systems (no change feed)."""
         return self._load(staging.stage_sources(src), kind="base")
 
-    def apply_feed(self, src: Sources) -> MartSnapshot:
+    def apply_feed(self, src: Sources, batch_no: int | None = None) -> MartSnapshot:
         """Refresh from the change feed: upsert the latest version of each PRCS crime into
         staging, then re-clean, merge into the conformed table and refresh the star schema.
 
@@ -123,15 +126,35 @@ class CrimeMart:
         each crime over all of them. So a late, older version never replaces a
         newer one, applying the same batch twice changes nothing, and the result
         does not depend on how the feed was split into runs: each refresh merges into
-        the tables of the full load, and crimes met before keep their ids.
+        the tables of the full load. With ``batch_no`` only that batch is applied and logged.
         """
         def staged(prev: MartSnapshot | None, write) -> DataFrame:
             seen = self._current(prev, FEED_SEEN, SOURCE_SCHEMAS[FEED_TABLE])
-            feed = seen.unionByName(src.raw(FEED_TABLE)).dropDuplicates(FEED_VERSION_KEY)
+            fresh = src.raw(FEED_TABLE)
+            if batch_no is not None:
+                fresh = fresh.filter(F.col("batch_no") == batch_no)
+            feed = seen.unionByName(fresh).dropDuplicates(FEED_VERSION_KEY)
             seen_now = write(FEED_SEEN, feed)
             return staging.apply_crime_updates(staging.stage_prcs(src), staging.stage_feed_rows(src, seen_now))
 
-        return self._load(staged, kind="refresh")
+        return self._load(staged, kind="refresh", batch_no=batch_no)
+
+    def apply_batches(self, src: Sources) -> DataFrame:
+        """Apply each feed batch that the mart has not applied yet, in ascending order.
+
+        The first call loads the base extract, logged as batch 0. Each batch is one run, and
+        its log row is published together with its tables: a stopped batch is applied
+        again, a finished one never. Returns the log, one row per batch.
+        """
+        with self.lock:
+            snap = self.committed() or self._load(staging.stage_sources(src), kind="base", batch_no=0)
+            log = self._current(snap, BATCH_LOG, BATCH_LOG_SCHEMA)
+            # One number per weekly batch.
+            arrived = src.raw(FEED_TABLE).select("batch_no").distinct()
+            waiting = arrived.join(log.select("batch_no"), "batch_no", "left_anti").dropna()
+            for batch_no in sorted(r[0] for r in waiting.collect()):
+                snap = self.apply_feed(src, batch_no)
+            return self._current(snap, BATCH_LOG, BATCH_LOG_SCHEMA)
 
     def merge_fact(self, snap: MartSnapshot) -> DataFrame:
         """Alternative fact load: upsert the committed run's crimes on the five keys
@@ -143,11 +166,9 @@ class CrimeMart:
             release_key_caches()
             return out
 
-    def _load(self, staged, kind: str) -> MartSnapshot:
+    def _load(self, staged, kind: str, batch_no: int | None = None) -> MartSnapshot:
         prev = self.committed()
-        start, earlier = prev, None
-        if kind == "refresh" and prev is not None and prev.base != prev.run:
-            start, earlier = self.committed(prev.base), prev
+        start = self.committed(prev.base) if kind == "refresh" and prev is not None else prev
         written: dict[str, int] = {}
 
         def write(name: str, df: DataFrame, partition_by=None) -> DataFrame:
@@ -160,7 +181,7 @@ class CrimeMart:
             written[FEED_SEEN] = prev.versions[FEED_SEEN]
         rows = staged(prev, write) if callable(staged) else staged
         staging_now = write("staging", staging.upsert_staging(
-            self._current(start, "staging", star.STAGING_SCHEMA), rows, earlier and earlier.table("staging")))
+            self._current(start, "staging", star.STAGING_SCHEMA), rows))
         classified = write(CLASSIFIED, cleaning.split_good_bad(staging_now), partition_by=[cleaning.QUALITY_CLASS])
         good = classified.filter(F.col(cleaning.QUALITY_CLASS) == GOOD)
         bad = classified.filter(F.col(cleaning.QUALITY_CLASS) == BAD)
@@ -168,13 +189,16 @@ class CrimeMart:
         formatted = cleaning.format_names(good, repaired)
         conformed_all = write("conformed", star.conform(
             self._current(start, "conformed", star.CONFORMED_SCHEMA), formatted,
-            origin="base" if kind == "base" else "feed", earlier=earlier and earlier.table("conformed")))
+            origin="base" if kind == "base" else "feed"))
         conformed = conformed_all.drop(star.MERGE_ACTION, star.ORIGIN)
 
         def transform_chain(name: str) -> dict[str, DataFrame]:
             """One transform and the dimensions loaded from it."""
-            current = self._current(prev, name, star.TRANSFORM_SCHEMAS[name])
-            transform = write(name, star.TRANSFORMS[name](current, conformed))
+            if name in star.CRIME_TRANSFORMS:
+                transform = write(name, star.CRIME_TRANSFORMS[name](conformed))
+            else:
+                current = self._current(prev, name, star.TRANSFORM_SCHEMAS[name])
+                transform = write(name, star.MEMBER_TRANSFORMS[name](current, conformed))
             out = {}
             for dim, (_, _, source) in star.DIMENSIONS.items():
                 if source == name:
@@ -184,8 +208,9 @@ class CrimeMart:
 
         # The five chains are independent, so they run as concurrent Spark jobs.
         dims: dict[str, DataFrame] = {}
-        with ThreadPoolExecutor(max_workers=len(star.TRANSFORMS)) as pool:
-            for result in pool.map(transform_chain, list(star.TRANSFORMS)):
+        transforms = [*star.CRIME_TRANSFORMS, *star.MEMBER_TRANSFORMS]
+        with ThreadPoolExecutor(max_workers=len(transforms)) as pool:
+            for result in pool.map(transform_chain, transforms):
                 dims.update(result)
 
         duplicates = dimension_key_violations(dims)
@@ -197,12 +222,30 @@ class CrimeMart:
         if orphans.limit(1).count():
             raise KeyAuditError(f"fact keys without a dimension member: {orphans.limit(5).collect()}")
 
+        if batch_no is not None:
+            log = self._current(prev, BATCH_LOG, BATCH_LOG_SCHEMA)
+            before = self._current(prev, "conformed", star.CONFORMED_SCHEMA)
+            write(BATCH_LOG, log.unionByName(batch_summary(batch_no, before, conformed, fact)))
+        elif prev is not None and BATCH_LOG in prev.versions:
+            written[BATCH_LOG] = prev.versions[BATCH_LOG]
+
         run = (prev.run if prev else 0) + 1
         base = prev.base if prev and kind == "refresh" else run
         self.store.write_manifest(RUNS, {"run": run, "kind": kind, "base": base, "tables": written})
         return self.committed(run)
 
 
+def batch_summary(batch_no: int, before: DataFrame, after: DataFrame, fact: DataFrame) -> DataFrame:
+    """One row: the crimes held after a batch, those it added and removed, and the fact's totals."""
+    change = (before.select("gb_id", F.lit(-1).alias("side")).unionByName(after.select("gb_id", F.lit(1).alias("side")))
+              .groupBy("gb_id").agg(F.sum("side").alias("change"), F.max("side").alias("held")))
+    crimes = change.agg(F.count_if(F.col("held") == 1).alias("conformed_crimes"),
+                        F.count_if(F.col("change") == 1).alias("added_crimes"),
+                        F.count_if(F.col("change") == -1).alias("removed_crimes"))
+    totals = {c: fact.agg(F.coalesce(F.sum(c), F.lit(0))).scalar() for c in ("resolved_crime", "unresolved_crime")}
+    return crimes.withColumns(totals).select(F.lit(batch_no).cast("int").alias("batch_no"), "*")
+
+
 def dimension_key_violations(dims: dict[str, DataFrame]) -> DataFrame:
     """Dimension keys that are NULL or held by more than one member."""
     return union_all([primary_key_violations(df, star.DIMENSIONS[name][0], name) for name, df in dims.items()])
@@ -215,7 +258,7 @@ def fact_orphans(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 # ------------------------------------------------------------ sessions of marts
 
-_MARTS: dict[tuple[str, str], CrimeMart] = {}
+_MARTS: dict[tuple[str, str, str], CrimeMart] = {}
 _MARTS_LOCK = threading.Lock()
 
 
@@ -245,17 +288,17 @@ def source_fingerprint(spark: SparkSession, source_root: str) -> str:
     return hashlib.sha1("\n".join([_code_digest(), *sorted(entries)]).encode()).hexdigest()[:20]
 
 
-def mart_for(spark: SparkSession, source_root: str) -> CrimeMart:
+def mart_for(spark: SparkSession, source_root: str, group: str = "marts") -> CrimeMart:
     """The mart over the extract in ``source_root``, kept in the shared work area.
 
     Its folder is named by a fingerprint of the extract's files, so a later
     session over the same, unchanged extract reads the runs already committed,
-    and a changed extract gets a mart of its own.
+    and a changed extract gets a mart of its own. Marts of another ``group`` are kept apart.
     """
-    key = (spark.sparkContext.applicationId, source_root.rstrip("/"))
+    key = (spark.sparkContext.applicationId, source_root.rstrip("/"), group)
     with _MARTS_LOCK:
         if key not in _MARTS:
-            folder = f"{work_root(spark)}/martwright/marts/{source_fingerprint(spark, source_root)}"
+            folder = f"{work_root(spark)}/martwright/{group}/{source_fingerprint(spark, source_root)}"
             _MARTS[key] = CrimeMart(spark, folder)
         return _MARTS[key]
 

@@ -10,7 +10,7 @@ they meet the crimes, so no join fans out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,7 @@ from martwright.functions.scoring import (
     wales_severity_rank,
 )
 from martwright.functions.text import join_name_parts
-from martwright.operators.keys import carry_keys, key_new_rows, max_key_of
+from martwright.operators.keys import max_key_of
 from martwright.operators.merge import upsert
 from martwright.operators.versions import latest_version
 from martwright.sources.storage import TableStore
@@ -151,19 +151,26 @@ def stage_sources(src: Sources) -> DataFrame:
     return stage_prcs(src).unionByName(stage_wales(src))
 
 
-def upsert_staging(current: DataFrame, staged: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def crime_key() -> Column:
+    """One number per (crime_id, source_system): eight times the crime id plus the system's code.
+
+    It follows from the row alone, so it never changes and needs no sort or lookup. A
+    NULL crime id has its own keys. An id beyond 2**60 or an unknown system is an error.
+    """
+    system = F.col("source_system")
+    code = F.when(system == PRCS, 0).when(system == PS_WALES, 1).when(system == PS_WALES_PACKAGE, 2).otherwise(
+        F.raise_error(F.concat(F.lit("unknown source system: "), F.coalesce(system, F.lit("NULL")))).cast("int"))
+    return (F.coalesce(F.col("crime_id") * 8, F.lit(4)) + code).cast("long")
+
+
+def upsert_staging(current: DataFrame, staged: DataFrame) -> DataFrame:
     """Upsert staged rows on (crime_id, source_system).
 
-    A match replaces every other column, NULLs included; a new key is
-    inserted with the next ``staging_crime_id`` (in key order), and existing
-    ids never change. ``current`` should be a materialised table. ``earlier`` is a later
-    state of it whose ids new keys take over.
+    A match replaces every other column, NULLs included; a new key is inserted.
+    ``staging_crime_id`` is the row's :func:`crime_key`.
     """
-    merged = upsert(current, staged.select(*STAGING_COLUMNS), STAGING_KEY)
-    if earlier is not None:
-        merged = carry_keys(merged, earlier, STAGING_ID, STAGING_KEY)
-    start = max_key_of(current if earlier is None else earlier, STAGING_ID)
-    return key_new_rows(merged, STAGING_ID, STAGING_KEY, start=start)
+    merged = upsert(current.select(*STAGING_COLUMNS), staged.select(*STAGING_COLUMNS), STAGING_KEY)
+    return merged.select(crime_key().alias(STAGING_ID), *STAGING_COLUMNS)
 
 
 def latest_feed_versions(feed: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Conformed table, transforms, dimensions and facts of the crime star schema.
 
-Every function is ``(current table, new input) -> new table`` so a first load,
-a rerun and a refresh are the same code: merges are upserts or insert-only,
-keys of existing rows never move, and new rows get keys after the maximum.
+A first load, a rerun and a refresh are the same code. Tables with a row per crime
+take their keys from the crime itself; member tables are insert-only, so keys of
+existing members never move and new ones get keys after the maximum.
 """
 
 from __future__ import annotations
@@ -19,12 +19,11 @@ from martwright.functions.text import normalised_word
 from martwright.operators.keys import (
     add_dimension_members,
     assign_dense_keys,
-    carry_keys,
     key_new_rows,
     max_key_of,
 )
 from martwright.operators.merge import new_members, upsert
-from martwright.plans.staging import STAGING_COLUMNS
+from martwright.plans.staging import STAGING_COLUMNS, crime_key
 
 LONG, INT, STR, TS = T.LongType(), T.IntegerType(), T.StringType(), T.TimestampNTZType()
 
@@ -54,16 +53,8 @@ CONFORMED_SCHEMA = _schema(("gb_id", LONG), *_staging_fields(), (ORIGIN, STR), (
 TRANSFORM_SCHEMAS = {
     "transform_location": _schema(("region_key", LONG), ("region_id", LONG), ("region_name", STR),
                                   ("area", STR), ("city", STR), ("source_system", STR)),
-    "transform_time": _schema(("date_id", LONG), ("crime_id", LONG), ("source_system", STR),
-                              ("date_type", STR), ("full_date", TS), ("year", INT), ("month", INT),
-                              ("day", INT), ("quarter", INT)),
-    "transform_crime_type": _schema(("crime_type_key", LONG), ("crime_id", LONG), ("source_system", STR),
-                                    ("crime_type", STR), ("region_id", LONG), ("crime_category", STR),
-                                    ("severity_level", STR)),
     "transform_station": _schema(("station_key", LONG), ("station_id", LONG), ("station_name", STR),
                                  ("region_id", LONG), ("source_system", STR)),
-    "transform_status": _schema(("crime_status_key", LONG), ("crime_status_id", LONG),
-                                ("source_system", STR), ("crime_status", STR)),
 }
 
 # Dimension: (key column, natural attributes in key order, source transform).
@@ -101,32 +92,24 @@ ESCALATED_WORDS = ("ESCALATE", "ESCALATED")
 ESCALATION_THRESHOLD = 100
 
 
-def _with_new_keys(merged: DataFrame, key_col: str, order_cols, start: Column) -> DataFrame:
-    return key_new_rows(merged, key_col, order_cols, start=start)
-
-
 # ---------------------------------------------------------------- conformed table
 
-def conform(current: DataFrame, formatted: DataFrame, origin: str = "base",
-            earlier: DataFrame | None = None) -> DataFrame:
+def conform(current: DataFrame, formatted: DataFrame, origin: str = "base") -> DataFrame:
     """Merge formatted rows into the conformed table on (crime_id, source_system).
 
     A matched row takes the nine changeable columns from the new rows, NULLs
     included. A row first loaded by the base load keeps its report date and
     station, region and officer ids; a row first seen in the change feed
     follows its latest version in every column, so refreshes do not depend on
-    how the feed is split into runs. A new key is inserted whole with the next
-    ``gb_id`` and the given ``origin``; a conformed row the new rows lack stays.
-    ``merge_action`` records what happened to each row. ``earlier`` is a later state of
-    the table whose ids new keys take over.
+    how the feed is split into runs. A new key is inserted whole with the given
+    ``origin``; a conformed row the new rows lack stays. ``gb_id`` is the row's
+    :func:`~martwright.plans.staging.crime_key`. ``merge_action`` records what
+    happened to each row.
     """
-    base = current.select(*CONFORMED_COLUMNS, ORIGIN)
-    merged = upsert(base, formatted.select(*STAGING_COLUMNS), CONFORM_KEY, update_cols=CONFORM_UPDATES,
-                    action_col=MERGE_ACTION, keep_if=F.col(ORIGIN) == F.lit("base"))
-    merged = merged.withColumn(ORIGIN, F.coalesce(F.col(ORIGIN), F.lit(origin)))
-    if earlier is not None:
-        merged = carry_keys(merged, earlier, "gb_id", CONFORM_KEY)
-    return _with_new_keys(merged, "gb_id", CONFORM_KEY, max_key_of(current if earlier is None else earlier, "gb_id"))
+    merged = upsert(current.select(*STAGING_COLUMNS, ORIGIN), formatted.select(*STAGING_COLUMNS), CONFORM_KEY,
+                    update_cols=CONFORM_UPDATES, action_col=MERGE_ACTION, keep_if=F.col(ORIGIN) == F.lit("base"))
+    return merged.select(crime_key().alias("gb_id"), *STAGING_COLUMNS,
+                         F.coalesce(F.col(ORIGIN), F.lit(origin)).alias(ORIGIN), MERGE_ACTION)
 
 
 # ---------------------------------------------------------------- transforms
@@ -156,21 +139,17 @@ def time_rows(conformed: DataFrame) -> DataFrame:
         get_day("_d.full_date").alias("day"), get_quarter("_d.full_date").alias("quarter"))
 
 
-def transform_time(current: DataFrame, conformed: DataFrame) -> DataFrame:
-    """Upsert on (crime_id, source_system, date_type): a rerun updates parts in place."""
-    keys = ["crime_id", "source_system", "date_type"]
-    merged = upsert(current, time_rows(conformed), keys)
-    return _with_new_keys(merged, "date_id", keys, max_key_of(current, "date_id"))
+def transform_time(conformed: DataFrame) -> DataFrame:
+    """Calendar parts of both dates of each crime; ``date_id`` is twice the crime's key, plus 1 for 'Closed'."""
+    date_id = crime_key() * 2 + (F.col("date_type") == "Closed").cast("int")
+    return time_rows(conformed).select(date_id.alias("date_id"), "*")
 
 
-def transform_crime_type(current: DataFrame, conformed: DataFrame) -> DataFrame:
-    """Type, region and severity per crime with an always-NULL category; upserted per crime."""
-    rows = conformed.select("crime_id", "source_system", "crime_type", F.col("region_id").cast("long"),
-                            F.lit(None).cast("string").alias("crime_category"),
+def transform_crime_type(conformed: DataFrame) -> DataFrame:
+    """Type, region and severity per crime with an always-NULL category."""
+    return conformed.select(crime_key().alias("crime_type_key"), "crime_id", "source_system", "crime_type",
+                            F.col("region_id").cast("long"), F.lit(None).cast("string").alias("crime_category"),
                             F.col("crime_severity").alias("severity_level"))
-    merged = upsert(current, rows, ["crime_id", "source_system"])
-    return _with_new_keys(merged, "crime_type_key", ["crime_id", "source_system"],
-                          max_key_of(current, "crime_type_key"))
 
 
 def transform_station(current: DataFrame, conformed: DataFrame) -> DataFrame:
@@ -181,21 +160,23 @@ def transform_station(current: DataFrame, conformed: DataFrame) -> DataFrame:
     return current.unionByName(keyed.select(*current.columns))
 
 
-def transform_status(current: DataFrame, conformed: DataFrame) -> DataFrame:
-    """Status per crime as conformed (not normalised); upserted on (crime id, source)."""
-    rows = conformed.select(F.col("crime_id").alias("crime_status_id"), "source_system", "crime_status")
-    merged = upsert(current, rows, ["crime_status_id", "source_system"])
-    return _with_new_keys(merged, "crime_status_key", ["crime_status_id", "source_system"],
-                          max_key_of(current, "crime_status_key"))
+def transform_status(conformed: DataFrame) -> DataFrame:
+    """Status per crime as conformed (not normalised)."""
+    return conformed.select(crime_key().alias("crime_status_key"), F.col("crime_id").alias("crime_status_id"),
+                            "source_system", "crime_status")
 
 
-TRANSFORMS = {
-    "transform_location": transform_location,
+# Projections of the conformed table: every load derives them anew.
+CRIME_TRANSFORMS = {
     "transform_time": transform_time,
     "transform_crime_type": transform_crime_type,
-    "transform_station": transform_station,
     "transform_status": transform_status,
 }
+# Insert-only member tables: a load adds to the current table.
+MEMBER_TRANSFORMS = {
+    "transform_location": transform_location,
+    "transform_station": transform_station,
+}
 
 
 # ---------------------------------------------------------------- dimensions
@@ -335,7 +316,7 @@ def fact_crime_merge(current: DataFrame, keyed: DataFrame,
         F.count_if(word.isin(list(escalated_words))).cast("int").alias("escalated_flag"),
         F.max(severity_score("type_severity")).cast("int").alias("crime_severity"))
     merged = upsert(current.select(*FACT_COLUMNS), measures, FACT_KEYS)
-    return _with_new_keys(merged, "fact_crime_key", FACT_KEYS, max_key_of(current, "fact_crime_key"))
+    return key_new_rows(merged, "fact_crime_key", FACT_KEYS, start=max_key_of(current, "fact_crime_key"))
 
 
 def fact_crime_threshold(keyed: DataFrame, threshold: int = ESCALATION_THRESHOLD) -> DataFrame:

@@ -41,12 +41,15 @@ class HadoopFiles:
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
     def write_text(self, path: str, text: str) -> None:
-        fs, p = self._fs(path)
-        out = fs.create(p, False)
+        """Write a new file that appears under its name only once it is whole."""
+        fs, unfinished = self._fs(f"{path}.{uuid.uuid4().hex[:8]}")
+        out = fs.create(unfinished, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        if not fs.rename(unfinished, self._fs(path)[1]):
+            raise FileExistsError(f"{path} was written by another session")
 
     def read_text(self, path: str) -> str | None:
         fs, p = self._fs(path)

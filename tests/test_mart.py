@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.plans import jobs, star
+from martwright.plans import jobs, staging, star
 from martwright.plans.mart import CrimeMart, fact_orphans
 from martwright.sources.tables import Sources
 
@@ -112,3 +112,26 @@ def test_mart_does_not_depend_on_partition_count(spark, small):
             assert _bag(single.table(name)) == _bag(default.table(name)), name
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_batches_are_applied_once_and_add_up(spark, small):
+    src = Sources(spark, small)
+    mart = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp"))
+    log = sorted(mart.apply_batches(src).collect())
+    held = 0
+    for row in log:
+        held += row.added_crimes - row.removed_crimes
+        assert row.conformed_crimes == held
+    runs = mart.committed().run
+    assert runs == len(log) == 1 + src.raw("pl_crime_updates").select("batch_no").distinct().count()
+    # Another session over the same folder finds nothing left to apply.
+    again = CrimeMart(spark, mart.store.root)
+    assert sorted(again.apply_batches(src).collect()) == log and again.committed().run == runs
+    assert _bag(mart.committed().view()) == _bag(jobs.incremental_mart_refresh(spark, small))
+
+
+def test_crime_keys_tell_systems_and_missing_ids_apart(spark):
+    rows = spark.createDataFrame(
+        [(None, "PRCS"), (None, "PS_WALES"), (0, "PRCS"), (0, "PS_WALES"), (1, "PRCS"), (-1, "PS_WALES"), (-1, "PRCS")],
+        "crime_id long, source_system string")
+    assert rows.select(staging.crime_key()).distinct().count() == 7
