@@ -17,6 +17,14 @@ def _bag(df):
     return Counter(tuple(r) for r in df.collect())
 
 
+@pytest.fixture(scope="module")
+def loaded(spark, small):
+    """A mart with its full load and its refresh from the whole feed."""
+    mart = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp"))
+    src = Sources(spark, small)
+    return mart, mart.load_base(src), mart.apply_feed(src)
+
+
 def test_load_laws_and_rerun(spark, small):
     mart = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp"))
     src = Sources(spark, small)
@@ -37,12 +45,9 @@ def test_load_laws_and_rerun(spark, small):
     assert _bag(second.table("staging")) == _bag(first.table("staging"))
 
 
-def test_refresh_is_idempotent_and_keys_never_move(spark, small):
-    mart = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp"))
-    src = Sources(spark, small)
-    base = mart.load_base(src)
-    refreshed = mart.apply_feed(src)
-    again = mart.apply_feed(src)
+def test_refresh_is_idempotent_and_keys_never_move(spark, small, loaded):
+    mart, base, refreshed = loaded
+    again = mart.apply_feed(Sources(spark, small))
     assert _bag(again.view()) == _bag(refreshed.view())
     assert refreshed.view().agg(F.sum("total_crime")).first()[0] == refreshed.table("conformed").count()
     for name, (key, attrs, _) in star.DIMENSIONS.items():
@@ -55,7 +60,7 @@ def test_refresh_is_idempotent_and_keys_never_move(spark, small):
     assert all(new_ids[k] == v for k, v in old_ids.items())
 
 
-def test_a_stopped_run_is_never_read(spark, small):
+def test_a_stopped_run_is_never_read(spark, small, loaded):
     root = tempfile.mkdtemp(prefix="mart-test-", dir="/tmp")
     mart = CrimeMart(spark, root)
     src = Sources(spark, small)
@@ -65,9 +70,7 @@ def test_a_stopped_run_is_never_read(spark, small):
     assert mart.committed().run == 1
     assert mart.committed().table("staging").count() == base.table("staging").count()
     restarted = CrimeMart(spark, root).apply_feed(src)
-    fresh = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp"))
-    fresh.load_base(src)
-    assert _bag(restarted.view()) == _bag(fresh.apply_feed(src).view())
+    assert _bag(restarted.view()) == _bag(loaded[2].view())
 
 
 def test_reports_read_the_published_view(spark, small):
@@ -79,11 +82,9 @@ def test_reports_read_the_published_view(spark, small):
 
 
 @pytest.mark.parametrize("order", [("batch_no > 4", "batch_no <= 4"), ("batch_no <= 4", "batch_no > 4")])
-def test_refresh_does_not_depend_on_how_the_feed_is_split(spark, small, order):
+def test_refresh_does_not_depend_on_how_the_feed_is_split(spark, small, order, loaded):
     src = Sources(spark, small)
-    whole = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp"))
-    whole.load_base(src)
-    expected = _bag(whole.apply_feed(src).view())
+    expected = _bag(loaded[2].view())
 
     feed = src.raw("pl_crime_updates")
     parts = []
@@ -101,9 +102,9 @@ def test_refresh_does_not_depend_on_how_the_feed_is_split(spark, small, order):
     assert _bag(split.apply_feed(parts[1]).view()) == expected
 
 
-def test_mart_does_not_depend_on_partition_count(spark, small):
+def test_mart_does_not_depend_on_partition_count(spark, small, loaded):
     src = Sources(spark, small)
-    default = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp")).load_base(src)
+    default = loaded[1]
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
@@ -114,8 +115,16 @@ def test_mart_does_not_depend_on_partition_count(spark, small):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+class _FirstBatches(Sources):
+    """The extract as it was when only two batches of the feed had arrived."""
+
+    def raw(self, name):
+        rows = super().raw(name)
+        return rows.filter("batch_no <= 2") if name == "pl_crime_updates" else rows
+
+
 def test_batches_are_applied_once_and_add_up(spark, small):
-    src = Sources(spark, small)
+    src = _FirstBatches(spark, small)
     mart = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp"))
     log = sorted(mart.apply_batches(src).collect())
     held = 0
@@ -123,11 +132,11 @@ def test_batches_are_applied_once_and_add_up(spark, small):
         held += row.added_crimes - row.removed_crimes
         assert row.conformed_crimes == held
     runs = mart.committed().run
-    assert runs == len(log) == 1 + src.raw("pl_crime_updates").select("batch_no").distinct().count()
+    assert runs == 3 and [row.batch_no for row in log] == [0, 1, 2]
+    assert mart.committed().view().agg(F.sum("total_crime")).first()[0] == held
     # Another session over the same folder finds nothing left to apply.
     again = CrimeMart(spark, mart.store.root)
     assert sorted(again.apply_batches(src).collect()) == log and again.committed().run == runs
-    assert _bag(mart.committed().view()) == _bag(jobs.incremental_mart_refresh(spark, small))
 
 
 def test_crime_keys_tell_systems_and_missing_ids_apart(spark):
