@@ -3,9 +3,13 @@
 Two words are alike if they share subsequences of three letters; gaps inside a
 subsequence count less and less, so "i.d.i.o.t" and "idi0t" stay close to the plain
 insult. A support vector machine over this kernel, approximated with a few landmark
-words (Nystroem), scores words, and a text is as toxic as its worst word. Labels
-belong to whole texts, so training alternates between picking the worst word of each
-toxic text and fitting against the words of the harmless ones.
+words (Nystroem), scores words. Labels belong to whole texts, so training alternates
+between picking the worst words of each toxic text and fitting against the words of the
+harmless ones.
+
+The scores of all words together decide about a text: how many different words pass
+each of three limits, and how many words it has. So one doubtful word in a long text
+weighs little, and several of them weigh much.
 
 The kernel is a dot product of subsequence counts, so the fitted machine folds into
 one table with a weight per three letters: tasks need only that table.
@@ -38,6 +42,9 @@ ROUNDS = 3
 TRAINING_TEXTS = 3000
 TRAINING_CHARS = 50_000
 NEGATIVE_WORDS = 10_000
+#: How far below the score that alone speaks for a toxic text words are counted, and how soft these limits are.
+BELOW = (0.2, 0.5, 0.8)
+SOFTNESS = 0.1
 OUTPUT = "toxicity"
 
 #: Digits and signs written for letters; all other punctuation is dropped.
@@ -84,7 +91,7 @@ def _by_length(strings: list[str]) -> Iterable[tuple[np.ndarray, np.ndarray]]:
     table = np.array([_letter(c) for c in range(0x3000)], np.int64)
     for length in np.unique(lengths[lengths >= 3]):
         chosen = np.flatnonzero(lengths == length)
-        for part in np.array_split(chosen, 1 + len(chosen) // 20_000):
+        for part in np.array_split(chosen, 1 + len(chosen) // 4_000):
             codes = np.frombuffer("".join(strings[i] for i in part).encode("utf-32-le"), np.uint32)
             codes = table[np.minimum(codes, 0x2FFF)].reshape(-1, length)
             places, _ = _triples(int(length))
@@ -143,20 +150,50 @@ def _fit_machine(points: np.ndarray, signs: np.ndarray, balance: np.ndarray, pen
     return weights
 
 
+def _fit_probability(features: np.ndarray, toxic: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+    """Weights of a logistic regression by Newton steps; the last feature is constant."""
+    mean, spread = features.mean(axis=0), features.std(axis=0) + 1e-9
+    mean[-1], spread[-1] = 0, 1
+    points = (features - mean) / spread
+    ridge = np.diag([penalty] * (points.shape[1] - 1) + [1e-6])
+    weights = np.zeros(points.shape[1])
+    for _ in range(30):
+        chance = _logistic(points @ weights)
+        slope = (points * (chance * (1 - chance))[:, None]).T @ points + ridge
+        weights -= np.linalg.solve(slope, points.T @ (chance - toxic) + ridge @ weights)
+    weights /= spread
+    weights[-1] -= mean @ weights
+    return weights
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(values, -50, 50)))
+
+
 @dataclass
 class Model:
-    """A weight for each three letters, an offset, and the curve from worst word to probability."""
+    """A weight for each three letters and an offset score words; ``cut`` and ``weights`` rate texts by them."""
 
     table: np.ndarray
     offset: float
-    slope: float
-    centre: float
+    cut: float
+    weights: np.ndarray
 
     def word_scores(self, strings: list[str]) -> np.ndarray:
         return project(strings, self.table)[:, 0] + self.offset
 
-    def probability(self, worst: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(np.clip(-self.slope * (worst - self.centre), -50, 50)))
+    def features(self, scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """One row per text from the scores of its words; ``sizes`` says how many belong to each, at least one."""
+        starts = np.cumsum(sizes) - sizes
+        near = [np.log1p(np.add.reduceat(_logistic((scores - self.cut + below) / SOFTNESS), starts)) for below in BELOW]
+        return np.column_stack([*near, np.log(sizes + 50), np.ones(len(sizes))])
+
+    def probability(self, scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """How likely each text is toxic; one without words is not."""
+        found = np.zeros(len(sizes))
+        if len(scores):
+            found[sizes > 0] = _logistic(self.features(scores, sizes[sizes > 0]) @ self.weights)
+        return found
 
 
 def train(texts: list[tuple[str, int]], landmarks: int = LANDMARKS) -> Model:
@@ -166,7 +203,9 @@ def train(texts: list[tuple[str, int]], landmarks: int = LANDMARKS) -> Model:
     toxic, harmless = [b for b, y in bags if y], [b for b, y in bags if not y]
     if not toxic or not harmless:
         level = 0.99 if toxic else 0.01
-        return Model(np.zeros((LETTERS ** 3, 1), np.float32), 0.0, 1.0, float(-np.log(level / (1 - level))))
+        weights = np.zeros(len(BELOW) + 2)
+        weights[-1] = np.log(level / (1 - level))
+        return Model(np.zeros((LETTERS ** 3, 1), np.float32), 0.0, 0.0, weights)
     in_toxic, in_harmless = Counter(w for b in toxic for w in b), Counter(w for b in harmless for w in b)
 
     def suspicion(word: str) -> float:
@@ -194,7 +233,7 @@ def train(texts: list[tuple[str, int]], landmarks: int = LANDMARKS) -> Model:
     score = np.array([suspicion(w) for w in everything])
     model = None
     for _ in range(ROUNDS):
-        worst = Counter(int(bag[np.argmax(score[bag])]) for bag in toxic_bags)
+        worst = _witnesses(toxic_bags, harmless_bags, score)
         hard = {int(bag[np.argmax(score[bag])]) for bag in harmless_bags} if model else set()
         words_now = [everything[i] for i in [*worst, *hard]]
         points = np.vstack([project(words_now, table) @ whiten, negative_points])
@@ -204,25 +243,42 @@ def train(texts: list[tuple[str, int]], landmarks: int = LANDMARKS) -> Model:
                                   np.full(len(negatives), 0.5 / len(negatives))])
         weights = _fit_machine(points, signs, balance)
         folded = (table @ (whiten @ weights[:-1]).astype(np.float32))[:, None]
-        model = Model(folded, float(weights[-1]), 1.0, 0.0)
+        model = Model(folded, float(weights[-1]), 0.0, np.zeros(0))
         score = model.word_scores(everything)
-    tops = np.array([score[bag].max() for bag in toxic_bags + harmless_bags])
-    model.slope, model.centre = _curve(tops, np.arange(len(tops)) < len(toxic_bags))
+    bags = toxic_bags + harmless_bags
+    is_toxic = np.arange(len(bags)) < len(toxic_bags)
+    model.cut = _cut(np.array([score[bag].max() for bag in bags]), is_toxic)
+    features = [model.features(score[bag].astype(np.float64), np.array([len(bag)])) for bag in bags]
+    model.weights = _fit_probability(np.vstack(features), is_toxic)
     return model
 
 
+def _witnesses(toxic: list[np.ndarray], harmless: list[np.ndarray], score: np.ndarray) -> Counter:
+    """The words that make texts toxic: the worst of each, and all that are worse than nearly every harmless text's worst.
+
+    Each text has one vote, which its words share.
+    """
+    limit = np.quantile([score[bag].max() for bag in harmless], 0.95)
+    votes: Counter = Counter()
+    for bag in toxic:
+        own = score[bag]
+        chosen = bag[own >= min(limit, own.max())]
+        for word in chosen.tolist():
+            votes[word] += 1 / len(chosen)
+    return votes
+
+
 def hash_of(word: str) -> int:
     """A fixed order that has nothing to do with the alphabet."""
     return int.from_bytes(word.encode(), "big") * 0x9E3779B97F4A7C15 % (1 << 61)
 
 
-def _curve(tops: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """The cut with the fewest errors in training, and a slope by the spread around it."""
+def _cut(tops: np.ndarray, toxic: np.ndarray) -> float:
+    """The score of the worst word that tells toxic texts from others with the fewest errors."""
     order = np.argsort(tops)
     errors = np.cumsum(toxic[order]) + (~toxic).sum() - np.cumsum(~toxic[order])
     best = int(np.argmin(errors))
-    above = tops[order[min(best + 1, len(tops) - 1)]]
-    return 6.0 / max(0.1, float(tops.std())), float((tops[order[best]] + above) / 2)
+    return float((tops[order[best]] + tops[order[min(best + 1, len(tops) - 1)]]) / 2)
 
 
 def train_on(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = TRAINING_TEXTS) -> Model:
@@ -240,8 +296,8 @@ def train_on(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: in
 def score_toxicity(docs: DataFrame, model: Model, keep_text: bool = True) -> DataFrame:
     """``docs`` plus ``toxicity``, the probability between 0 and 1 that a text is toxic.
 
-    Every word of every text is scored. A null or empty text has no bad word and gets
-    the lowest score. An existing column ``toxicity`` is replaced, others pass
+    Every word of every text is scored and counts. A null or empty text has no bad word
+    and gets the lowest score. An existing column ``toxicity`` is replaced, others pass
     through, repeated rows get equal scores, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -252,7 +308,7 @@ def score_toxicity(docs: DataFrame, model: Model, keep_text: bool = True) -> Dat
 
         def results(batch: pa.RecordBatch) -> np.ndarray:
             column = batch.column(batch.schema.names.index("text"))
-            worst = np.full(len(column), -1e9)
+            found = [np.zeros(0)]
             for at in range(0, len(column), 500):
                 bags = [words(text.as_py()) for text in column[at:at + 500]]
                 new = list(set().union(*bags) - known.keys())
@@ -260,9 +316,10 @@ def score_toxicity(docs: DataFrame, model: Model, keep_text: bool = True) -> Dat
                     known.clear()
                     new = list(set().union(*bags))
                 known.update(zip(new, fitted.word_scores(new).tolist(), strict=True))
-                for i, bag in enumerate(bags):
-                    worst[at + i] = max(map(known.__getitem__, bag), default=-1e9)
-            return fitted.probability(worst)
+                sizes = np.array([len(bag) for bag in bags])
+                scores = np.fromiter((known[word] for bag in bags for word in bag), np.float64, int(sizes.sum()))
+                found.append(fitted.probability(scores, sizes))
+            return np.concatenate(found)
 
         return results
 
