@@ -12,7 +12,9 @@ each of three limits, and how many words it has. So one doubtful word in a long
 weighs little, and several of them weigh much.
 
 The kernel is a dot product of subsequence counts, so the fitted machine folds into
-one table with a weight per three letters: tasks need only that table.
+one table with a weight per three letters: tasks need only that table. Three letters of
+a to z have a place of their own in it, those of other scripts a place by their hash.
+Chinese and Japanese write no spaces, so there each two neighbouring signs are a word.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from pyspark.sql import functions as F
 from martwright.llm.tables import add_results, with_outputs
 
 LETTERS = 32
+PLAIN = LETTERS ** 3  # places of subsequences of ASCII letters
+PLACES = PLAIN + 2 ** 17
 DECAY = 0.7  # weight of each letter that a subsequence spans
 PIECE = 14  # longer words are scored in overlapping pieces
 START = "^"  # stands before every word, so that how a word begins counts
@@ -50,6 +54,8 @@ OUTPUT = "toxicity"
 #: Digits and signs written for letters; all other punctuation is dropped.
 _PLAIN = str.maketrans("013457@$", "oieastas", "".join(c for c in punctuation if c not in "@$"))
 _SPACED = re.compile(r"(?<!\S)(?:\S\s+){3,}\S(?!\S)")
+#: Runs of Chinese characters and Japanese kana.
+_UNSPACED = re.compile("[\u3005-\u3007\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
 
 
 def words(text: str | None) -> set[str]:
@@ -59,6 +65,10 @@ def words(text: str | None) -> set[str]:
     letters set apart by spaces are joined.
     """
     text = (text or "").lower()
+    pairs: set[str] = set()
+    if not text.isascii() and (runs := _UNSPACED.findall(text)):
+        pairs.update(START + run[i:i + 2] for run in runs for i in range(max(1, len(run) - 1)))
+        text = _UNSPACED.sub(" ", text)
     found = set(text.split())
     if sum(len(w) == 1 for w in found) >= 3:
         found.update("".join(run.split()) for run in _SPACED.findall(text))
@@ -67,15 +77,21 @@ def words(text: str | None) -> set[str]:
     found.difference_update(long)
     for word in long:
         found.update(word[i:i + PIECE] for i in range(0, len(word) - PIECE // 2, PIECE // 2))
-    return found
+    return found | pairs
+
+
+def _telling(word: str) -> bool:
+    """Whether a word is long enough to mean something by itself."""
+    return len(word) > 3 or len(word) == 3 and _UNSPACED.fullmatch(word, 1) is not None
 
 
 def _letter(code: int) -> int:
+    """A number below ``LETTERS`` for ASCII, the code itself for all other letters."""
     if code == ord(START):
         return 30
     if 97 <= code <= 122:
         return code - 97
-    return 31 if code < 128 else 26 + code % 4
+    return 31 if code < 128 else code
 
 
 @lru_cache(maxsize=PIECE + 1)
@@ -88,14 +104,26 @@ def _triples(length: int) -> tuple[np.ndarray, np.ndarray]:
 def _by_length(strings: list[str]) -> Iterable[tuple[np.ndarray, np.ndarray]]:
     """Words of one length at a time: their places in the list and the numbers of their subsequences."""
     lengths = np.fromiter(map(len, strings), np.int64, len(strings))
-    table = np.array([_letter(c) for c in range(0x3000)], np.int64)
+    plain = np.fromiter(map(str.isascii, strings), bool, len(strings))
+    table = np.array([_letter(c) for c in range(128)], np.int64)
     for length in np.unique(lengths[lengths >= 3]):
-        chosen = np.flatnonzero(lengths == length)
-        for part in np.array_split(chosen, 1 + len(chosen) // 4_000):
-            codes = np.frombuffer("".join(strings[i] for i in part).encode("utf-32-le"), np.uint32)
-            codes = table[np.minimum(codes, 0x2FFF)].reshape(-1, length)
-            places, _ = _triples(int(length))
-            yield part, (codes[:, places[:, 0]] * LETTERS + codes[:, places[:, 1]]) * LETTERS + codes[:, places[:, 2]]
+        for ascii_only in (True, False):
+            chosen = np.flatnonzero((lengths == length) & (plain == ascii_only))
+            for part in np.array_split(chosen, 1 + len(chosen) // 4_000) if len(chosen) else ():
+                codes = np.frombuffer("".join(strings[i] for i in part).encode("utf-32-le"), np.uint32)
+                codes = np.where(codes < 128, table[np.minimum(codes, 127)], codes).reshape(-1, length)
+                places, _ = _triples(int(length))
+                yield part, _numbers(*(codes[:, places[:, i]] for i in range(3)), ascii_only)
+
+
+def _numbers(first: np.ndarray, second: np.ndarray, third: np.ndarray, ascii_only: bool) -> np.ndarray:
+    """The place of each three letters in a table of ``PLACES`` rows."""
+    exact = (first * LETTERS + second) * LETTERS + third
+    if ascii_only:
+        return exact
+    mixed = ((first * 0x9E3779B1 + second) * 0x85EBCA77 + third) * 0x27D4EB2F165667C5
+    hashed = PLAIN + (mixed >> 40) % (PLACES - PLAIN)
+    return np.where((first | second | third) < LETTERS, exact, hashed)
 
 
 def _norms(numbers: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -126,7 +154,7 @@ def project(strings: list[str], table: np.ndarray) -> np.ndarray:
 
 def subsequences(strings: list[str]) -> np.ndarray:
     """A column of normalised subsequence counts per word."""
-    table = np.zeros((LETTERS ** 3, len(strings)), np.float32)
+    table = np.zeros((PLACES, len(strings)), np.float32)
     for part, numbers in _by_length(strings):
         _, weights = _triples(len(strings[part[0]]))
         norms = _norms(numbers, weights)
@@ -205,18 +233,18 @@ def train(texts: list[tuple[str, int]], landmarks: int = LANDMARKS) -> Model:
         level = 0.99 if toxic else 0.01
         weights = np.zeros(len(BELOW) + 2)
         weights[-1] = np.log(level / (1 - level))
-        return Model(np.zeros((LETTERS ** 3, 1), np.float32), 0.0, 0.0, weights)
+        return Model(np.zeros((PLACES, 1), np.float32), 0.0, 0.0, weights)
     in_toxic, in_harmless = Counter(w for b in toxic for w in b), Counter(w for b in harmless for w in b)
 
     def suspicion(word: str) -> float:
         """How much commoner a word is in toxic texts; rare words tell little."""
-        if len(word) <= 3:
+        if not _telling(word):
             return -9.0
         a, b = in_toxic[word] / len(toxic), in_harmless[word] / len(harmless)
         return (a - b) / np.sqrt(a + b + 1 / len(bags))
 
     suspects = sorted(in_toxic, key=lambda w: (-suspicion(w), w))[:landmarks * 2 // 3]
-    common = [w for w, _ in sorted(in_harmless.items(), key=lambda x: (-x[1], x[0])) if len(w) > 3]
+    common = [w for w, _ in sorted(in_harmless.items(), key=lambda x: (-x[1], x[0])) if _telling(w)]
     chosen = list(dict.fromkeys(suspects + common[:landmarks // 3]))
     table = subsequences(chosen)
     values, vectors = np.linalg.eigh(project(chosen, table).astype(np.float64))

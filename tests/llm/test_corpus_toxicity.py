@@ -49,3 +49,19 @@ def test_texts_without_words_and_short_ones_are_harmless(spark, model):
 def test_one_class_alone_gives_its_share():
     only_toxic = toxicity.train([("some text", 1)])
     assert only_toxic.probability(np.zeros(2), np.array([2, 0])).round(2).tolist() == [0.99, 0]
+
+
+@pytest.mark.parametrize(("letters", "space", "insult"), [
+    ("абвгдежзиклмнопрст", " ", "щукоед"), ([chr(c) for c in range(0x4E00, 0x4F00)], "", "龘龖")])
+def test_other_scripts(letters, space, insult):
+    draw = random.Random(5)
+
+    def text(toxic):
+        words = ["".join(draw.choices(letters, k=len(insult))) for _ in range(40)]
+        return space.join([*words[:draw.randrange(40)], insult, *words] if toxic else words)
+
+    model = toxicity.train([(text(i % 4 == 0), int(i % 4 == 0)) for i in range(200)])
+    for label in (0, 1):
+        bags = [list(toxicity.words(text(label))) for _ in range(50)]
+        chance = [model.probability(model.word_scores(bag).astype(float), np.array([len(bag)]))[0] for bag in bags]
+        assert sum((p >= 0.5) == label for p in chance) >= 48
