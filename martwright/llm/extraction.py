@@ -33,6 +33,11 @@ _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner menu nav navbar navigation breadcrumb "
     "breadcrumbs sidebar footer cookie cookies consent notice popup modal newsletter subscribe share social "
     "comment comments related".split())
+#: Words that may stand beside a furniture name, as in "ad-box"; "has-sidebar" or "related-work" name something else.
+_NAME_COMPANIONS = frozenset(
+    "area bar block body bottom box button buttons container content footer form global header inner item items left "
+    "link links list main message outer overlay panel post posts primary right secondary section site slot text top "
+    "unit widget widgets wrap wrapper".split())
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol option p pre section summary table tbody td "
@@ -40,7 +45,34 @@ _BLOCK_TAGS = frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NAME_PARTS = re.compile(r"[^a-z0-9]+")
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements of an article whose id is the target of a link and tells nothing about their kind.
+_LINK_TARGETS = _HEADINGS | frozenset("a dd dt figure li p section span".split())
+
+_P_SCOPE = frozenset("button caption html object table td template th".split())
+_ENDS_P = frozenset(
+    "address article aside blockquote center details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 "
+    "h6 header hr li dd dt main nav ol p pre section summary table ul".split())
+#: Elements without an end tag that a start tag ends, and those it does not look beyond.
+_IMPLIED_ENDS = {
+    "li": (frozenset(["li"]), _BLOCK_TAGS - {"li", "address", "div", "p"}),
+    **dict.fromkeys(("dd", "dt"), (frozenset(["dd", "dt"]), _BLOCK_TAGS - {"dd", "dt", "address", "div", "p"})),
+    **dict.fromkeys(("td", "th"), (frozenset(["td", "th"]), frozenset(["tr", "table"]))),
+    "tr": (frozenset(["tr"]), frozenset(["table"])),
+}
+
 OTHER, ARTICLE, FURNITURE = range(3)
+#: Zones while a page is read: furniture by its name only, and articles in it outside and inside of ``main``.
+_NAMED, _DOUBTFUL, _DOUBTFUL_IN_MAIN = range(3, 6)
+
+
+def _names_furniture(value: str) -> bool:
+    """Whether one of the names is a furniture name, alone or with words that usually go with it."""
+    for name in value.lower().split():
+        parts = {part for part in _NAME_PARTS.split(name) if part}
+        if parts & _FURNITURE_NAMES and parts <= _FURNITURE_NAMES | _NAME_COMPANIONS:
+            return True
+    return False
 
 
 @dataclass
@@ -53,6 +85,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self._open: list[tuple[str, int]] = []
         self._text: list[str] = []
+        self._plain_article = False
 
     @property
     def _zone(self) -> int:
@@ -63,15 +96,55 @@ class Page(HTMLParser):
             self.blocks.append((self._zone, text))
         self._text.clear()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _end_open(self, tags: frozenset[str], scope: frozenset[str]) -> None:
+        for i in range(len(self._open) - 1, -1, -1):
+            if self._open[i][0] in tags:
+                self._end_block()
+                del self._open[i:]
+                return
+            if self._open[i][0] in scope:
+                return
+
+    def _zone_of(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        """The zone of a new element inside the current one."""
         zone = self._zone
-        names = {part for key, value in attrs if key in ("class", "id", "role") and value
-                 for part in _NAME_PARTS.split(value.lower())}
-        if tag not in ("html", "body") and (
-                tag in _FURNITURE_TAGS or names & _FURNITURE_NAMES or tag == "header" and zone != ARTICLE):
-            zone = FURNITURE
-        elif tag in ("article", "main") and zone == OTHER:
-            zone = ARTICLE
+        if tag in ("html", "body") or zone == FURNITURE:
+            return zone
+        inside = zone in (ARTICLE, _DOUBTFUL, _DOUBTFUL_IN_MAIN)
+        if tag in _FURNITURE_TAGS or tag == "header" and not inside:
+            return FURNITURE
+        is_target = tag in _HEADINGS or inside and tag in _LINK_TARGETS
+        named = any(value and _names_furniture(value) for key, value in attrs
+                    if key in ("class", "role") or key == "id" and not is_target)
+        if tag == "main" and not inside:
+            return ARTICLE
+        open_tags = {name for name, _ in self._open} if named or tag == "article" else set()
+        if tag == "article" and "article" not in open_tags:
+            if named or zone == _NAMED:
+                return _DOUBTFUL_IN_MAIN if "main" in open_tags else _DOUBTFUL
+            self._plain_article = True
+            return ARTICLE
+        if named:
+            return FURNITURE if "article" in open_tags else _NAMED
+        return zone
+
+    def zoned_blocks(self) -> list[tuple[int, str]]:
+        """The blocks as text of articles, furniture or other.
+
+        An article in a wrapper with a furniture name is a teaser or a comment if the
+        page has a main text elsewhere, and the main text itself if not.
+        """
+        zones = {_NAMED: FURNITURE, _DOUBTFUL_IN_MAIN: FURNITURE if self._plain_article else ARTICLE}
+        has_text = any(zones.get(zone, zone) == ARTICLE for zone, _ in self.blocks)
+        zones[_DOUBTFUL] = FURNITURE if has_text else ARTICLE
+        return [(zones.get(zone, zone), text) for zone, text in self.blocks]
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _IMPLIED_ENDS:
+            self._end_open(*_IMPLIED_ENDS[tag])
+        if tag in _ENDS_P:
+            self._end_open(frozenset(["p"]), _P_SCOPE)
+        zone = self._zone_of(tag, attrs)
         if tag in _BLOCK_TAGS or zone != self._zone:
             self._end_block()
         elif tag == "br":
@@ -102,7 +175,7 @@ def read_page(html: str | None) -> list[tuple[int, str]]:
     page.feed(html or "")
     page.close()
     page._end_block()
-    return page.blocks
+    return page.zoned_blocks()
 
 
 def shared_runs(streams: list[list[str]], min_run: int = MIN_RUN) -> list[np.ndarray]:

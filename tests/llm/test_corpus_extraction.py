@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -23,6 +24,23 @@ def test_markup_names_furniture():
     assert _text(None) == _text("") == _text("<nav>x") == ""
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ('<div class="page has-sidebar"><article>Story</article></div>', "Story"),
+    ('<article class="post comments-open">Story</article>', "Story"),
+    ('<div class="sidebar-right"><article>Story</article><p>Menu</div>', "Story"),
+    ('<main><h1>Title</h1><div class="sidebar-right"><article>Story</article></div></main>', "Title Story"),
+    ('<article>Story</article><div class="related-posts"><article>Teaser</article></div>', "Story"),
+    ('<main>Story</main><div class="sidebar"><article>Teaser</article></div>', "Story"),
+    ('<article>Story<div class="comments"><article>First!</article></div></article>', "Story"),
+    ('<article><section id="related-work">Earlier</section><h2 id="share-prices">Shares</h2></article>', "Earlier Shares"),
+    ('<article><section id="related">Earlier</section><h2 id="comments">Remarks</h2></article>', "Earlier Remarks"),
+    ('<article><p class="ad">Buy<p>One<p>Two</article>', "One Two"),
+    ('<article><ul><li class="ad">Buy<li>One<ul><li>Two</ul><li>Three</ul></article>', "One Two Three"),
+])
+def test_names_and_missing_end_tags_do_not_hide_text(html, text):
+    assert _text(html) == text
+
+
 def test_runs_shared_by_pages_of_a_host_go(spark):
     body = "<div>Welcome to the site of all things good</div><div>{}</div>"
     stories = ["a story about a cat", "another tale of two dogs", None]
