@@ -5,7 +5,7 @@ same one meet in a bucket. Two similar texts sample alike, as the choice depends
 the shingle and the size of the set only. Buckets that stay too large are split by
 a second sampled shingle; small ones are compared pair by pair with exact Jaccard
 similarity. Eight independent runs bring the chance to find a pair at the threshold
-to 99.9 %; more similar pairs are found more surely. Copies of one text are compared once and counted by their number.
+to 99.9 %, also where buckets are split; more similar pairs are found more surely. Copies of one text are compared once and counted by their number.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ SIMILARITY = 0.8
 RUNS = 8
 #: Texts compared with each other in one go. Larger buckets are split, and what remains large is compared in tiles.
 BUCKET = 1000
-#: Shingles sampled for the second split, relative to the first, so that few pairs get lost in it.
-SECOND_SPLIT = 1.5
+#: Shingles sampled for the second split, relative to the first, so that 95 % of the pairs in a bucket stay together.
+SECOND_SPLIT = 3
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from martwright.llm.similarity_join import keep_one_of_each, near_duplicates
+from martwright.llm.similarity_join import RUNS, SIMILARITY, keep_one_of_each, near_duplicates, sampled_buckets
 
 
 def _shingles(text):
@@ -63,3 +64,16 @@ def test_one_of_each_class_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, class_id string")
     assert sorted((r.doc_id or 0, r.class_id) for r in keep_one_of_each(docs).collect()) == [(0, "d"), (0, "g"), (1, "b"), (7, "c"), (8, "e")]
     assert keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_pairs_at_the_threshold_meet():
+    """A text and its first four fifths are the hardest pair: few shingles in common for their similarity."""
+    draw, pairs = np.random.default_rng(3), 20_000
+    missed = missed_in_split = 0
+    for _ in range(pairs):
+        tokens = draw.integers(0, 2 ** 64, 100, np.uint64)
+        (first, parts), (other, other_parts) = (sampled_buckets(np.sort(t), SIMILARITY, RUNS) for t in (tokens, tokens[:80]))
+        missed += not set(first) & set(other)
+        missed_in_split += not set().union(*parts) & set().union(*other_parts)
+    assert missed <= 0.001 * pairs
+    assert missed_in_split <= 0.001 * pairs
