@@ -2,49 +2,27 @@
 
 A global ``row_number()`` moves every row to one task, and
 ``monotonically_increasing_id`` alone is neither dense nor reproducible.
-Instead rows are range-partitioned on the natural key and sorted within each
-range, each row gets its offset inside its range, and the (tiny) table of
-range sizes gives every range its starting key. The result equals a global
-``row_number()`` over the natural key, computed in parallel.
-
-The range-sorted rows are persisted before the sizes are counted: two
-independent plans of the same range exchange may sample different range
-bounds, and then the sizes would not describe the ranges the keys are
-computed in. Both branches read the one cached plan instead; a lost cached
-block is recomputed from that same plan, whose shuffle and range bounds are
-fixed. Call :func:`release_key_caches` once the keyed rows are written.
+Instead rows are range-partitioned on the natural key, sorted within each range
+and written to the shared work folder with their place in the range. The (tiny)
+table of range sizes then gives every range its starting key. The result equals a
+global ``row_number()`` over the natural key, computed in parallel. Sizes and keys
+come from the same written rows, and a lost executor costs only reading them again.
 """
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.merge import new_members
+from martwright.session import run_folder
 
 _PART = "_mw_range"
 _LOCAL = "_mw_local"
 _OFFSET = "_mw_offset"
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
-_cached = threading.local()
-
-
-def _remember(df: DataFrame) -> DataFrame:
-    if not hasattr(_cached, "frames"):
-        _cached.frames = []
-    _cached.frames.append(df)
-    return df
-
-
-def release_key_caches() -> None:
-    """Unpersist the rows this thread cached for key assignment."""
-    for df in getattr(_cached, "frames", []):
-        df.unpersist()
-    _cached.frames = []
 
 
 def _orders(order_cols: Sequence[str | Column]) -> list[Column]:
@@ -52,37 +30,34 @@ def _orders(order_cols: Sequence[str | Column]) -> list[Column]:
 
 
 def assign_dense_keys(df: DataFrame, key_col: str, order_cols: Sequence[str | Column],
-                      start: int | Column = 0, num_partitions: int | None = None,
-                      persist_input: bool = True) -> DataFrame:
+                      start: int | Column = 0, num_partitions: int | None = None) -> DataFrame:
     """Add ``key_col`` = start + 1, start + 2, ... in ascending ``order_cols``.
 
     NULL sorts before any value and strings compare by code point. Keys are
     reproducible when ``order_cols`` are unique; ties get distinct keys in an
     arbitrary order. ``start`` may be a scalar-subquery column such as
-    :func:`max_key_of`, which Spark evaluates inside the same job. Pass
-    ``persist_input=False`` when ``df`` already reads from a persisted frame.
+    :func:`max_key_of`, which Spark evaluates inside the same job.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = _orders(order_cols)
     base = start if isinstance(start, Column) else F.lit(start)
-    if persist_input:
-        df = _remember(df.persist(StorageLevel.MEMORY_AND_DISK))
     ranged = (df.repartitionByRange(n, *orders)
               .sortWithinPartitions(*orders)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()
-                          - F.shiftleft(F.col(_PART).cast("long"), _ROW_BITS))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    _remember(ranged)
+                          - F.shiftleft(F.col(_PART).cast("long"), _ROW_BITS)))
+    path = run_folder(spark, "sorted-ranges")
+    ranged.write.parquet(path)
+    stored = spark.read.schema(ranged.schema).parquet(path)
     # One row per range: bounded by the number of partitions, so broadcasting it is safe.
-    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_mw_n"))
+    sizes = stored.groupBy(_PART).agg(F.count(F.lit(1)).alias("_mw_n"))
     offsets = sizes.select(
         _PART,
         F.coalesce(F.sum("_mw_n").over(
             Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias(_OFFSET))
-    keyed = ranged.join(F.broadcast(offsets), _PART)
+    keyed = stored.join(F.broadcast(offsets), _PART)
     return (keyed.withColumn(key_col, (base + F.col(_OFFSET) + F.col(_LOCAL) + 1).cast("long"))
             .drop(_PART, _LOCAL, _OFFSET))
 
@@ -112,18 +87,11 @@ def add_dimension_members(dim: DataFrame, candidates: DataFrame, attrs: Sequence
     return dim.unionByName(keyed.select(*dim.columns))
 
 
-def key_new_rows(df: DataFrame, key_col: str, order_cols: Sequence[str | Column],
-                 start: int | Column | None = None) -> DataFrame:
-    """Keep existing keys; number rows whose ``key_col`` is NULL after ``start``
-    (default: the largest existing key) in ``order_cols`` order.
+def key_new_rows(df: DataFrame, key_col: str, start: int | Column) -> DataFrame:
+    """Keep existing keys; rows whose ``key_col`` is NULL get unique ones after ``start``.
 
-    ``df`` (typically a merge result) is persisted so its two halves and the
-    range sampler read it once instead of re-running the merge.
+    The new keys follow from the row's partition and position, so they have gaps but need
+    no sort. Write the result before reading it twice.
     """
-    df = _remember(df.persist(StorageLevel.MEMORY_AND_DISK))
-    has_key = df.filter(F.col(key_col).isNotNull())
-    missing = df.filter(F.col(key_col).isNull()).drop(key_col)
-    if start is None:
-        start = max_key_of(has_key, key_col)
-    keyed = assign_dense_keys(missing, key_col, order_cols, start=start, persist_input=False)
-    return has_key.unionByName(keyed.select(*df.columns))
+    base = start if isinstance(start, Column) else F.lit(start)
+    return df.withColumn(key_col, F.coalesce(F.col(key_col), base + F.monotonically_increasing_id() + 1).cast("long"))

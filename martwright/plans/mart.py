@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.constraints import key_orphans, primary_key_violations, union_all
-from martwright.operators.keys import release_key_caches
 from martwright.operators.quality import BAD, GOOD
 from martwright.plans import cleaning, staging, star
 from martwright.session import work_root
@@ -162,9 +161,7 @@ class CrimeMart:
         with self.lock:
             current = self.store.read(MERGE_FACT, schema=star.FACT_SCHEMA)
             keyed = star.resolve_keys(snap.table("conformed"), snap.dims())
-            out = self.store.write(MERGE_FACT, star.fact_crime_merge(current, keyed))
-            release_key_caches()
-            return out
+            return self.store.write(MERGE_FACT, star.fact_crime_merge(current, keyed))
 
     def _load(self, staged, kind: str, batch_no: int | None = None) -> MartSnapshot:
         prev = self.committed()
@@ -173,7 +170,6 @@ class CrimeMart:
 
         def write(name: str, df: DataFrame, partition_by=None) -> DataFrame:
             out = self.store.write(name, df, partition_by=partition_by)
-            release_key_caches()
             written[name] = self.store.latest_version(name)
             return out
 

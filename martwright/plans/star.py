@@ -316,7 +316,7 @@ def fact_crime_merge(current: DataFrame, keyed: DataFrame,
         F.count_if(word.isin(list(escalated_words))).cast("int").alias("escalated_flag"),
         F.max(severity_score("type_severity")).cast("int").alias("crime_severity"))
     merged = upsert(current.select(*FACT_COLUMNS), measures, FACT_KEYS)
-    return key_new_rows(merged, "fact_crime_key", FACT_KEYS, start=max_key_of(current, "fact_crime_key"))
+    return key_new_rows(merged, "fact_crime_key", start=max_key_of(current, "fact_crime_key"))
 
 
 def fact_crime_threshold(keyed: DataFrame, threshold: int = ESCALATION_THRESHOLD) -> DataFrame:
