@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from martwright.llm import (
     cleaning,
     decontamination,
     extraction,
+    infilling,
+    language,
     line_dedup,
+    manifest,
     packing,
     repeats,
     sharding,
@@ -99,3 +104,33 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b)
     return found.select("doc_id", "repeats.n_bytes", removed.alias("n_removed"),
                         F.size("repeats.spans").cast("long").alias("n_spans"), "repeats.kept_sha256")
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of the documents, tried out on a copy in which every fifth text is in lower case."""
+    docs = read_table(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = language.held_out(F.col("doc_id"), 0, 5)
+    proofs = manifest.prove_rows(docs, "source", "doc_id", manifest.field_digest(fields),
+                                 F.when(changed, manifest.field_digest([*fields[:-1], lower])))
+    return proofs.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root",
+                         F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def make_infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of the new text and of the one restored from it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", F.char_length("text").cast("long").alias("n"))
+    made = infilling.fill_in_middle(docs, keep_text=False)
+    return made.select("doc_id", F.coalesce("n", F.lit(0)).alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    kept_back = language.held_out(F.col("doc_id"), 2, 4)
+    prototypes = language.learn_languages(docs.filter(~kept_back))
+    found = language.identify_language(docs.select("doc_id", "text"), prototypes, keep_text=False)
+    return found.select("doc_id", kept_back.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
