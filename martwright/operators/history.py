@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.operators.keys import assign_dense_keys, max_key_of
+
 
 def type2_history(versions: DataFrame, key: str, order_cols: Sequence[str], tracked: Sequence[str],
                   date_col: str, valid_from: str = "valid_from", valid_to: str = "valid_to",
@@ -65,3 +67,30 @@ def type2_merge(history: DataFrame, changes: DataFrame, key: str, tracked: Seque
         key, F.col("_mw_at").alias(valid_from), F.lit(None).cast(history.schema[valid_to].dataType).alias(valid_to),
         F.lit(True).alias(current_col), *[F.col(f"_mw_n_{c}").alias(c) for c in tracked])
     return closed.select(*cols).unionByName(kept.select(*cols)).unionByName(opened.select(*cols))
+
+
+def apply_listing(history: DataFrame, listed: DataFrame, keys: Sequence[str], tracked: Sequence[str],
+                  as_of: str | None, key_col: str) -> DataFrame:
+    """A type-2 dimension after a complete or partial list of its members, valid from ``as_of``.
+
+    A member whose tracked values differ null-safely from its current row gets that row
+    closed at ``as_of`` and a new one; a new member gets its first row, open to the past if
+    ``as_of`` is None. All other rows, members missing from the list included, stay as they
+    are, and no row ever changes its ``key_col``. ``listed`` has one row per key and may hold
+    further columns of ``history``, which follow the row they came with.
+    """
+    keys, tracked = list(keys), list(tracked)
+    current = history.filter(F.col("valid_to").isNull()).select(
+        *[F.col(k).alias(f"_mw_k_{k}") for k in keys], F.struct(*tracked).alias("_mw_state"), F.lit(True).alias("_mw_known"))
+    same_member = [F.col(k).eqNullSafe(F.col(f"_mw_k_{k}")) for k in keys]
+    known = F.coalesce("_mw_known", F.lit(False))
+    changed = listed.join(current, same_member, "left").filter(~known | ~F.struct(*tracked).eqNullSafe(F.col("_mw_state")))
+    at = F.lit(as_of).cast("timestamp_ntz")
+    opened = assign_dense_keys(
+        changed.select(*listed.columns, known.alias("_mw_closes"), at.alias("valid_from"),
+                       F.lit(None).cast("timestamp_ntz").alias("valid_to")),
+        key_col, keys, start=max_key_of(history, key_col))
+    closing = opened.filter("_mw_closes").select(*[F.col(k).alias(f"_mw_k_{k}") for k in keys], F.lit(True).alias("_mw_ends"))
+    kept = history.join(closing, [F.col("valid_to").isNull(), *same_member], "left").withColumn(
+        "valid_to", F.when(F.col("_mw_ends"), at).otherwise(F.col("valid_to")))
+    return kept.select(*history.columns).unionByName(opened.select(*history.columns))

@@ -18,7 +18,8 @@ from martwright.operators.layout import rebuild, split_columns, write_partitione
 from martwright.operators.merge import action_counts
 from martwright.operators.quality import GOOD
 from martwright.plans import audits, cleaning, history, hotspots, incidents, reports, staging, star
-from martwright.plans.mart import FACT_KEY_DIMENSIONS, CrimeMart, base_snapshot, mart_for, refreshed_snapshot
+from martwright.plans.lasting import LastingMart, lasting_mart_for
+from martwright.plans.mart import FACT_KEY_DIMENSIONS, base_snapshot, mart_for, refreshed_snapshot
 from martwright.session import run_folder
 from martwright.sources.extract import read_extract, write_extract
 from martwright.sources.storage import TableStore
@@ -225,13 +226,15 @@ def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refreshed_snapshot(spark, root).view()
 
 
-def refresh_mart_by_batch(spark: SparkSession, root: str, mart: CrimeMart | None = None) -> DataFrame:
+def refresh_mart_by_batch(spark: SparkSession, root: str, mart: LastingMart | None = None) -> DataFrame:
     """Apply every change-feed batch that ``mart`` lacks, one at a time, and return its log.
 
-    Pass a mart of your own to keep it up to date as new batches arrive. Without one, the
-    job keeps a mart for this state of the extract.
+    Pass a mart of your own to choose its folder. Without one, the job keeps one mart for
+    this extract folder, which later sessions go on with as new batches arrive.
     """
-    mart = mart or mart_for(spark, root, "weekly-marts")
+    mart = mart or lasting_mart_for(spark, root)
+    if mart.state() is None:
+        mart.start(base_snapshot(spark, root))
     return mart.apply_batches(Sources(spark, root))
 
 

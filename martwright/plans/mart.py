@@ -30,9 +30,6 @@ from martwright.sources.tables import FEED_TABLE, SOURCE_SCHEMAS, Sources
 RUNS = "runs"
 CLASSIFIED = "classified"
 FEED_SEEN = "feed_seen"
-BATCH_LOG = "batch_log"
-BATCH_LOG_SCHEMA = ("batch_no int, conformed_crimes long, added_crimes long, removed_crimes long, "
-                    "resolved_crime long, unresolved_crime long")
 MERGE_FACT = "fact_crime_merge"
 FEED_VERSION_KEY = ["reported_crime_id", "batch_no", "extracted_at"]
 
@@ -56,13 +53,13 @@ class MartSnapshot:
     """The tables of one committed run."""
 
     store: TableStore
-    versions: dict[str, int]
+    folders: dict[str, str]
     run: int
     kind: str
     base: int  # the run of the full load that refreshes start from
 
     def table(self, name: str) -> DataFrame:
-        df = self.store.read(name, self.versions[name])
+        df = self.store.open(self.folders[name])
         if name == "conformed":
             df = df.drop(star.MERGE_ACTION, star.ORIGIN)
         return df
@@ -72,7 +69,7 @@ class MartSnapshot:
         return self.table(CLASSIFIED).filter(F.col(cleaning.QUALITY_CLASS) == cls)
 
     def conform_actions(self) -> DataFrame:
-        return self.store.read("conformed", self.versions["conformed"]).select(*star.CONFORM_KEY, star.MERGE_ACTION)
+        return self.store.open(self.folders["conformed"]).select(*star.CONFORM_KEY, star.MERGE_ACTION)
 
     def dims(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in star.DIMENSIONS}
@@ -107,16 +104,16 @@ class CrimeMart:
         return MartSnapshot(self.store, doc["tables"], doc["run"], doc["kind"], doc.get("base", 1))
 
     def _current(self, snap: MartSnapshot | None, name: str, schema) -> DataFrame:
-        if snap is None or name not in snap.versions:
+        if snap is None or name not in snap.folders:
             return empty_table(self.spark, schema)
-        return self.store.read(name, snap.versions[name])
+        return self.store.open(snap.folders[name])
 
     # ------------------------------------------------------------ loads
     def load_base(self, src: Sources) -> MartSnapshot:
         """Full load of both source systems (no change feed)."""
         return self._load(staging.stage_sources(src), kind="base")
 
-    def apply_feed(self, src: Sources, batch_no: int | None = None) -> MartSnapshot:
+    def apply_feed(self, src: Sources) -> MartSnapshot:
         """Refresh from the change feed: upsert the latest version of each PRCS crime into
         staging, then re-clean, merge into the conformed table and refresh the star schema.
 
@@ -125,35 +122,15 @@ class CrimeMart:
         each crime over all of them. So a late, older version never replaces a
         newer one, applying the same batch twice changes nothing, and the result
         does not depend on how the feed was split into runs: each refresh merges into
-        the tables of the full load. With ``batch_no`` only that batch is applied and logged.
+        the tables of the full load.
         """
         def staged(prev: MartSnapshot | None, write) -> DataFrame:
             seen = self._current(prev, FEED_SEEN, SOURCE_SCHEMAS[FEED_TABLE])
-            fresh = src.raw(FEED_TABLE)
-            if batch_no is not None:
-                fresh = fresh.filter(F.col("batch_no") == batch_no)
-            feed = seen.unionByName(fresh).dropDuplicates(FEED_VERSION_KEY)
+            feed = seen.unionByName(src.raw(FEED_TABLE)).dropDuplicates(FEED_VERSION_KEY)
             seen_now = write(FEED_SEEN, feed)
             return staging.apply_crime_updates(staging.stage_prcs(src), staging.stage_feed_rows(src, seen_now))
 
-        return self._load(staged, kind="refresh", batch_no=batch_no)
-
-    def apply_batches(self, src: Sources) -> DataFrame:
-        """Apply each feed batch that the mart has not applied yet, in ascending order.
-
-        The first call loads the base extract, logged as batch 0. Each batch is one run, and
-        its log row is published together with its tables: a stopped batch is applied
-        again, a finished one never. Returns the log, one row per batch.
-        """
-        with self.lock:
-            snap = self.committed() or self._load(staging.stage_sources(src), kind="base", batch_no=0)
-            log = self._current(snap, BATCH_LOG, BATCH_LOG_SCHEMA)
-            # One number per weekly batch.
-            arrived = src.raw(FEED_TABLE).select("batch_no").distinct()
-            waiting = arrived.join(log.select("batch_no"), "batch_no", "left_anti").dropna()
-            for batch_no in sorted(r[0] for r in waiting.collect()):
-                snap = self.apply_feed(src, batch_no)
-            return self._current(snap, BATCH_LOG, BATCH_LOG_SCHEMA)
+        return self._load(staged, kind="refresh")
 
     def merge_fact(self, snap: MartSnapshot) -> DataFrame:
         """Alternative fact load: upsert the committed run's crimes on the five keys
@@ -163,18 +140,17 @@ class CrimeMart:
             keyed = star.resolve_keys(snap.table("conformed"), snap.dims())
             return self.store.write(MERGE_FACT, star.fact_crime_merge(current, keyed))
 
-    def _load(self, staged, kind: str, batch_no: int | None = None) -> MartSnapshot:
+    def _load(self, staged, kind: str) -> MartSnapshot:
         prev = self.committed()
         start = self.committed(prev.base) if kind == "refresh" and prev is not None else prev
-        written: dict[str, int] = {}
+        written: dict[str, str] = {}
 
         def write(name: str, df: DataFrame, partition_by=None) -> DataFrame:
-            out = self.store.write(name, df, partition_by=partition_by)
-            written[name] = self.store.latest_version(name)
-            return out
+            written[name] = self.store.save(name, df, partition_by=partition_by)
+            return self.store.open(written[name], None if partition_by else df.schema)
 
-        if prev is not None and FEED_SEEN in prev.versions:
-            written[FEED_SEEN] = prev.versions[FEED_SEEN]
+        if prev is not None and FEED_SEEN in prev.folders:
+            written[FEED_SEEN] = prev.folders[FEED_SEEN]
         rows = staged(prev, write) if callable(staged) else staged
         staging_now = write("staging", staging.upsert_staging(
             self._current(start, "staging", star.STAGING_SCHEMA), rows))
@@ -218,30 +194,12 @@ class CrimeMart:
         if orphans.limit(1).count():
             raise KeyAuditError(f"fact keys without a dimension member: {orphans.limit(5).collect()}")
 
-        if batch_no is not None:
-            log = self._current(prev, BATCH_LOG, BATCH_LOG_SCHEMA)
-            before = self._current(prev, "conformed", star.CONFORMED_SCHEMA)
-            write(BATCH_LOG, log.unionByName(batch_summary(batch_no, before, conformed, fact)))
-        elif prev is not None and BATCH_LOG in prev.versions:
-            written[BATCH_LOG] = prev.versions[BATCH_LOG]
-
         run = (prev.run if prev else 0) + 1
         base = prev.base if prev and kind == "refresh" else run
-        self.store.write_manifest(RUNS, {"run": run, "kind": kind, "base": base, "tables": written})
+        self.store.write_manifest(RUNS, {"run": run, "kind": kind, "base": base, "tables": written}, run)
         return self.committed(run)
 
 
-def batch_summary(batch_no: int, before: DataFrame, after: DataFrame, fact: DataFrame) -> DataFrame:
-    """One row: the crimes held after a batch, those it added and removed, and the fact's totals."""
-    change = (before.select("gb_id", F.lit(-1).alias("side")).unionByName(after.select("gb_id", F.lit(1).alias("side")))
-              .groupBy("gb_id").agg(F.sum("side").alias("change"), F.max("side").alias("held")))
-    crimes = change.agg(F.count_if(F.col("held") == 1).alias("conformed_crimes"),
-                        F.count_if(F.col("change") == 1).alias("added_crimes"),
-                        F.count_if(F.col("change") == -1).alias("removed_crimes"))
-    totals = {c: fact.agg(F.coalesce(F.sum(c), F.lit(0))).scalar() for c in ("resolved_crime", "unresolved_crime")}
-    return crimes.withColumns(totals).select(F.lit(batch_no).cast("int").alias("batch_no"), "*")
-
-
 def dimension_key_violations(dims: dict[str, DataFrame]) -> DataFrame:
     """Dimension keys that are NULL or held by more than one member."""
     return union_all([primary_key_violations(df, star.DIMENSIONS[name][0], name) for name, df in dims.items()])
@@ -254,7 +212,7 @@ def fact_orphans(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 # ------------------------------------------------------------ sessions of marts
 
-_MARTS: dict[tuple[str, str, str], CrimeMart] = {}
+_MARTS: dict[tuple[str, str], CrimeMart] = {}
 _MARTS_LOCK = threading.Lock()
 
 
@@ -284,17 +242,17 @@ def source_fingerprint(spark: SparkSession, source_root: str) -> str:
     return hashlib.sha1("\n".join([_code_digest(), *sorted(entries)]).encode()).hexdigest()[:20]
 
 
-def mart_for(spark: SparkSession, source_root: str, group: str = "marts") -> CrimeMart:
+def mart_for(spark: SparkSession, source_root: str) -> CrimeMart:
     """The mart over the extract in ``source_root``, kept in the shared work area.
 
     Its folder is named by a fingerprint of the extract's files, so a later
     session over the same, unchanged extract reads the runs already committed,
-    and a changed extract gets a mart of its own. Marts of another ``group`` are kept apart.
+    and a changed extract gets a mart of its own.
     """
-    key = (spark.sparkContext.applicationId, source_root.rstrip("/"), group)
+    key = (spark.sparkContext.applicationId, source_root.rstrip("/"))
     with _MARTS_LOCK:
         if key not in _MARTS:
-            folder = f"{work_root(spark)}/martwright/{group}/{source_fingerprint(spark, source_root)}"
+            folder = f"{work_root(spark)}/martwright/marts/{source_fingerprint(spark, source_root)}"
             _MARTS[key] = CrimeMart(spark, folder)
         return _MARTS[key]
 

@@ -114,12 +114,16 @@ def conform(current: DataFrame, formatted: DataFrame, origin: str = "base") -> D
 
 # ---------------------------------------------------------------- transforms
 
+def location_rows(conformed: DataFrame) -> DataFrame:
+    """The location of each crime."""
+    return conformed.select("region_id", "region_name", F.col("crime_location").alias("area"),
+                            F.col("station_name").alias("city"), "source_system")
+
+
 def transform_location(current: DataFrame, conformed: DataFrame) -> DataFrame:
     """Distinct (region id, region, postcode area, station city, source) members; insert-only."""
     attrs = ["region_id", "region_name", "area", "city", "source_system"]
-    members = conformed.select("region_id", "region_name", F.col("crime_location").alias("area"),
-                               F.col("station_name").alias("city"), "source_system")
-    fresh = new_members(current, members, attrs)
+    fresh = new_members(current, location_rows(conformed), attrs)
     keyed = assign_dense_keys(fresh, "region_key", attrs, start=max_key_of(current, "region_key"))
     return current.unionByName(keyed.select(*current.columns))
 
@@ -179,6 +183,10 @@ MEMBER_TRANSFORMS = {
 }
 
 
+# What each transform takes from the crimes, before keys and duplicates.
+TRANSFORM_ROWS = {**CRIME_TRANSFORMS, "transform_location": location_rows, "transform_station": lambda conformed: conformed}
+
+
 # ---------------------------------------------------------------- dimensions
 
 def dimension_candidates(name: str, transform: DataFrame) -> DataFrame:
@@ -214,13 +222,16 @@ def _null_safe_join(left: DataFrame, right: DataFrame, pairs: list[tuple[Column,
     return left.join(right, cond, "left")
 
 
-def resolve_keys(conformed: DataFrame, dims: dict[str, DataFrame], type_dim: str = "dim_crime_type") -> DataFrame:
+def resolve_keys(conformed: DataFrame, dims: dict[str, DataFrame], type_dim: str = "dim_crime_type",
+                 station_history: DataFrame | None = None) -> DataFrame:
     """Look up each conformed crime's member in the five dimensions, null-safely.
 
     The dimensions are small next to the crimes, so Spark broadcasts them when
     its size estimate allows and otherwise shuffles both sides on the
     attributes (adaptive execution splits a hot station or postcode). Each
-    crime keeps its status and the type member's severity for the measures.
+    crime keeps its status and the type member's severity for the measures. With
+    ``station_history`` the station key names the row of that table valid at the report
+    date, or its current row if there is no date.
     """
     c = conformed.alias("c")
     loc = dims["dim_location"].select(
@@ -247,7 +258,7 @@ def resolve_keys(conformed: DataFrame, dims: dict[str, DataFrame], type_dim: str
         F.col("crime_status_key").alias("fk5_crime_status_key"), F.col("crime_status").alias("_u_status"),
         F.col("data_source").alias("_u_src"))
 
-    rows = c.select("crime_id", "source_system", "region_id", "region_name", "crime_location",
+    rows = c.select("crime_id", "source_system", "region_id", "region_name", "crime_location", "report_date",
                     "station_id", "station_name", "crime_type", "crime_severity", "crime_status",
                     get_year("report_date").alias("_y"), get_month("report_date").alias("_m"),
                     get_day("report_date").alias("_d"), get_quarter("report_date").alias("_q"))
@@ -261,8 +272,17 @@ def resolve_keys(conformed: DataFrame, dims: dict[str, DataFrame], type_dim: str
     if type_dim == "dim_crime_type_per_crime":
         type_pairs = [(F.col("crime_id"), "_y_id"), *type_pairs]
     rows = _null_safe_join(rows, typ, type_pairs)
-    rows = _null_safe_join(rows, sta, [(F.col("station_id"), "_s_id"), (F.col("station_name"), "_s_name"),
-                                       (F.col("source_system"), "_s_src")])
+    if station_history is None:
+        rows = _null_safe_join(rows, sta, [(F.col("station_id"), "_s_id"), (F.col("station_name"), "_s_name"),
+                                           (F.col("source_system"), "_s_src")])
+    else:
+        periods = station_history.select(
+            F.col("station_history_key").alias("fk4_police_station_key"), F.col("station_id").alias("_s_id"),
+            F.col("source_system").alias("_s_src"), F.col("valid_from").alias("_s_from"), F.col("valid_to").alias("_s_to"))
+        at = F.col("report_date")
+        started = F.col("_s_from").isNull() | at.isNull() | (at >= F.col("_s_from"))
+        rows = rows.join(periods, [F.col("station_id") == F.col("_s_id"), F.col("source_system") == F.col("_s_src"),
+                                   started, F.col("_s_to").isNull() | (at < F.col("_s_to"))], "left")
     rows = _null_safe_join(rows, sts, [(F.col("crime_status"), "_u_status"), (F.col("source_system"), "_u_src")])
     return rows.select("crime_id", "source_system", "crime_status", F.col("_y_sev").alias("type_severity"),
                        *FACT_KEYS)

@@ -14,10 +14,14 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+#: Column that names the part of a row in tables split into parts.
+PART = "part"
+
 
 class HadoopFiles:
     """Small file-system calls through the session's Hadoop configuration."""
@@ -40,16 +44,28 @@ class HadoopFiles:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write a new file that appears under its name only once it is whole."""
-        fs, unfinished = self._fs(f"{path}.{uuid.uuid4().hex[:8]}")
-        out = fs.create(unfinished, False)
+    def publish(self, folder: str, text: str) -> bool:
+        """Make ``folder`` appear with ``text`` in it, unless it is there already.
+
+        Of several sessions that publish one folder at once exactly one gets True. ``text``
+        must differ between them. The folder is moved into place whole: a move onto a folder
+        that holds something fails or ends up inside it, and then ours is deleted again.
+        """
+        name = f".{uuid.uuid4().hex}"
+        fs, ours = self._fs(f"{folder}{name}")
+        out = fs.create(self._fs(f"{folder}{name}/doc.json")[1], False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if not fs.rename(unfinished, self._fs(path)[1]):
-            raise FileExistsError(f"{path} was written by another session")
+        target = self._fs(folder)[1]
+        if not fs.exists(target):
+            fs.rename(ours, target)
+        won = self.read_text(f"{folder}/doc.json") == text
+        if not won:
+            for left in (ours, self._fs(f"{folder}/{target.getName()}{name}")[1]):
+                fs.delete(left, True)
+        return won
 
     def read_text(self, path: str) -> str | None:
         fs, p = self._fs(path)
@@ -68,6 +84,10 @@ class HadoopFiles:
             stream.close()
 
 
+class PublishConflict(RuntimeError):
+    """Another session has published this run already."""
+
+
 class TableStore:
     """Named tables, each a sequence of immutable Parquet snapshots."""
 
@@ -123,19 +143,46 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.snapshot_path(name, version))
 
-    def write_version(self, name: str, df: DataFrame, version: int,
-                      partition_by: list[str] | None = None) -> DataFrame:
-        """Publish ``df`` as ``version`` of ``name`` unless that version is already published.
+    def save(self, name: str, df: DataFrame, version: int | None = None,
+             partition_by: list[str] | None = None) -> str:
+        """Write ``df`` to a new folder of ``name`` and return it, relative to the root.
+
+        Each call writes its own folder, so a write stopped half way is never read and
+        never has to be cleaned up before a retry, and sessions never share one.
+        """
+        version = version or max(self._attempts(name), default=0) + 1
+        folder = f"{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{folder}")
+        return folder
+
+    def open(self, folders: str | list[str], schema: T.StructType | str | None = None) -> DataFrame:
+        """The rows of saved folders; without any, an empty table with ``schema``."""
+        folders = [folders] if isinstance(folders, str) else folders
+        if not folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(*[f"{self.root}/{f}" for f in folders])
 
-        Each attempt writes its own folder, so a write stopped half way is
-        never read and never has to be cleaned up before a retry.
+    def save_parts(self, name: str, df: DataFrame, part: Column,
+                   finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> dict[str, str]:
+        """Write ``df`` split by the number ``part``; the folder of each part that has rows.
+
+        Keep the folders of all parts, and replace those of the parts that a change touches.
+        ``finish`` is applied where a part is written, behind the last shuffle.
         """
+        rows = finish(df.withColumn(PART, part.cast("int")).repartition(PART))
+        folder = self.save(name, rows, partition_by=[PART])
+        return {d.split("=", 1)[1]: f"{folder}/{d}" for d in self.files.list_dirs(f"{self.root}/{folder}")
+                if d.startswith(f"{PART}=")}
+
+    def write_version(self, name: str, df: DataFrame, version: int,
+                      partition_by: list[str] | None = None) -> DataFrame:
+        """Publish ``df`` as ``version`` of ``name`` unless that version is already published."""
         if self._published_dir(name, version) is None:
-            path = f"{self.table_dir(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-            writer = df.write.mode("errorifexists")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
+            self.save(name, df, version, partition_by)
         reader = self.spark.read
         if not partition_by:
             reader = reader.schema(df.schema)
@@ -170,11 +217,17 @@ class TableStore:
         return sorted(int(d[1:]) for d in self.files.list_dirs(f"{self.root}/_manifests/{name}")
                       if d.startswith("m") and d[1:].isdigit())
 
-    def write_manifest(self, name: str, doc: dict) -> int:
-        existing = self._manifest_numbers(name)
-        n = (existing[-1] if existing else 0) + 1
-        self.files.write_text(f"{self.root}/_manifests/{name}/m{n:06d}/doc.json", json.dumps(doc))
-        return n
+    def write_manifest(self, name: str, doc: dict, number: int | None = None) -> int:
+        """Publish ``doc`` as manifest ``number`` (default: the next one).
+
+        Fails if another session has published that number, so a run that started from the
+        manifest before it never overwrites a run it has not seen.
+        """
+        number = number or max(self._manifest_numbers(name), default=0) + 1
+        text = json.dumps({**doc, "commit": uuid.uuid4().hex})
+        if not self.files.publish(f"{self.root}/_manifests/{name}/m{number:06d}", text):
+            raise PublishConflict(f"run {number} of {name} in {self.root} was published by another session")
+        return number
 
     def read_manifest(self, name: str, n: int | None = None) -> dict | None:
         """Manifest number ``n``, or the latest one; None if there is none."""

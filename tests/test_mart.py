@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.plans import jobs, staging, star
+from martwright.plans.lasting import LastingMart
 from martwright.plans.mart import CrimeMart, fact_orphans
 from martwright.sources.tables import Sources
 
@@ -123,20 +125,53 @@ class _FirstBatches(Sources):
         return rows.filter("batch_no <= 2") if name == "pl_crime_updates" else rows
 
 
-def test_batches_are_applied_once_and_add_up(spark, small):
-    src = _FirstBatches(spark, small)
-    mart = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp"))
-    log = sorted(mart.apply_batches(src).collect())
-    held = 0
+@pytest.fixture(scope="module")
+def weekly(spark, small, loaded):
+    """A lasting mart after two batches."""
+    mart = LastingMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp"), parts=8)
+    mart.start(loaded[1])
+    mart.apply_batches(_FirstBatches(spark, small))
+    return mart
+
+
+def test_batches_give_the_mart_of_one_refresh(spark, small, weekly):
+    whole = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp"))
+    whole.load_base(Sources(spark, small))
+    expected = whole.apply_feed(_FirstBatches(spark, small))
+    assert _bag(weekly.table("conformed")) == _bag(expected.table("conformed"))
+    assert _bag(weekly.view()) == _bag(expected.view())
+    keys = [r[0] for r in weekly.table("fact_crime").select("fact_crime_key").collect()]
+    assert len(set(keys)) == len(keys)
+    log, held = sorted(weekly.log().collect()), 0
+    assert [row.batch_no for row in log] == [0, 1, 2]
     for row in log:
         held += row.added_crimes - row.removed_crimes
         assert row.conformed_crimes == held
-    runs = mart.committed().run
-    assert runs == 3 and [row.batch_no for row in log] == [0, 1, 2]
-    assert mart.committed().view().agg(F.sum("total_crime")).first()[0] == held
-    # Another session over the same folder finds nothing left to apply.
-    again = CrimeMart(spark, mart.store.root)
-    assert sorted(again.apply_batches(src).collect()) == log and again.committed().run == runs
+    sums = weekly.table("fact_crime").agg(F.sum("total_crime"), F.sum("resolved_crime"), F.sum("unresolved_crime")).first()
+    assert tuple(sums) == (held, log[-1].resolved_crime, log[-1].unresolved_crime)
+
+
+class _SmallBatch(Sources):
+    """A made-up batch 3 that closes a single crime."""
+
+    def raw(self, name):
+        rows = super().raw(name)
+        if name != "pl_crime_updates":
+            return rows
+        return rows.filter("batch_no = 2").orderBy("reported_crime_id").limit(1).withColumns({
+            "batch_no": F.lit(3), "crime_status": F.lit("Closed"), "extracted_at": F.lit("2026-01-01").cast("timestamp_ntz")})
+
+
+def test_two_sessions_apply_a_small_batch_once(spark, small, weekly):
+    before = weekly.state()
+    sessions = [LastingMart(spark, weekly.store.root, parts=8) for _ in range(2)]
+    with ThreadPoolExecutor(2) as pool:
+        logs = list(pool.map(lambda mart: sorted(mart.apply_batches(_SmallBatch(spark, small)).collect()), sessions))
+    after = weekly.state()
+    assert logs[0] == logs[1] and [row.batch_no for row in logs[0]] == [0, 1, 2, 3]
+    assert after["number"] == before["number"] + 1
+    kept = [p for p, f in before["tables"]["conformed"].items() if after["tables"]["conformed"].get(p) == f]
+    assert len(kept) >= 7
 
 
 def test_crime_keys_tell_systems_and_missing_ids_apart(spark):
