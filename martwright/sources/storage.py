@@ -51,9 +51,9 @@ class HadoopFiles:
         must differ between them. The folder is moved into place whole: a move onto a folder
         that holds something fails or ends up inside it, and then ours is deleted again.
         """
-        name = f".{uuid.uuid4().hex}"
-        fs, ours = self._fs(f"{folder}{name}")
-        out = fs.create(self._fs(f"{folder}{name}/doc.json")[1], False)
+        parent, name = folder.rsplit("/", 1)[0], f".{uuid.uuid4().hex}"
+        fs, ours = self._fs(f"{parent}/{name}")
+        out = fs.create(self._fs(f"{parent}/{name}/doc.json")[1], False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
@@ -63,7 +63,7 @@ class HadoopFiles:
             fs.rename(ours, target)
         won = self.read_text(f"{folder}/doc.json") == text
         if not won:
-            for left in (ours, self._fs(f"{folder}/{target.getName()}{name}")[1]):
+            for left in (ours, self._fs(f"{folder}/{name}")[1]):
                 fs.delete(left, True)
         return won
 
@@ -217,6 +217,17 @@ class TableStore:
         return sorted(int(d[1:]) for d in self.files.list_dirs(f"{self.root}/_manifests/{name}")
                       if d.startswith("m") and d[1:].isdigit())
 
+    def publish_entry(self, group: str, name: str, doc: dict) -> bool:
+        """Publish ``doc`` under a name of its own in ``group``; False if the name is taken."""
+        text = json.dumps({**doc, "commit": uuid.uuid4().hex})
+        return self.files.publish(f"{self.root}/_manifests/{group}/{name}", text)
+
+    def entries(self, group: str) -> dict[str, dict]:
+        """The published documents of ``group`` by name."""
+        folder = f"{self.root}/_manifests/{group}"
+        return {d: json.loads(self.files.read_text(f"{folder}/{d}/doc.json"))
+                for d in sorted(self.files.list_dirs(folder)) if not d.startswith(".")}
+
     def write_manifest(self, name: str, doc: dict, number: int | None = None) -> int:
         """Publish ``doc`` as manifest ``number`` (default: the next one).
 
@@ -224,8 +235,7 @@ class TableStore:
         manifest before it never overwrites a run it has not seen.
         """
         number = number or max(self._manifest_numbers(name), default=0) + 1
-        text = json.dumps({**doc, "commit": uuid.uuid4().hex})
-        if not self.files.publish(f"{self.root}/_manifests/{name}/m{number:06d}", text):
+        if not self.publish_entry(name, f"m{number:06d}", doc):
             raise PublishConflict(f"run {number} of {name} in {self.root} was published by another session")
         return number
 
