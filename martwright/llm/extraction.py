@@ -1,16 +1,17 @@
 """Main text of web pages, without the page furniture that a site repeats.
 
-Pages of one host are read together. The words outside their articles form one long
-token stream whose suffix array shows the runs that distinct pages share: menus,
-notices, footers. Those are removed, and so is what the markup itself names as
-furniture, which also covers hosts with a single page. The content of ``article``
-and ``main`` elements stays whole, as copies and quotations are text and not furniture.
+The words outside the articles of a host's pages form long token streams. Suffix arrays
+show the runs that distinct pages share: menus, notices, footers. The runs of all streams
+are counted per host before any is removed, so the result does not depend on how pages
+are spread. What the markup itself names as furniture is removed too, which also covers
+hosts with a single page. The content of ``article`` and ``main`` elements stays whole,
+as copies and quotations are text and not furniture.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -20,12 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.suffixes import common_prefixes, suffix_array
+from martwright.llm.tables import fingerprint, materialize
 
 #: Words of the shortest shared run that counts as furniture.
 MIN_RUN = 6
-#: Characters of html whose pages are compared at once, and so held in memory.
-SLICE_CHARS = 32_000_000
-SCHEMA = "page_id long, url string, text string"
+#: Characters of the streams that share one suffix array, and so are held in memory.
+SLICE_CHARS = 8_000_000
+_READ = "page_id long, url string, host string, text string, blocks array<struct<zone: int, text: string>>, outside string"
+_TEXT = "page_id long, url string, text string"
 
 _FURNITURE_TAGS = frozenset(
     "nav footer aside form button select script style noscript template svg iframe head dialog object".split())
@@ -178,74 +181,89 @@ def read_page(html: str | None) -> list[tuple[int, str]]:
     return page.zoned_blocks()
 
 
-def shared_runs(streams: list[list[str]], min_run: int = MIN_RUN) -> list[np.ndarray]:
-    """For each stream, which of its words lie in a run of ``min_run`` words that another stream holds too."""
+def page_text(blocks: list[tuple[int, str]], shared: Iterable[int] = (), min_run: int = MIN_RUN) -> str:
+    """The main text of a page, whose words outside articles are in shared runs from some places on."""
+    covered = {place for start in shared for place in range(start, start + min_run)}
+    kept, at = [], 0
+    for zone, text in blocks:
+        if zone == ARTICLE:
+            kept.append(text)
+            continue
+        words = text.split(" ")
+        unique = [word for place, word in enumerate(words, at) if place not in covered]
+        at += len(words)
+        if zone == OTHER and unique:
+            kept.append(" ".join(unique))
+    return " ".join(kept)
+
+
+def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of pages whose markup tells articles from furniture, and the blocks of the others."""
+    types = [pa.int64(), pa.string(), pa.string(), pa.string(),
+             pa.list_(pa.struct([("zone", pa.int32()), ("text", pa.string())])), pa.string()]
+    names = ["page_id", "url", "host", "text", "blocks", "outside"]
+    for batch in batches:
+        columns: list[list] = [batch.column(i).to_pylist() for i in range(3)] + [[], [], []]
+        for html in batch.column(3):
+            page = read_page(html.as_py())
+            clear = all(zone != OTHER for zone, _ in page)
+            columns[3].append(page_text(page) if clear else None)
+            columns[4].append(None if clear else [{"zone": zone, "text": text} for zone, text in page])
+            columns[5].append(" ".join(text for zone, text in page if zone != ARTICLE))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+
+def count_runs(streams: list[list[str]], min_run: int = MIN_RUN) -> list[tuple[str, int]]:
+    """Each distinct run of ``min_run`` words, with 2 if several of the streams hold it and 1 if not."""
     sizes = np.array([len(s) + 1 for s in streams], np.int64)
     number: dict[str, int] = {}
     values = np.empty(int(sizes.sum()), np.int64)
+    room = np.empty(len(values), np.int64)  # words from a place to the end of its stream
     at = 0
     for i, stream in enumerate(streams):  # each stream ends in a value of its own
         values[at:at + len(stream)] = [number.setdefault(word, len(number)) for word in stream]
         values[at + len(stream)] = -1 - i
+        room[at:at + len(stream) + 1] = np.arange(len(stream), -1, -1)
         at += len(stream) + 1
     order = suffix_array(values)
-    same_as_before = common_prefixes(values, order, min_run) >= min_run
+    starts = np.flatnonzero(common_prefixes(values, order, min_run) < min_run)
     owner = np.repeat(np.arange(len(streams)), sizes)[order]
-    run = np.cumsum(~same_as_before)
-    first = owner[np.searchsorted(run, run)]
-    several = np.zeros(len(run) + 2, bool)
-    several[run[owner != first]] = True
-    starts = order[several[run]]
-    edges = np.zeros(len(values) + min_run + 1, np.int64)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, starts + min_run, -1)
-    covered = np.cumsum(edges)[:len(values)] > 0
-    ends = np.cumsum(sizes)
-    return [covered[end - size:end - 1] for end, size in zip(ends, sizes, strict=True)]
-
-
-def main_texts(pages: list[list[tuple[int, str]]], min_run: int = MIN_RUN) -> list[str]:
-    """The main text of pages of one host, given as zoned blocks."""
-    streams = [tuple(word for zone, text in page if zone != ARTICLE for word in text.split()) for page in pages]
-    distinct = {stream: i for i, stream in enumerate(dict.fromkeys(streams))}  # a copied page is no second witness
-    runs = shared_runs([list(stream) for stream in distinct], min_run) if distinct else []
-    texts = []
-    for page, stream in zip(pages, streams, strict=True):
-        covered, at, kept = runs[distinct[stream]], 0, []
-        for zone, text in page:
-            if zone == ARTICLE:
-                kept.append(text)
-                continue
-            words = text.split()
-            unique = [w for w, hit in zip(words, covered[at:at + len(words)], strict=True) if not hit]
-            at += len(words)
-            if zone == OTHER and unique:
-                kept.append(" ".join(unique))
-        texts.append(" ".join(kept))
-    return texts
-
-
-def _extract(min_run: int, slice_chars: int):
-    def finish(rows: list[tuple]) -> pa.RecordBatch:
-        ids, urls, pages = zip(*rows, strict=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(main_texts(list(pages), min_run), pa.string())],
-            ["page_id", "url", "text"])
+    several = np.minimum.reduceat(owner, starts) != np.maximum.reduceat(owner, starts)
+    first, words = order[starts], list(number)
+    whole = room[first] >= min_run
+    return [(" ".join(words[v] for v in values[place:place + min_run]), 1 + int(many))
+            for place, many in zip(first[whole], several[whole], strict=True)]
+
+
+def _runs_of_slices(min_run: int, slice_chars: int):
+    def finish(host: str, streams: list[list[str]]) -> pa.RecordBatch:
+        runs, counts = zip(*(count_runs(streams, min_run) or [(None, 0)]), strict=True)
+        return pa.RecordBatch.from_arrays([pa.array([host] * len(runs), pa.string()), pa.array(runs, pa.string()),
+                                           pa.array(counts, pa.int32())], ["host", "run", "streams"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, host, size = [], None, 0
+        held, host, size = [], None, 0
         for batch in batches:
-            columns = [batch.column(batch.schema.names.index(c)) for c in ("page_id", "url", "host", "html")]
-            for i in range(batch.num_rows):
-                page_id, url, own, html = (c[i].as_py() for c in columns)
-                if rows and (own != host or size > slice_chars):
-                    yield finish(rows)
-                    rows, size = [], 0
+            for own, stream in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                if held and (own != host or size > slice_chars):
+                    yield finish(host, held)
+                    held, size = [], 0
                 host = own
-                size += len(html or "")
-                rows.append((page_id, url, read_page(html)))
-        if rows:
-            yield finish(rows)
+                size += len(stream)
+                held.append(stream.split(" "))
+        if held:
+            yield finish(host, held)
+
+    return run
+
+
+def _write_text(min_run: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [page_text([(b["zone"], b["text"]) for b in blocks.as_py()], starts.as_py() or (), min_run)
+                     for blocks, starts in zip(batch.column(2), batch.column(3), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
+                                             ["page_id", "url", "text"])
 
     return run
 
@@ -255,15 +273,32 @@ def extract_main_text(pages: DataFrame, min_run: int = MIN_RUN, slice_chars: int
 
     Character references are decoded, white space inside a block becomes one space,
     and blocks are joined by one space. A null html is an empty page; pages without
-    a url are compared with each other. Repeated rows each get their text, other
-    columns are ignored, and an empty table gives no rows.
+    a url are compared with each other. A copied page is no second witness of what it
+    repeats. Repeated rows each get their text, other columns are ignored, and an empty
+    table gives no rows.
 
-    Pages are spread by host and then by page, so a host with a large share of all
-    pages fills several tasks, each of which sees enough of its pages to tell what
-    they repeat. Set ``spark.sql.shuffle.partitions`` so that a task reads about 100 MB.
+    Only hosts with a page whose markup leaves text undecided have their runs counted, and
+    only such pages are joined with them.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:\w+:)?//([^/?#]*)", 1))
-    rows = pages.select("page_id", "url", "html", host.alias("host")).withColumn(
-        "spread", F.xxhash64("page_id", "url"))
-    return rows.repartitionByRange("host", "spread").sortWithinPartitions("host").drop("spread").mapInArrow(
-        _extract(min_run, slice_chars), SCHEMA)
+    read = materialize(pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html").mapInArrow(
+        _read_pages, _READ), "read-pages")
+    undecided = read.filter(F.col("blocks").isNotNull())
+    streams = read.join(undecided.select("host").distinct(), "host", "left_semi").filter("outside <> ''").select(
+        "host", "outside").distinct()
+    runs = streams.repartitionByRange("host", F.xxhash64("outside")).sortWithinPartitions("host").mapInArrow(
+        _runs_of_slices(min_run, slice_chars), "host string, run string, streams int")
+    shared = materialize(runs.filter(F.col("run").isNotNull()).groupBy("host", fingerprint(F.col("run")).alias("run")).agg(
+        F.sum("streams").alias("streams")).filter("streams > 1").select("host", "run"), "shared-runs")
+
+    words = F.split("outside", " ")
+    starts = F.when(F.size(words) >= min_run, F.sequence(F.lit(0), F.size(words) - min_run))
+    own_runs = undecided.select("host", "outside").distinct().select(
+        "host", fingerprint(F.col("outside")).alias("stream"),
+        F.explode(F.transform(starts, lambda i: F.struct(i.alias("start"), F.array_join(
+            F.slice(words, i + 1, min_run), " ").alias("run")))).alias("own"))
+    covered = materialize(own_runs.select("host", "stream", "own.start", fingerprint(F.col("own.run")).alias("run")).join(
+        shared, ["host", "run"]).groupBy("host", "stream").agg(F.collect_set("start").alias("starts")), "covered-words")
+    judged = undecided.withColumn("stream", fingerprint(F.col("outside"))).join(covered, ["host", "stream"], "left").select(
+        "page_id", "url", "blocks", "starts").mapInArrow(_write_text(min_run), _TEXT)
+    return read.filter(F.col("blocks").isNull()).select("page_id", "url", "text").unionByName(judged)

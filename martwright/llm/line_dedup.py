@@ -47,17 +47,15 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         F.collect_set("place.line").alias("starts")).select(
         F.col("doc_id").alias("cut_id"), F.col("version").alias("cut_version"), "starts"), "covered-lines")
 
-    lines = F.split("text", "\n")
-    cut = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + WINDOW - 1)))
+    lines, starts = F.split("d.text", "\n"), F.col("c.starts")
+    cut = F.flatten(F.transform(starts, lambda s: F.sequence(s, s + WINDOW - 1)))
     places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
     rest = F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(lines))
-    others = [F.col(f"d.`{c}`") for c in with_outputs(docs, OUTPUTS[1:]).columns if c != "text"]
-    order = with_outputs(docs, OUTPUTS[1:]).columns
-    joined = docs.alias("d").join(covered, F.col("d.doc_id").eqNullSafe(F.col("cut_id")) & (
-        F.xxhash64("d.text") == F.col("cut_version")), "left")
     text = F.col("d.text")
+    kept = [F.when(starts.isNull(), text).otherwise(rest).alias(c) if c == "text" else F.col(f"d.`{c}`")
+            for c in with_outputs(docs, OUTPUTS[1:]).columns]
+    joined = docs.alias("d").join(covered.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.cut_id")) & (
+        F.xxhash64("d.text") == F.col("c.cut_version")), "left")
     return joined.select(
-        *others, F.when(F.col("starts").isNull(), text).otherwise(rest).alias("text"), n_lines.alias("n_lines"),
-        F.when(F.col("starts").isNull(), 0).otherwise(F.size(F.array_distinct(cut))).alias("n_removed"),
-    ).select(*[F.col(f"`{c}`") for c in order], "n_lines", "n_removed")
+        *kept, F.when(text.isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+        F.when(starts.isNull(), 0).otherwise(F.size(F.array_distinct(cut))).alias("n_removed"))

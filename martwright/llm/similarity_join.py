@@ -252,4 +252,5 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     first = materialize(found.groupBy("class_version").agg(F.min(order).alias("first")).select("first.*").select(
         row_key(F.col("version")).alias("_row")), "kept-documents")
     # The rows meet by the key they are made distinct by, so their texts move once.
-    return docs.withColumn("_row", row_key(version)).join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    whole = docs.select(F.struct("*").alias("doc"), row_key(version).alias("_row"))
+    return whole.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select("doc.*")

@@ -15,7 +15,7 @@ PAGE = """<!DOCTYPE html><html><head><title>t</title><style>p{}</style><script>v
 
 
 def _text(html):
-    return extraction.main_texts([extraction.read_page(html)])[0]
+    return extraction.page_text(extraction.read_page(html))
 
 
 def test_markup_names_furniture():
@@ -54,16 +54,31 @@ def test_runs_shared_by_pages_of_a_host_go(spark):
     assert extraction.extract_main_text(pages.limit(0)).count() == 0
 
 
-def test_articles_that_repeat_stay():
+def test_articles_that_repeat_stay(spark):
     page = "<article><p>one two three four five six seven eight</p></article>"
-    assert extraction.main_texts([extraction.read_page(page), extraction.read_page(page + "<p>x</p>")]) == [
+    pages = spark.createDataFrame([(1, page), (2, page + "<p>x</p>")], "page_id long, html string").selectExpr("*", "'' AS url")
+    assert sorted(r.text for r in extraction.extract_main_text(pages).collect()) == [
         "one two three four five six seven eight", "one two three four five six seven eight x"]
 
 
+@pytest.mark.parametrize("partitions", [1, 8, 40])
+def test_a_menu_that_only_repetition_reveals_goes_from_every_page(spark, partitions):
+    menu = "<ul><li>Start here</ul><ul><li>Opening hours and ways to find us</ul>"
+    rows = [(i, "http://shop.example/", f"<html>{menu}<p>Offer {i} of page{i}</p>") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(partitions)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        found = extraction.extract_main_text(pages, slice_chars=100 * partitions).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    # "Offer" follows the menu on every page, so it belongs to the run that repeats.
+    assert sorted(map(tuple, found)) == [(i, "http://shop.example/", f"{i} of page{i}") for i in range(40)]
+
+
 @given(st.lists(st.lists(st.sampled_from("abc"), max_size=12), min_size=1, max_size=5))
-def test_shared_runs_against_brute_force(streams):
-    runs = [{tuple(s[i:i + 3]) for i in range(len(s) - 2)} for s in streams]
-    for k, (stream, found) in enumerate(zip(streams, extraction.shared_runs(streams, 3), strict=True)):
-        others = set().union(*(r for i, r in enumerate(runs) if i != k))
-        hit = {i + j for i in range(len(stream) - 2) if tuple(stream[i:i + 3]) in others for j in range(3)}
-        assert found.tolist() == [i in hit for i in range(len(stream))]
+def test_runs_against_brute_force(streams):
+    runs = [{" ".join(s[i:i + 3]) for i in range(len(s) - 2)} for s in streams]
+    expected = {r: min(2, sum(r in other for other in runs)) for r in set().union(*runs)}
+    found = extraction.count_runs(streams, 3)
+    assert dict(found) == expected and len(found) == len(expected)

@@ -36,3 +36,7 @@ def test_odd_rows(spark):
     assert found == [(0, "p\nq\nr", 3, 0), (1, text, 4, 0), (1, text, 4, 0), (2, "x\ny", 6, 4), (4, "", 1, 0), (9, "", 3, 3)]
     assert remove_repeated_lines(docs).filter("text IS NULL").first().n_lines == 0
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+    other = docs.selectExpr("doc_id", "'a' AS starts", "5 AS cut_id", "text", "6 AS cut_version", "7 AS line", "8 AS same")
+    extended = remove_repeated_lines(other)
+    assert extended.columns == [*other.columns, "n_lines", "n_removed"]
+    assert {(r.starts, r.cut_id, r.cut_version, r.line, r.same) for r in extended.collect()} == {("a", 5, 6, 7, 8)}

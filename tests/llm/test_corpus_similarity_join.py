@@ -64,6 +64,8 @@ def test_one_of_each_class_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, class_id string")
     assert sorted((r.doc_id or 0, r.class_id) for r in keep_one_of_each(docs).collect()) == [(0, "d"), (0, "g"), (1, "b"), (7, "c"), (8, "e")]
     assert keep_one_of_each(docs.limit(0)).count() == 0
+    extended = docs.selectExpr("*", "1 AS _row", "2 AS doc")
+    assert {(r._row, r.doc) for r in keep_one_of_each(extended).collect()} == {(1, 2)}
 
 
 def test_pairs_at_the_threshold_meet():
