@@ -18,13 +18,16 @@ def title_case(c: Column | str) -> Column:
 
     Any character that is neither a letter nor a digit starts a new word and is
     kept as it is, so ``o'brien-SMITH`` becomes ``O'Brien-Smith``. Spark's
-    ``initcap`` splits on spaces only and would give ``O'brien-smith``.
+    ``initcap`` splits on spaces only and would give ``O'brien-smith``. A letter whose
+    upper case is two letters keeps the second one small: ``ßa`` becomes ``Ssa``.
     NULL stays NULL.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(WORD_RUNS), 0)
-    cased = F.transform(runs, lambda w: F.concat(F.upper(F.substring(w, 1, 1)),
-                                                 F.lower(F.substring(w, 2, 1 << 30))))
-    return F.array_join(cased, "")
+    def cased(word: Column) -> Column:
+        first = F.upper(F.substring(word, 1, 1))
+        return F.concat(F.substring(first, 1, 1),
+                        F.lower(F.concat(F.substring(first, 2, 3), F.substring(word, 2, 1 << 30))))
+
+    return F.array_join(F.transform(F.regexp_extract_all(_col(c), F.lit(WORD_RUNS), 0), cased), "")
 
 
 def normalise_postcode(c: Column | str) -> Column:

@@ -10,6 +10,8 @@ named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,7 @@ from martwright.operators.quality import GOOD
 from martwright.plans import audits, cleaning, history, hotspots, incidents, reports, staging, star
 from martwright.plans.lasting import LastingMart, lasting_mart_for
 from martwright.plans.mart import FACT_KEY_DIMENSIONS, base_snapshot, mart_for, refreshed_snapshot
-from martwright.session import run_folder
+from martwright.session import run_folder, work_root
 from martwright.sources.extract import read_extract, write_extract
 from martwright.sources.storage import TableStore
 from martwright.sources.tables import Sources
@@ -46,8 +48,9 @@ def stage_prcs_window(spark: SparkSession, root: str, store: TableStore | None =
     hold every row twice.
     """
     store = store or TableStore(spark, run_folder(spark, "package"))
-    empty = spark.createDataFrame([], star.STAGING_SCHEMA).drop(staging.STAGING_ID)
-    return store.append("package_staging", staging.append_rows(empty, staging.stage_prcs_window(Sources(spark, root))))
+    rows = staging.stage_prcs_window(Sources(spark, root))
+    store.write("package_staging", rows)
+    return store.read_parts("package_staging", rows.schema)
 
 
 def stage_wales_window(spark: SparkSession, root: str) -> DataFrame:
@@ -315,7 +318,10 @@ def report_station_month(spark: SparkSession, root: str) -> DataFrame:
 
 def densify_series(spark: SparkSession, root: str) -> DataFrame:
     """Station by year-month counts with every missing pair filled with zero."""
-    return reports.densified_station_month(reports.station_month(_star_rows(spark, root)))
+    # The stations, the months and the counts all come from the report, so it is written first.
+    report = TableStore(spark, run_folder(spark, "station_month")).write(
+        "station_month", reports.station_month(_star_rows(spark, root)))
+    return reports.densified_station_month(report)
 
 
 def report_resolution_by_region(spark: SparkSession, root: str, crime_types: list[str] | None = None,
@@ -498,8 +504,13 @@ def forecast_station_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_latest_crime_state(spark: SparkSession, root: str) -> DataFrame:
-    """Streaming: latest version of each crime from the change feed."""
-    return feeds.stream_latest_crime_state(spark, root, run_folder(spark, "stream_latest_crime_state"))
+    """Streaming: latest version of each crime from the change feed.
+
+    Checkpoint and state belong to the extract folder, so a later call, also in another
+    session, goes on where the last one stopped.
+    """
+    name = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return feeds.stream_latest_crime_state(spark, root, f"{work_root(spark)}/martwright/streams/latest_crime_state/{name}")
 
 
 def stream_station_day_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -259,8 +259,3 @@ def append_package_staging(store: TableStore, src: Sources, name: str = "package
     numbered = rows.withColumn(STAGING_ID, max_key_of(stored, STAGING_ID) + F.monotonically_increasing_id() + 1)
     store.write(name, numbered.select(STAGING_ID, *STAGING_COLUMNS))
     return store.read_parts(name, schema)
-
-
-def append_rows(current: DataFrame, rows: DataFrame) -> DataFrame:
-    """``INSERT ... SELECT``: a bag union; running it twice stages every row twice."""
-    return current.unionByName(rows, allowMissingColumns=True)

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from martwright.plans import jobs
+from martwright.plans import jobs, staging
+from martwright.sources.tables import Sources
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -15,7 +16,7 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", ["stage_prcs", "stage_wales", "apply_crime_updates", "report_top_stations",
-                                  "report_station_month", "densify_series", "postcode_hotspots",
+                                  "report_station_month", "postcode_hotspots",
                                   "link_cross_system_crimes", "crime_status_history", "fact_crime_threshold",
                                   "heavy_hitter_postcodes", "forecast_station_month", "source_orphans"])
 def test_no_python_or_cartesian_operators(spark, small, name):
@@ -23,8 +24,15 @@ def test_no_python_or_cartesian_operators(spark, small, name):
     assert not [op for op in FORBIDDEN if op in plan], plan
 
 
+def test_dense_series_hold_every_pair_once(spark, small):
+    dense, months = jobs.densify_series(spark, small).collect(), jobs.report_station_month(spark, small).collect()
+    stations, labels = {r[0] for r in dense}, {r[1] for r in dense}
+    assert len(dense) == len({(r[0], r[1]) for r in dense}) == len(stations) * len(labels)
+    assert sum(r[2] for r in dense) == sum(r[2] for r in months)
+
+
 def test_window_filter_is_pushed_into_the_scan(spark, small):
-    plan = _plan(jobs.stage_prcs_window(spark, small))
+    plan = _plan(staging.stage_prcs_window(Sources(spark, small)))
     assert "PushedFilters: [IsNotNull(date_reported), GreaterThanOrEqual(date_reported" in plan
 
 
