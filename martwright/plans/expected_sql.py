@@ -743,3 +743,27 @@ SELECT id AS reported_crime_id, dated AS valid_from, until AS valid_to, known_fr
        next_b::INT AS known_to, state[1] AS date_reported, state[2] AS date_closed, state[3] AS crime_status,
        state[4] AS crime_postcode, state[5] AS fk1_crime_type_id, state[6] AS fk2_station_id
 FROM ends JOIN batches ON b = last_b""", ctes=None)
+
+OFFICER_CASELOAD_SQL = _q("officer_caseload", f"""
+WITH led AS (
+  SELECT DISTINCT 'PRCS' AS source_system, emp_id AS officer_id, reported_crime_id AS id, date_reported AS reported,
+         date_closed AS closed, crime_status AS status
+  FROM pl_reported_crime JOIN pl_work_allocation ON s_reported_crime_id = reported_crime_id
+  JOIN pl_police_employee ON emp_id = lead_police_officer
+  UNION SELECT 'PS_WALES', officer_id, crime_id, reported_date, closed_date, crime_status
+  FROM crime_register JOIN officer ON officer_id = police_id),
+crime AS (SELECT source_system, officer_id, id, reported, CASE WHEN lower(trim(status)) = 'closed' THEN closed END AS until
+          FROM led WHERE reported <= TIMESTAMP '{SNAPSHOT_AT}'
+          AND (lower(trim(status)) IS DISTINCT FROM 'closed' OR closed >= reported)),
+changes AS (SELECT source_system, officer_id, reported AS moment, 1 AS change FROM crime
+            UNION ALL SELECT source_system, officer_id, until, -1 FROM crime WHERE until <= TIMESTAMP '{SNAPSHOT_AT}'),
+moments AS (SELECT source_system, officer_id, moment, sum(sum(change)) OVER (
+              PARTITION BY source_system, officer_id ORDER BY moment) AS held FROM changes
+            GROUP BY source_system, officer_id, moment),
+peaks AS (SELECT source_system, officer_id, max(held) AS peak, arg_max(held, moment) AS now FROM moments GROUP BY ALL),
+firsts AS (SELECT source_system, officer_id, min(moment) AS first_at FROM moments JOIN peaks USING (source_system, officer_id)
+           WHERE held = peak GROUP BY ALL)
+SELECT source_system, officer_id, count(*) AS crimes, any_value(peak)::BIGINT AS peak_open,
+       CASE WHEN any_value(peak) > 0 THEN any_value(first_at) END AS peak_from, any_value(now)::BIGINT AS open_now
+FROM crime JOIN peaks USING (source_system, officer_id) JOIN firsts USING (source_system, officer_id)
+GROUP BY source_system, officer_id""", ctes=None)

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from martwright.operators.layout import rebuild, split_columns, write_partitioned
 from martwright.operators.merge import action_counts
 from martwright.operators.quality import GOOD
-from martwright.plans import audits, cleaning, history, hotspots, incidents, reports, staging, star
+from martwright.plans import audits, caseload, cleaning, emerging, history, hotspots, incidents, reports, staging, star
 from martwright.plans.lasting import LastingMart, lasting_mart_for
 from martwright.plans.mart import FACT_KEY_DIMENSIONS, base_snapshot, mart_for, refreshed_snapshot
 from martwright.session import run_folder, work_root
@@ -478,6 +478,17 @@ def crime_history_as_known(spark: SparkSession, root: str, store: TableStore | N
     return history.crime_history_as_known(store, Sources(spark, root))
 
 
+def officer_caseload(spark: SparkSession, root: str) -> DataFrame:
+    """How many crimes each lead officer had open at worst and at the time of the extract."""
+    return caseload.officer_caseload(Sources(spark, root), history.SNAPSHOT_AT)
+
+
+def emerging_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Postcode zones where crime rose beyond chance in the weeks before the extract."""
+    store = TableStore(spark, run_folder(spark, "emerging_hotspots"))
+    return emerging.emerging_hotspots(store, Sources(spark, root), history.SNAPSHOT_AT)
+
+
 def approx_distinct_postcodes_by_station(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct postcodes per PRCS station (HyperLogLog++)."""
     return hotspots.approx_distinct_postcodes(Sources(spark, root))
