@@ -10,7 +10,7 @@ from martwright.operators.history import type2_history
 from martwright.operators.keys import assign_dense_keys
 from martwright.operators.merge import new_members
 from martwright.sources.storage import TableStore
-from martwright.sources.tables import FEED_TABLE, Sources
+from martwright.sources.tables import FEED_TABLE, SOURCE_SCHEMAS, Sources
 
 # The base extract is a snapshot taken at this moment.
 SNAPSHOT_AT = "2025-01-01 00:00:00"
@@ -49,37 +49,53 @@ def assign_crime_keys(src: Sources) -> DataFrame:
     return keyed1.unionByName(keyed2).select("crime_id", "crime_key", F.col("batch").cast("int"))
 
 
-#: Stored table of what each batch changed in the history: ``change`` is 1 for a period
-#: that the batch added and -1 for one that it withdrew.
-HISTORY_CHANGES = "crime_history_changes"
-
-
-def extend_history(store: TableStore, src: Sources, batch_no: int) -> DataFrame:
-    """Apply one batch to the stored type-2 history and return all stored changes.
-
-    Only crimes with a version in the batch are looked at: their history is derived anew
-    from the versions known by then, and the periods that differ from the stored ones are
-    added to the table. A batch that is already stored changes nothing, so a stopped run
-    can be repeated. Batches are applied in ascending order, 0 (the base extract) first.
+#: Parts by crime of the stored versions and changes; a batch reads only those of its crimes.
+HISTORY_PARTS = 64
+APPLIED = "history_batches"
+_VERSION_SCHEMA = T.StructType([
+    T.StructField("reported_crime_id", T.LongType()), T.StructField("version_at", T.TimestampNTZType()),
+    T.StructField("batch_no", T.IntegerType()), *[SOURCE_SCHEMAS[FEED_TABLE][c] for c in TRACKED]])
+_PERIOD = ["reported_crime_id", "valid_from", "valid_to", *TRACKED]
+_CHANGE_SCHEMA = T.StructType([
+    T.StructField("reported_crime_id", T.LongType()), T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("valid_to", T.TimestampNTZType()), *[SOURCE_SCHEMAS[FEED_TABLE][c] for c in TRACKED],
+    T.StructField("batch_no", T.IntegerType()), T.StructField("change", T.IntegerType())])
+
+
+def extend_history(store: TableStore, src: Sources, batch_no: int) -> bool:
+    """Apply one batch to the stored type-2 history; False if it is applied already.
+
+    The batch's versions are stored beside the earlier ones, split by crime. Only crimes with
+    a version in the batch are looked at: their history is derived anew from their stored
+    versions, and the periods that differ from the stored ones are kept as changes, 1 for a
+    period that the batch added and -1 for one that it withdrew. Both are published together,
+    so a stopped run can be repeated. Batches are applied in ascending order, 0 (the base
+    extract) first.
     """
-    versions = crime_versions(src)
-    touched = versions.filter(F.col("batch_no") == batch_no).select("reported_crime_id").distinct()
+    earlier = store.entries(APPLIED)
+    if f"b{batch_no:06d}" in earlier:
+        return False
+    part = F.pmod(F.xxhash64("reported_crime_id"), F.lit(HISTORY_PARTS))
+    fresh = crime_versions(src).filter(F.col("batch_no") == batch_no)
+    added = store.save_parts("crime_versions", fresh.select(*_VERSION_SCHEMA.fieldNames()), part)
+    known = store.open(list(added.values()), _VERSION_SCHEMA)
+    touched = known.select("reported_crime_id").distinct()
+
+    def stored(kind: str, schema: T.StructType) -> DataFrame:
+        folders = [folder for entry in earlier.values() for number, folder in entry[kind].items() if number in added]
+        return store.open(folders, schema).join(touched, "reported_crime_id", "left_semi")
+
     # Of versions with the same date only the one delivered last counts.
-    known = (versions.filter(F.col("batch_no") <= batch_no).join(touched, "reported_crime_id", "left_semi")
-             .groupBy("reported_crime_id", "version_at")
-             .agg(F.max_by(F.struct(*TRACKED), "batch_no").alias("state"))
-             .select("reported_crime_id", "version_at", "state.*"))
-    periods = type2_history(known, "reported_crime_id", ["version_at"], TRACKED, date_col="version_at").drop("is_current")
-    columns = periods.columns
-    schema = T.StructType([*periods.schema.fields, T.StructField("batch_no", T.IntegerType()),
-                           T.StructField("change", T.IntegerType())])
-    stored = store.read_parts(HISTORY_CHANGES, schema).join(touched, "reported_crime_id", "left_semi")
-    difference = (periods.withColumn("change", F.lit(1))
-                  .unionByName(stored.select(*columns, (-F.col("change")).alias("change")))
-                  .groupBy(*columns).agg(F.sum("change").cast("int").alias("change")).filter("change <> 0"))
-    store.write_version(HISTORY_CHANGES, difference.select(*columns, F.lit(batch_no).alias("batch_no"), "change"),
-                        version=batch_no + 1)
-    return store.read_parts(HISTORY_CHANGES, schema)
+    latest = (known.unionByName(stored("versions", _VERSION_SCHEMA)).groupBy("reported_crime_id", "version_at")
+              .agg(F.max_by(F.struct(*TRACKED), "batch_no").alias("state"))
+              .select("reported_crime_id", "version_at", "state.*"))
+    periods = type2_history(latest, "reported_crime_id", ["version_at"], TRACKED, date_col="version_at")
+    difference = (periods.select(*_PERIOD, F.lit(1).alias("change"))
+                  .unionByName(stored("changes", _CHANGE_SCHEMA).select(*_PERIOD, (-F.col("change")).alias("change")))
+                  .groupBy(*_PERIOD).agg(F.sum("change").cast("int").alias("change")).filter("change <> 0"))
+    changes = store.save_parts("crime_history_changes",
+                               difference.select(*_PERIOD, F.lit(batch_no).alias("batch_no"), "change"), part)
+    return store.publish_entry(APPLIED, f"b{batch_no:06d}", {"versions": added, "changes": changes})
 
 
 def crime_history_as_known(store: TableStore, src: Sources) -> DataFrame:
@@ -91,8 +107,9 @@ def crime_history_as_known(store: TableStore, src: Sources) -> DataFrame:
     # One number per weekly batch.
     batches = sorted(r[0] for r in src.raw(FEED_TABLE).select("batch_no").distinct().collect())
     for batch_no in [0, *batches]:
-        changes = extend_history(store, src, batch_no)
-    period = ["reported_crime_id", "valid_from", "valid_to", *TRACKED]
-    next_change = F.lead("batch_no").over(Window.partitionBy(*period).orderBy("batch_no"))
+        extend_history(store, src, batch_no)
+    folders = [folder for entry in store.entries(APPLIED).values() for folder in entry["changes"].values()]
+    changes = store.open(folders, _CHANGE_SCHEMA)
+    next_change = F.lead("batch_no").over(Window.partitionBy(*_PERIOD).orderBy("batch_no"))
     return changes.withColumn("known_to", next_change).filter("change = 1").select(
         "reported_crime_id", "valid_from", "valid_to", F.col("batch_no").alias("known_from"), "known_to", *TRACKED)
