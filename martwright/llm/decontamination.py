@@ -17,11 +17,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.tables import add_results, with_outputs
+from martwright.llm.tables import add_results, materialize, with_outputs
 
 WINDOW = 10
-#: Bytes of benchmark text in one automaton. A larger benchmark is searched for in several passes.
-BLOCK_BYTES = 16_000_000
+#: Characters of benchmark text in one automaton, which needs some 400 times as much memory in each
+#: worker. A larger benchmark is searched for in several passes.
+BLOCK_CHARS = 1_000_000
 OUTPUT = "benchmark"
 OUTPUT_TYPE = "struct<n_words: bigint, n_hit: bigint, items: array<string>, spans: array<struct<start: bigint, stop: bigint>>>"
 _ARROW_TYPE = pa.struct([
@@ -129,7 +130,7 @@ def _blocks(benchmark: DataFrame, limit: int) -> Iterator[tuple[tuple[str, str],
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, keep_text: bool = True,
-                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                   block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` plus a struct ``benchmark``: n_words, n_hit, the items found and the spans hit.
 
     A document word is hit if it lies in an occurrence of any window; spans give the
@@ -140,12 +141,14 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     """
     docs = with_outputs(docs, [OUTPUT])
     context = docs.sparkSession.sparkContext
-    blocks = _blocks(benchmark, block_bytes)
+    blocks = _blocks(benchmark, block_chars)
     block = next(blocks)
     while block is not None:
         following = next(blocks, None)
         docs = add_results(docs, OUTPUT, OUTPUT_TYPE, _ARROW_TYPE, _scan(context.broadcast(block), window),
                            drop=() if keep_text or following else ("text",))
+        if following:  # written out, so that no worker holds two automata
+            docs = materialize(docs, "benchmark-pass")
         block = following
     return docs
 

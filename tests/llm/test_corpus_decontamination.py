@@ -48,7 +48,7 @@ def test_documents_in_one_and_several_passes(spark):
             (5, "it is ONLY, short", "b"), (5, "it is ONLY, short", "b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, benchmark string")
     once = sorted(d.find_benchmark(docs, benchmark).collect())
-    assert once == sorted(d.find_benchmark(docs, benchmark, block_bytes=20).collect())
+    assert once == sorted(d.find_benchmark(docs, benchmark, block_chars=20).collect())
     found = {r.doc_id: r.benchmark for r in once}
     assert (found[1]["items"], found[1].n_hit, found[1].n_words) == (["1", "12", "4"][:2], 24, 26)
     assert [rows[0][1].encode()[s.start:s.stop].decode() for s in found[1].spans] == [quote.upper()[:-1], other[:-1]]
