@@ -90,13 +90,13 @@ def officer_mismatch_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def split_good_bad(spark: SparkSession, root: str) -> DataFrame:
     """Every staging row with its four quality-rule flags and its class (good, bad, unclassified)."""
-    return base_snapshot(spark, root).table("classified").select(
+    return base_snapshot(spark, root).classified().select(
         *staging.STAGING_COLUMNS, *cleaning.RULES, cleaning.QUALITY_CLASS)
 
 
 def quality_rule_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows breaking each quality rule and rows in each class, all metrics present."""
-    return cleaning.quality_rule_counts(base_snapshot(spark, root).table("classified"))
+    return cleaning.quality_rule_counts(base_snapshot(spark, root).classified())
 
 
 def repair_bad_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -274,7 +274,7 @@ def trace_lost_crimes(spark: SparkSession, root: str) -> DataFrame:
     """Source crimes that never reach the mart, and why; fails if any crime is unaccounted for."""
     src, snap = Sources(spark, root), base_snapshot(spark, root)
     lost = TableStore(spark, run_folder(spark, "lost")).write(
-        "lost_crimes", audits.lost_crimes(src, snap.table("classified")))
+        "lost_crimes", audits.lost_crimes(src, snap.classified()))
     audits.check_all_crimes_accounted(src, lost, snap.table("conformed"))
     return lost
 
@@ -360,7 +360,7 @@ def dashboard_selection(spark: SparkSession, root: str, crime_types: list[str] |
 
 def time_to_resolution_curve(spark: SparkSession, root: str) -> DataFrame:
     """Share of crimes still open after each number of days, per source system and region."""
-    return reports.time_to_resolution_curve(base_snapshot(spark, root).table("classified"), history.SNAPSHOT_AT)
+    return reports.time_to_resolution_curve(base_snapshot(spark, root).classified(), history.SNAPSHOT_AT)
 
 
 def resolved_histogram(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.constraints import key_orphans, primary_key_violations, union_all
-from martwright.operators.quality import BAD, GOOD
+from martwright.operators.quality import BAD, GOOD, UNCLASSIFIED
 from martwright.plans import cleaning, staging, star
 from martwright.session import work_root
 from martwright.sources.storage import HadoopFiles, TableStore, empty_table
@@ -65,9 +65,13 @@ class MartSnapshot:
         return df
 
     def quality_class(self, cls: str) -> DataFrame:
-        """Good, bad (quarantine) or unclassified rows of the run's staging."""
+        """Good or bad (quarantine) rows of the run's staging."""
         return self.table(CLASSIFIED).filter(F.col(cleaning.QUALITY_CLASS) == cls)
 
+    def classified(self) -> DataFrame:
+        """All rows of the run's staging with their class, unclassified ones from outside the mart included."""
+        return self.table(CLASSIFIED).unionByName(outside_store(self.store).open(self.folders[UNCLASSIFIED]))
+
     def conform_actions(self) -> DataFrame:
         return self.store.open(self.folders["conformed"]).select(*star.CONFORM_KEY, star.MERGE_ACTION)
 
@@ -87,6 +91,11 @@ class MartSnapshot:
         return v
 
 
+def outside_store(store: TableStore) -> TableStore:
+    """The folder beside a mart for staging rows that must not enter it."""
+    return TableStore(store.spark, f"{store.root}-left-out")
+
+
 class CrimeMart:
     """A crime mart kept in a table store under ``root``."""
 
@@ -154,7 +163,11 @@ class CrimeMart:
         rows = staged(prev, write) if callable(staged) else staged
         staging_now = write("staging", staging.upsert_staging(
             self._current(start, "staging", star.STAGING_SCHEMA), rows))
-        classified = write(CLASSIFIED, cleaning.split_good_bad(staging_now), partition_by=[cleaning.QUALITY_CLASS])
+        split = cleaning.split_good_bad(staging_now)
+        classified = write(CLASSIFIED, split.filter(F.col(cleaning.QUALITY_CLASS) != UNCLASSIFIED),
+                           partition_by=[cleaning.QUALITY_CLASS])
+        left_out = split.filter(F.col(cleaning.QUALITY_CLASS) == UNCLASSIFIED)
+        written[UNCLASSIFIED] = outside_store(self.store).save(UNCLASSIFIED, left_out)
         good = classified.filter(F.col(cleaning.QUALITY_CLASS) == GOOD)
         bad = classified.filter(F.col(cleaning.QUALITY_CLASS) == BAD)
         repaired = write("repaired", cleaning.repair_bad_rows(bad, self.seed))

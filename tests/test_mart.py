@@ -36,7 +36,8 @@ def test_load_laws_and_rerun(spark, small):
     assert view.agg(F.sum("total_crime")).first()[0] == conformed
     assert view.filter(F.col("resolved_crime") + F.col("unresolved_crime") > F.col("total_crime")).count() == 0
     assert fact_orphans(first.fact(), first.dims()).count() == 0
-    classes = {r.quality_class: r["count"] for r in first.table("classified").groupBy("quality_class").count().collect()}
+    classes = {r.quality_class: r["count"] for r in first.classified().groupBy("quality_class").count().collect()}
+    assert classes["unclassified"] and not first.quality_class("unclassified").count()
     assert sum(classes.values()) == first.table("staging").count()
 
     second = mart.load_base(src)
