@@ -31,9 +31,19 @@ _SYMBOLS = b"#*$%&|<>"
 _SPACE = b" \t\n\x0b\x0c\r"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEPARATORS = frozenset(["|", "»", "«", "›", "‹", "•", "·", ">", "/"])
+#: Phrases of site notices, by language.
+_BOILERPLATE_PHRASES = {
+    "en": ["all rights reserved", "privacy policy", "terms of use", "terms of service", "accept cookies", "use cookies",
+           "uses cookies", "enable javascript", "sign up for our newsletter", "subscribe to our", "log in or register"],
+    "fr": ["tous droits réservés", "politique de confidentialité", "conditions d'utilisation", "accepter les cookies",
+           "utilise des cookies", "utilisons des cookies", "activer javascript", "abonnez-vous à notre"],
+    "de": ["alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "cookies akzeptieren",
+           "verwendet cookies", "verwenden cookies", "javascript aktivieren", "abonnieren sie unseren"],
+    "es": ["todos los derechos reservados", "política de privacidad", "condiciones de uso", "aceptar cookies",
+           "utiliza cookies", "utilizamos cookies", "activar javascript", "suscríbete a nuestro"],
+}
 _BOILERPLATE = re.compile(
-    r"\b(?:all rights reserved|privacy policy|terms of (?:use|service)|(?:accept|use|uses) cookies|"
-    r"enable javascript|sign up for our newsletter|subscribe to our|log in or register)\b", re.IGNORECASE)
+    r"\b(?:" + "|".join(re.escape(p) for phrases in _BOILERPLATE_PHRASES.values() for p in phrases) + r")\b", re.IGNORECASE)
 
 
 @dataclass(frozen=True)

@@ -23,6 +23,10 @@ def test_lines():
     assert not passes("the the the the the end.")
     assert not passes("a### b$$$ c%%% d&&&")
     assert not passes("We use cookies to improve this site.")
+    assert not passes("© 2024 Le Journal. Tous droits réservés.")
+    assert not passes("Wir verwenden Cookies, um diese Seite zu verbessern.")
+    assert not passes("Utilizamos cookies para mejorar este sitio.")
+    assert passes("Die Rechte der Leser sind hier nicht das Thema.")
 
 
 @given(st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=40), st.integers(1, 9))
