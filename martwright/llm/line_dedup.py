@@ -8,10 +8,10 @@ DataFrame functions only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.tables import fingerprint, materialize, with_outputs
+from martwright.llm.tables import fingerprint, mark_partners, materialize, with_outputs
 
 WINDOW = 3
 OUTPUTS = ["text", "n_lines", "n_removed"]
@@ -39,23 +39,34 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     get the same result. Existing columns named n_lines or n_removed are replaced;
     all others pass through. An empty table gives no rows.
     """
-    repeated = materialize(_windows(docs).groupBy("same").agg(
+    windows = materialize(_windows(docs), "windows")
+    repeated = materialize(windows.groupBy("same").agg(
         F.count("*").alias("n"), F.min("place").alias("first")).filter("n > 1").select("same", "first"),
         "repeated-windows")
-    later = _windows(docs).join(repeated, "same").filter(~F.col("place").eqNullSafe(F.col("first")))
+    same = [F.col("same")]
+    found = mark_partners(windows, same, repeated, same).filter("partner").select("row.*")
+    later = found.join(repeated, "same").filter(~F.col("place").eqNullSafe(F.col("first")))
     covered = materialize(later.groupBy("place.doc_id", "place.version").agg(
-        F.collect_set("place.line").alias("starts")).select(
-        F.col("doc_id").alias("cut_id"), F.col("version").alias("cut_version"), "starts"), "covered-lines")
+        F.collect_set("place.line").alias("starts")), "covered-lines")
 
-    lines, starts = F.split("d.text", "\n"), F.col("c.starts")
+    # Only documents that lose lines take part in the join; the texts of all others stay where they are.
+    text, version = F.col("row.text"), F.xxhash64("row.text")
+    marked = mark_partners(with_outputs(docs, OUTPUTS[1:]), [F.col("doc_id"), F.xxhash64("text")],
+                           covered, [F.col("doc_id"), F.col("version")])
+    joined = marked.filter("partner").join(
+        covered, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (version == F.col("version")), "left")
+    return _without(joined, text, F.col("starts")).unionByName(
+        _without(marked.filter("NOT partner"), text, F.lit(None).cast("array<int>")))
+
+
+def _without(rows: DataFrame, text: Column, starts: Column) -> DataFrame:
+    """The documents in ``row`` without the windows at ``starts`` (null: none), and their counts of lines."""
+    lines = F.split(text, "\n")
     cut = F.flatten(F.transform(starts, lambda s: F.sequence(s, s + WINDOW - 1)))
     places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
     rest = F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
-    text = F.col("d.text")
-    kept = [F.when(starts.isNull(), text).otherwise(rest).alias(c) if c == "text" else F.col(f"d.`{c}`")
-            for c in with_outputs(docs, OUTPUTS[1:]).columns]
-    joined = docs.alias("d").join(covered.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.cut_id")) & (
-        F.xxhash64("d.text") == F.col("c.cut_version")), "left")
-    return joined.select(
+    kept = [F.when(starts.isNull(), text).otherwise(rest).alias(c) if c == "text" else F.col(f"row.`{c}`")
+            for c in rows.schema["row"].dataType.names]
+    return rows.select(
         *kept, F.when(text.isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
         F.when(starts.isNull(), 0).otherwise(F.size(F.array_distinct(cut))).alias("n_removed"))

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from martwright.session import run_folder
 
 
+#: Words of 64 bits in the map of hashed keys that joins broadcast: about 40 MB when full.
+MAP_WORDS = 2 ** 20
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -31,6 +35,26 @@ def fingerprint(*columns: Column) -> Column:
     return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit("second"), *columns).alias("b"))
 
 
+def mark_partners(rows: DataFrame, keys: list[Column], partners: DataFrame, partner_keys: list[Column]) -> DataFrame:
+    """Each row as a struct ``row``, and in ``partner`` whether ``partners`` may hold its keys; False is certain.
+
+    Rows without a partner can so skip a join and the shuffle before it. The hashed
+    keys set bits in a map that is broadcast; its size is fixed by ``MAP_WORDS``. In a
+    map that is full every row may have a partner, and the join sorts them out. Null
+    keys equal each other.
+    """
+    def word(columns: list[Column]) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(MAP_WORDS)).alias("word")
+
+    def bit(columns: list[Column]) -> Column:
+        place = F.pmod(F.xxhash64(F.lit("bit"), *columns), F.lit(64)).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place).alias("bit")
+
+    words = partners.select(word(partner_keys), bit(partner_keys)).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    marked = rows.select(F.struct("*").alias("row"), word(keys), bit(keys)).join(F.broadcast(words), "word", "left")
+    return marked.select("row", F.coalesce(F.col("bits").bitwiseAND(F.col("bit")) != 0, F.lit(False)).alias("partner"))
+
+
 def with_outputs(df: DataFrame, outputs: list[str]) -> DataFrame:
     """``df`` without columns that an operator is about to add, so the operator's values win."""
     taken = {name.lower() for name in outputs}
