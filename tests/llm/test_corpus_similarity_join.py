@@ -7,7 +7,15 @@ import random
 import numpy as np
 import pytest
 
-from martwright.llm.similarity_join import RUNS, SIMILARITY, keep_one_of_each, near_duplicates, sampled_buckets
+from martwright.llm.similarity_join import (
+    RECALL,
+    SIMILARITY,
+    alike,
+    keep_one_of_each,
+    near_duplicates,
+    runs_for,
+    sampled_buckets,
+)
 
 
 def _shingles(text):
@@ -53,7 +61,7 @@ def _corpus(seed):
 def test_against_all_pairs(spark, bucket_size):
     rows = _corpus(7)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, version string")
-    found = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(docs, runs=16, bucket_size=bucket_size).collect()}
+    found = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(docs, recall=0.9999999, bucket_size=bucket_size).collect()}
     assert found == _brute(rows)
 
 
@@ -71,11 +79,25 @@ def test_one_of_each_class_stays(spark):
 def test_pairs_at_the_threshold_meet():
     """A text and its first four fifths are the hardest pair: few shingles in common for their similarity."""
     draw, pairs = np.random.default_rng(3), 20_000
-    missed = missed_in_split = 0
+    missed = unlike = 0
     for _ in range(pairs):
         tokens = draw.integers(0, 2 ** 64, 100, np.uint64)
-        (first, parts), (other, other_parts) = (sampled_buckets(np.sort(t), SIMILARITY, RUNS) for t in (tokens, tokens[:80]))
-        missed += not set(first) & set(other)
-        missed_in_split += not set().union(*parts) & set().union(*other_parts)
+        first, other = (sampled_buckets(np.sort(t), SIMILARITY, runs_for(RECALL)) for t in (tokens, tokens[:80]))
+        missed += not set(first.tolist()) & set(other.tolist())
+        sketches = [np.sort(t >> np.uint64(32)).astype(np.uint32).view(np.int32)[:48] for t in (tokens, tokens[:80])]
+        unlike += not alike(1, np.zeros(2), sketches, [np.array([1])] * 2).all()
     assert missed <= 0.001 * pairs
-    assert missed_in_split <= 0.001 * pairs
+    assert unlike <= 0.0005 * pairs
+
+
+def test_pairs_at_the_threshold_survive_splits(spark):
+    """All texts share a passage, so its buckets hold every text and are split; the pairs are made up to be at 0.8."""
+    draw, pairs = random.Random(11), 1500
+    passage = [f"p{i}" for i in range(24)]
+    rows = []
+    for pair in range(pairs):
+        text = passage + [f"w{draw.randrange(10 ** 9)}" for _ in range(80)]
+        rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join(text[:84]))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), bucket_size=100).collect()
+    assert len(found) == 2 * pairs and all(r.class_id == r.doc_id // 2 * 2 for r in found if r.doc_id % 2 == 0)
+    assert sum(r.n_links == 1 and r.class_id == r.doc_id - 1 for r in found if r.doc_id % 2) >= 0.998 * pairs
