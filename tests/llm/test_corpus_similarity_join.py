@@ -100,4 +100,4 @@ def test_pairs_at_the_threshold_survive_splits(spark):
         rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join(text[:84]))]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), bucket_size=100).collect()
     assert len(found) == 2 * pairs and all(r.class_id == r.doc_id // 2 * 2 for r in found if r.doc_id % 2 == 0)
-    assert sum(r.n_links == 1 and r.class_id == r.doc_id - 1 for r in found if r.doc_id % 2) >= 0.998 * pairs
+    assert sum(r.n_links == 1 and r.class_id == r.doc_id - 1 for r in found if r.doc_id % 2) >= 0.999 * pairs
