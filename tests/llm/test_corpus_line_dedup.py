@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from martwright.llm import tables
 from martwright.llm.line_dedup import remove_repeated_lines
 
 
@@ -20,7 +23,10 @@ def _brute(rows):
     return results
 
 
-def test_against_a_plain_loop(spark):
+@pytest.mark.parametrize("words", [tables.MAP_WORDS, 1])
+def test_against_a_plain_loop(spark, monkeypatch, words):
+    """With a map of one word nearly every key seems to have a partner, and only the joins tell."""
+    monkeypatch.setattr(tables, "MAP_WORDS", words)
     draw = random.Random(3)
     rows = [(i, "\n".join(draw.choice(["a", "b", "", "c c", "é"]) for _ in range(draw.randint(1, 9)))) for i in range(80)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from martwright.llm import tables
 from martwright.llm.similarity_join import (
     RECALL,
     SIMILARITY,
@@ -65,7 +66,9 @@ def test_against_all_pairs(spark, bucket_size):
     assert found == _brute(rows)
 
 
-def test_one_of_each_class_stays(spark):
+@pytest.mark.parametrize("words", [tables.MAP_WORDS, 1])
+def test_one_of_each_class_stays(spark, monkeypatch, words):
+    monkeypatch.setattr(tables, "MAP_WORDS", words)
     text = " ".join(f"word{i}" for i in range(60))
     rows = [(3, text, "a"), (1, text + " end", "b"), (1, text + " end", "b"), (7, "something else", "c"), (None, "lone text", "d"), (None, "other text", "g"),
             (8, None, "e"), (9, "", "f")]
