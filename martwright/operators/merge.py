@@ -31,7 +31,8 @@ def _key_condition(left: DataFrame, right_prefix: str, keys: Sequence[str], null
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
            update_cols: Sequence[str] | None = None, null_safe: bool = True,
-           action_col: str | None = None, keep_if: Column | None = None) -> DataFrame:
+           action_col: str | None = None, keep_if: Column | None = None,
+           hold_if: Column | None = None, unnamed_action: str = ACTION_KEPT) -> DataFrame:
     """Update matched rows, insert new keys, keep target-only rows.
 
     ``source`` must hold at most one row per key. Matched rows take every
@@ -40,7 +41,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     when ``keep_if`` (a condition on target columns) is given, only for rows
     where it holds. Inserted rows take all shared columns from the source;
     target columns the source lacks (a surrogate key, say) are NULL for them.
-    With ``action_col`` each row says whether it was inserted, matched or kept.
+    With ``action_col`` each row says whether it was inserted, matched or kept. A source
+    row for which ``hold_if`` (a condition on source columns) holds changes and inserts
+    nothing; its target row counts as kept, one that the source does not name as ``unnamed_action``.
     """
     keys = list(keys)
     shared = [c for c in target.columns if c in source.columns]
@@ -49,8 +52,11 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     update = set(update_cols)
 
     t = target.withColumn(_IN_T, F.lit(True))
-    s = source.select(*[F.col(c).alias(_SRC + c) for c in shared]).withColumn(_IN_S, F.lit(True))
+    applies = F.lit(True) if hold_if is None else ~F.coalesce(hold_if, F.lit(False))
+    s = source.select(*[F.col(c).alias(_SRC + c) for c in shared], applies.alias(_IN_S))
     joined = t.join(s, _key_condition(t, _SRC, keys, null_safe), "full_outer")
+    if hold_if is not None:
+        joined = joined.filter(F.col(_IN_T).isNotNull() | F.col(_IN_S))
     in_t = F.coalesce(F.col(_IN_T), F.lit(False))
     in_s = F.coalesce(F.col(_IN_S), F.lit(False))
 
@@ -69,6 +75,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     if action_col:
         out.append(F.when(~in_t, F.lit(ACTION_INSERTED))
                    .when(in_s, F.lit(ACTION_MATCHED))
+                   .when(F.col(_IN_S).isNull(), F.lit(unnamed_action))
                    .otherwise(F.lit(ACTION_KEPT)).alias(action_col))
     return joined.select(*out)
 

@@ -221,12 +221,12 @@ def reporting_view(spark: SparkSession, root: str) -> DataFrame:
 
 def build_crime_mart(spark: SparkSession, root: str) -> DataFrame:
     """Full load of both systems; the reporting view of the new mart."""
-    return base_snapshot(spark, root).view()
+    return base_snapshot(spark, root).complete().view()
 
 
 def incremental_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Second load from the change feed; the reporting view after the refresh."""
-    return refreshed_snapshot(spark, root).view()
+    return refreshed_snapshot(spark, root).complete().view()
 
 
 def refresh_mart_by_batch(spark: SparkSession, root: str, mart: LastingMart | None = None) -> DataFrame:
@@ -267,7 +267,8 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def check_widths(spark: SparkSession, root: str) -> DataFrame:
     """Dimension values longer than their declared widths in bytes, never truncated."""
-    return audits.check_widths(refreshed_snapshot(spark, root).dims())
+    snap = refreshed_snapshot(spark, root)
+    return audits.check_widths({name: snap.table(name) for name in audits.DIMENSION_WIDTHS})
 
 
 def trace_lost_crimes(spark: SparkSession, root: str) -> DataFrame:

@@ -185,7 +185,9 @@ def stage_feed(src: Sources) -> DataFrame:
 
 def stage_feed_rows(src: Sources, feed: DataFrame) -> DataFrame:
     """Stage the latest version per crime of ``feed`` against the lookups of ``src``."""
-    officers = lead_officers(src["pl_work_allocation"], src["pl_police_employee"])
+    named = feed.select(F.col("reported_crime_id").alias("_named")).distinct()
+    allocated = src["pl_work_allocation"].join(named, F.col("s_reported_crime_id") == F.col("_named"), "left_semi")
+    officers = lead_officers(allocated, src["pl_police_employee"])
     latest = latest_feed_versions(blank_to_null(feed))
     return stage_prcs_rows(latest, src["pl_crime_type"], src["pl_station"], src["pl_area"], officers)
 

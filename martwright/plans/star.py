@@ -22,8 +22,8 @@ from martwright.operators.keys import (
     key_new_rows,
     max_key_of,
 )
-from martwright.operators.merge import new_members, upsert
-from martwright.plans.staging import STAGING_COLUMNS, crime_key
+from martwright.operators.merge import ACTION_MATCHED, new_members, upsert
+from martwright.plans.staging import PRCS, STAGING_COLUMNS, crime_key
 
 LONG, INT, STR, TS = T.LongType(), T.IntegerType(), T.StringType(), T.TimestampNTZType()
 
@@ -112,6 +112,25 @@ def conform(current: DataFrame, formatted: DataFrame, origin: str = "base") -> D
                          F.coalesce(F.col(ORIGIN), F.lit(origin)).alias(ORIGIN), MERGE_ACTION)
 
 
+def conform_changes(current: DataFrame, formatted: DataFrame, left_out: DataFrame) -> DataFrame:
+    """Merge a refresh into the conformed table by the rows of its changed PRCS crimes alone.
+
+    The result equals :func:`conform` over the whole staging table: crimes the feed does not
+    name are in it as before, so they count as matched. ``left_out`` are changed crimes whose
+    latest row is unclassified; their conformed rows stay. Wales crimes skip the join.
+    """
+    held = F.col("_held")
+    changes = formatted.select(*STAGING_COLUMNS, F.lit(False).alias("_held")).unionByName(
+        left_out.select(*STAGING_COLUMNS, F.lit(True).alias("_held")))
+    from_feed = F.col("source_system") == PRCS
+    merged = upsert(current.filter(from_feed).select(*STAGING_COLUMNS, ORIGIN), changes, CONFORM_KEY,
+                    update_cols=CONFORM_UPDATES, action_col=MERGE_ACTION, keep_if=F.col(ORIGIN) == F.lit("base"),
+                    hold_if=held, unnamed_action=ACTION_MATCHED)
+    others = current.filter(~from_feed).select(*STAGING_COLUMNS, ORIGIN, F.lit(ACTION_MATCHED).alias(MERGE_ACTION))
+    return merged.unionByName(others).select(crime_key().alias("gb_id"), *STAGING_COLUMNS,
+                                             F.coalesce(F.col(ORIGIN), F.lit("feed")).alias(ORIGIN), MERGE_ACTION)
+
+
 # ---------------------------------------------------------------- transforms
 
 def location_rows(conformed: DataFrame) -> DataFrame:
@@ -262,9 +281,6 @@ def resolve_keys(conformed: DataFrame, dims: dict[str, DataFrame], type_dim: str
                     "station_id", "station_name", "crime_type", "crime_severity", "crime_status",
                     get_year("report_date").alias("_y"), get_month("report_date").alias("_m"),
                     get_day("report_date").alias("_d"), get_quarter("report_date").alias("_q"))
-    rows = _null_safe_join(rows, loc, [(F.col("region_id"), "_l_rid"), (F.col("region_name"), "_l_rname"),
-                                       (F.col("crime_location"), "_l_area"), (F.col("station_name"), "_l_city"),
-                                       (F.col("source_system"), "_l_src")])
     rows = _null_safe_join(rows, tim, [(F.col("_y"), "_t_y"), (F.col("_m"), "_t_m"), (F.col("_d"), "_t_d"),
                                        (F.col("_q"), "_t_q")])
     type_pairs = [(F.col("crime_type"), "_y_name"), (F.lit(None).cast("string"), "_y_cat"),
@@ -284,6 +300,10 @@ def resolve_keys(conformed: DataFrame, dims: dict[str, DataFrame], type_dim: str
         rows = rows.join(periods, [F.col("station_id") == F.col("_s_id"), F.col("source_system") == F.col("_s_src"),
                                    started, F.col("_s_to").isNull() | (at < F.col("_s_to"))], "left")
     rows = _null_safe_join(rows, sts, [(F.col("crime_status"), "_u_status"), (F.col("source_system"), "_u_src")])
+    # Location, the largest dimension, comes last: if its join has to move the crimes, the other members are keys by then.
+    rows = _null_safe_join(rows, loc, [(F.col("region_id"), "_l_rid"), (F.col("region_name"), "_l_rname"),
+                                       (F.col("crime_location"), "_l_area"), (F.col("station_name"), "_l_city"),
+                                       (F.col("source_system"), "_l_src")])
     return rows.select("crime_id", "source_system", "crime_status", F.col("_y_sev").alias("type_severity"),
                        *FACT_KEYS)
 

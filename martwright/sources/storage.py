@@ -183,10 +183,7 @@ class TableStore:
         """Publish ``df`` as ``version`` of ``name`` unless that version is already published."""
         if self._published_dir(name, version) is None:
             self.save(name, df, version, partition_by)
-        reader = self.spark.read
-        if not partition_by:
-            reader = reader.schema(df.schema)
-        return reader.parquet(self.snapshot_path(name, version))
+        return self.spark.read.schema(df.schema).parquet(self.snapshot_path(name, version))
 
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Publish ``df`` as the next snapshot of ``name`` and return it read back."""

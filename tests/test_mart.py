@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.plans import jobs, staging, star
+from martwright.plans import cleaning, jobs, staging, star
 from martwright.plans.lasting import LastingMart
 from martwright.plans.mart import CrimeMart, fact_orphans
 from martwright.sources.tables import Sources
@@ -175,6 +175,40 @@ def test_two_sessions_apply_a_small_batch_once(spark, small, weekly):
     assert len(kept) >= 7
 
 
+def test_a_refresh_by_changed_crimes_equals_one_by_all(spark, small, loaded):
+    base, refreshed = loaded[1], loaded[2]
+    stored = base.store.open(base.folders["conformed"])
+    split = cleaning.split_good_bad(refreshed.table("staging"))
+    formatted = cleaning.format_names(
+        split.filter("quality_class = 'good'"), cleaning.repair_bad_rows(split.filter("quality_class = 'bad'")))
+    whole = star.conform(stored, formatted, origin="feed")
+    assert _bag(refreshed.store.open(refreshed.folders["conformed"])) == _bag(whole)
+    assert refreshed.classified().count() < split.count() / 2
+
+
+def test_changes_that_are_left_out_keep_the_conformed_row(spark):
+    row = dict.fromkeys(staging.STAGING_COLUMNS) | {"source_system": "PRCS"}
+
+    def rows(**named):
+        return spark.createDataFrame(
+            [row | {"crime_id": int(k[1:]), "crime_type": v} for k, v in named.items()], star.STAGING_SCHEMA)
+
+    current = rows(c1="Fraud", c2="Fraud", c3="Fraud").withColumn("origin", F.lit("base"))
+    merged = star.conform_changes(current, rows(c2="Arson", c5="Arson"), rows(c3="Theft", c4="Theft"))
+    assert sorted(tuple(r) for r in merged.select("crime_id", "crime_type", "merge_action").collect()) == [
+        (1, "Fraud", "matched"), (2, "Arson", "matched"), (3, "Fraud", "kept"), (5, "Arson", "inserted")]
+
+
+def test_a_report_writes_only_the_tables_it_needs(spark, small):
+    mart = CrimeMart(spark, tempfile.mkdtemp(prefix="mart-test-", dir="/tmp"))
+    base = mart.load_base(Sources(spark, small))
+    refreshed = mart.apply_feed(Sources(spark, small))
+    assert refreshed.view().count() and mart.store.versions("fact_crime") == [2]
+    assert not mart.store.versions("transform_time") and not mart.store.versions("dim_crime_type_per_crime")
+    base.complete()
+    assert mart.store.versions("fact_crime") == [1, 2] and mart.store.versions("transform_time") == [1]
+
+
 def test_crime_keys_tell_systems_and_missing_ids_apart(spark):
     rows = spark.createDataFrame(
         [(None, "PRCS"), (None, "PS_WALES"), (0, "PRCS"), (0, "PS_WALES"), (1, "PRCS"), (-1, "PS_WALES"), (-1, "PRCS")],
