@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A run of letters and digits in any script, or a run of anything else.
 WORD_RUNS = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
+PLAIN_WORDS = r"\A[A-Za-z0-9 ]*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -27,7 +28,9 @@ def title_case(c: Column | str) -> Column:
         return F.concat(F.substring(first, 1, 1),
                         F.lower(F.concat(F.substring(first, 2, 3), F.substring(word, 2, 1 << 30))))
 
-    return F.array_join(F.transform(F.regexp_extract_all(_col(c), F.lit(WORD_RUNS), 0), cased), "")
+    any_text = F.array_join(F.transform(F.regexp_extract_all(_col(c), F.lit(WORD_RUNS), 0), cased), "")
+    # Most names are plain words, for which initcap does the same at a fraction of the time.
+    return F.when(_col(c).rlike(PLAIN_WORDS), F.initcap(_col(c))).otherwise(any_text)
 
 
 def normalise_postcode(c: Column | str) -> Column:

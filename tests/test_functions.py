@@ -30,6 +30,13 @@ def test_title_case_starts_a_word_after_any_non_alphanumeric(spark):
     assert [r.t for r in df.collect()] == ["O'Brien-Smith", "Ann  Lee", None, "École D'Été 3rd", "Kestrel Moor", ""]
 
 
+def test_title_case_splits_only_mixed_names_into_words(spark):
+    df = spark.createDataFrame([("KESTREL moor 3RD",), ("a\tb",), ("ab\n",)], "s string")
+    assert [r.t for r in df.select(title_case("s").alias("t")).collect()] == ["Kestrel Moor 3rd", "A\tB", "Ab\n"]
+    # The quick way for plain names is part of the expression.
+    assert "initcap" in str(title_case("s"))
+
+
 def test_title_case_is_idempotent_and_ignores_input_case(spark):
     df = spark.createDataFrame([("mIxEd-case o'NEIL",), ("MIXED-CASE O'neil",)], "s string")
     out = df.select(title_case("s").alias("a"), title_case(title_case("s")).alias("b")).collect()
