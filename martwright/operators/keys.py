@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.merge import new_members
-from martwright.session import run_folder
+from martwright.session import COMPRESSION, run_folder
 
 _PART = "_mw_range"
 _LOCAL = "_mw_local"
@@ -29,26 +29,31 @@ def _orders(order_cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_cols]
 
 
+def into_ranges(df: DataFrame, order_cols: Sequence[str | Column], num_partitions: int | None = None) -> DataFrame:
+    """Deal the rows over ascending ranges of ``order_cols``; rows equal in them stay together."""
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *_orders(order_cols))
+
+
 def assign_dense_keys(df: DataFrame, key_col: str, order_cols: Sequence[str | Column],
-                      start: int | Column = 0, num_partitions: int | None = None) -> DataFrame:
+                      start: int | Column = 0, num_partitions: int | None = None, in_ranges: bool = False) -> DataFrame:
     """Add ``key_col`` = start + 1, start + 2, ... in ascending ``order_cols``.
 
     NULL sorts before any value and strings compare by code point. Keys are
     reproducible when ``order_cols`` are unique; ties get distinct keys in an
     arbitrary order. ``start`` may be a scalar-subquery column such as
-    :func:`max_key_of`, which Spark evaluates inside the same job.
+    :func:`max_key_of`, which Spark evaluates inside the same job. ``in_ranges`` says that
+    ``df`` comes from :func:`into_ranges` over the same columns, so it is not moved again.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    orders = _orders(order_cols)
     base = start if isinstance(start, Column) else F.lit(start)
-    ranged = (df.repartitionByRange(n, *orders)
-              .sortWithinPartitions(*orders)
+    ranged = ((df if in_ranges else into_ranges(df, order_cols, num_partitions))
+              .sortWithinPartitions(*_orders(order_cols))
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_LOCAL, F.monotonically_increasing_id()
                           - F.shiftleft(F.col(_PART).cast("long"), _ROW_BITS)))
     path = run_folder(spark, "sorted-ranges")
-    ranged.write.parquet(path)
+    ranged.write.option("compression", COMPRESSION).parquet(path)
     stored = spark.read.schema(ranged.schema).parquet(path)
     # One row per range: bounded by the number of partitions, so broadcasting it is safe.
     sizes = stored.groupBy(_PART).agg(F.count(F.lit(1)).alias("_mw_n"))

@@ -25,6 +25,7 @@ from martwright.functions.scoring import (
 from martwright.functions.text import join_name_parts
 from martwright.operators.keys import max_key_of
 from martwright.operators.merge import upsert
+from martwright.operators.partners import mark_partners
 from martwright.operators.versions import latest_version
 from martwright.sources.storage import TableStore
 from martwright.sources.tables import Sources, blank_to_null
@@ -55,11 +56,12 @@ def lead_officers(allocations: DataFrame, employees: DataFrame,
     """One row per crime: the largest employee id and, independently, the largest name.
 
     Repeated allocations are removed first, then only allocations that find an
-    employee count. The two maxima can come from different officers, as in
-    the source system; ``consistent`` takes the name of the largest id instead.
+    employee count; both steps go by crime, so the allocations are moved once. The
+    two maxima can come from different officers, as in the source system;
+    ``consistent`` takes the name of the largest id instead.
     """
     pairs = (allocations.select(F.col(crime_col).alias("_crime"), F.col(officer_col).alias("_officer"))
-             .filter(F.col("_officer").isNotNull()).distinct())
+             .filter(F.col("_officer").isNotNull()).repartition("_crime").distinct())
     staff = employees.select("emp_id", "emp_name")
     matched = pairs.join(staff, pairs["_officer"] == staff["emp_id"], "inner")
     name = F.max_by("emp_name", "emp_id") if consistent else F.max("emp_name")
@@ -78,11 +80,12 @@ def stage_prcs_rows(crimes: DataFrame, types: DataFrame, stations: DataFrame, ar
     t = types.select(F.col("crime_type_id"), F.col("crime_type_desc").alias("crime_type"))
     s = stations.select("station_id", "station_name", F.col("fk1_area_id"))
     a = areas.select(F.col("area_id").alias("region_id"), F.col("area_name").alias("region_name"))
+    # Officers come first: that join moves the crimes, which are narrow before they get their names.
     rows = (crimes
+            .join(officers, crimes["reported_crime_id"] == officers["_crime"], "left")
             .join(t, crimes["fk1_crime_type_id"] == t["crime_type_id"], "inner")
             .join(s, crimes["fk2_station_id"] == s["station_id"], "inner")
-            .join(a, s["fk1_area_id"] == a["region_id"], "inner")
-            .join(officers, crimes["reported_crime_id"] == officers["_crime"], "left"))
+            .join(a, s["fk1_area_id"] == a["region_id"], "inner"))
     return rows.select(
         F.col("reported_crime_id").alias("crime_id"),
         F.col("date_reported").alias("report_date"),
@@ -185,9 +188,8 @@ def stage_feed(src: Sources) -> DataFrame:
 
 def stage_feed_rows(src: Sources, feed: DataFrame) -> DataFrame:
     """Stage the latest version per crime of ``feed`` against the lookups of ``src``."""
-    named = feed.select(F.col("reported_crime_id").alias("_named")).distinct()
-    allocated = src["pl_work_allocation"].join(named, F.col("s_reported_crime_id") == F.col("_named"), "left_semi")
-    officers = lead_officers(allocated, src["pl_police_employee"])
+    marked = mark_partners(src["pl_work_allocation"], [F.col("s_reported_crime_id")], feed, [F.col("reported_crime_id")])
+    officers = lead_officers(marked.filter("partner").select("row.*"), src["pl_police_employee"])
     latest = latest_feed_versions(blank_to_null(feed))
     return stage_prcs_rows(latest, src["pl_crime_type"], src["pl_station"], src["pl_area"], officers)
 

@@ -19,11 +19,13 @@ from martwright.functions.text import normalised_word
 from martwright.operators.keys import (
     add_dimension_members,
     assign_dense_keys,
+    into_ranges,
     key_new_rows,
     max_key_of,
 )
 from martwright.operators.merge import ACTION_MATCHED, new_members, upsert
-from martwright.plans.staging import PRCS, STAGING_COLUMNS, crime_key
+from martwright.operators.partners import mark_partners
+from martwright.plans.staging import STAGING_COLUMNS, crime_key
 
 LONG, INT, STR, TS = T.LongType(), T.IntegerType(), T.StringType(), T.TimestampNTZType()
 
@@ -112,21 +114,27 @@ def conform(current: DataFrame, formatted: DataFrame, origin: str = "base") -> D
                          F.coalesce(F.col(ORIGIN), F.lit(origin)).alias(ORIGIN), MERGE_ACTION)
 
 
+def mark_named(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Conformed rows as ``row``, with ``partner`` False for crimes that ``changes`` surely does not name."""
+    key = [F.col(c) for c in CONFORM_KEY]
+    return mark_partners(current, key, changes, key)
+
+
 def conform_changes(current: DataFrame, formatted: DataFrame, left_out: DataFrame) -> DataFrame:
     """Merge a refresh into the conformed table by the rows of its changed PRCS crimes alone.
 
     The result equals :func:`conform` over the whole staging table: crimes the feed does not
     name are in it as before, so they count as matched. ``left_out`` are changed crimes whose
-    latest row is unclassified; their conformed rows stay. Wales crimes skip the join.
+    latest row is unclassified; their conformed rows stay. Crimes that the feed does not name skip the join.
     """
     held = F.col("_held")
     changes = formatted.select(*STAGING_COLUMNS, F.lit(False).alias("_held")).unionByName(
         left_out.select(*STAGING_COLUMNS, F.lit(True).alias("_held")))
-    from_feed = F.col("source_system") == PRCS
-    merged = upsert(current.filter(from_feed).select(*STAGING_COLUMNS, ORIGIN), changes, CONFORM_KEY,
+    marked = mark_named(current.select(*STAGING_COLUMNS, ORIGIN), changes)
+    merged = upsert(marked.filter("partner").select("row.*"), changes, CONFORM_KEY,
                     update_cols=CONFORM_UPDATES, action_col=MERGE_ACTION, keep_if=F.col(ORIGIN) == F.lit("base"),
                     hold_if=held, unnamed_action=ACTION_MATCHED)
-    others = current.filter(~from_feed).select(*STAGING_COLUMNS, ORIGIN, F.lit(ACTION_MATCHED).alias(MERGE_ACTION))
+    others = marked.filter("NOT partner").select("row.*", F.lit(ACTION_MATCHED).alias(MERGE_ACTION))
     return merged.unionByName(others).select(crime_key().alias("gb_id"), *STAGING_COLUMNS,
                                              F.coalesce(F.col(ORIGIN), F.lit("feed")).alias(ORIGIN), MERGE_ACTION)
 
@@ -335,10 +343,11 @@ def fact_crime(keyed: DataFrame, normalise_words: bool = True) -> DataFrame:
     """The canonical fact, keyed 1..n in ascending order of the five foreign keys.
 
     It is rebuilt from the conformed table on every load and written as a new
-    snapshot, so a rerun replaces rather than appends.
+    snapshot, so a rerun replaces rather than appends. Most crimes have a fact row of
+    their own, so they are moved once, into the ranges of the keys, and counted there.
     """
-    measures = fact_measures(keyed, normalise_words)
-    return assign_dense_keys(measures, "fact_crime_key", FACT_KEYS).select(*FACT_COLUMNS)
+    measures = fact_measures(into_ranges(keyed, FACT_KEYS), normalise_words)
+    return assign_dense_keys(measures, "fact_crime_key", FACT_KEYS, in_ranges=True).select(*FACT_COLUMNS)
 
 
 def fact_crime_merge(current: DataFrame, keyed: DataFrame,

@@ -19,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from martwright.session import COMPRESSION
+
 #: Column that names the part of a row in tables split into parts.
 PART = "part"
 
@@ -152,7 +154,7 @@ class TableStore:
         """
         version = version or max(self._attempts(name), default=0) + 1
         folder = f"{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{folder}")
