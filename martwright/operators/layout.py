@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.session import COMPRESSION
+
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Write one folder per value of ``partition_col`` (NULL gets its own folder).
@@ -17,7 +19,7 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     filter on the partition column then reads only its folder.
     """
     (df.sortWithinPartitions(partition_col)
-       .write.mode("errorifexists").partitionBy(partition_col).parquet(path))
+       .write.mode("errorifexists").option("compression", COMPRESSION).partitionBy(partition_col).parquet(path))
 
 
 def split_columns(df: DataFrame, key: Sequence[str], hot_cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:

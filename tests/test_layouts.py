@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 from collections import Counter
@@ -39,6 +40,7 @@ def test_year_partitions_are_pruned(spark):
     assert "PartitionFilters: [isnotnull(report_year" in plan and "= 2019" in plan
     assert sorted(r.id for r in one_year.collect()) == [1, 2]
     assert stored.filter(F.col("report_year").isNull()).count() == 1
+    assert glob.glob(f"{path}/report_year=2019/*.zstd.parquet")
 
 
 def test_vertical_split_rebuilds_the_table(spark):
