@@ -234,14 +234,16 @@ class CrimeMart:
         conformed_all = write("conformed", star.conform_changes(current, formatted, left_out) if kind == "refresh"
                               else star.conform(current, formatted))
         conformed = conformed_all.drop(star.MERGE_ACTION, star.ORIGIN)
+        # The members of all other crimes are in the tables of the run before.
+        fresh = star.named_crimes(conformed, staged) if kind == "refresh" else conformed
 
         def transform_chain(name: str) -> dict[str, DataFrame]:
             """One transform and the dimensions loaded from it."""
             if name in star.CRIME_TRANSFORMS:
-                transform = star.CRIME_TRANSFORMS[name](conformed)
+                transform = star.CRIME_TRANSFORMS[name](fresh)
             else:
                 current = self._current(prev, name, star.TRANSFORM_SCHEMAS[name])
-                transform = write(name, star.MEMBER_TRANSFORMS[name](current, conformed))
+                transform = write(name, star.MEMBER_TRANSFORMS[name](current, fresh))
             out = {}
             for dim, (_, _, source) in star.DIMENSIONS.items():
                 if source == name and dim not in ON_READ:

@@ -120,6 +120,11 @@ def mark_named(current: DataFrame, changes: DataFrame) -> DataFrame:
     return mark_partners(current, key, changes, key)
 
 
+def named_crimes(conformed: DataFrame, changes: DataFrame) -> DataFrame:
+    """The conformed rows of all crimes that ``changes`` names, and of a few others."""
+    return mark_named(conformed, changes).filter("partner").select("row.*")
+
+
 def conform_changes(current: DataFrame, formatted: DataFrame, left_out: DataFrame) -> DataFrame:
     """Merge a refresh into the conformed table by the rows of its changed PRCS crimes alone.
 
@@ -249,6 +254,22 @@ def _null_safe_join(left: DataFrame, right: DataFrame, pairs: list[tuple[Column,
     return left.join(right, cond, "left")
 
 
+def _digest(*columns: Column) -> list[Column]:
+    """Two 64-bit hashes that together stand for the values, NULLs included.
+
+    Rows that are moved for a join carry them instead of long attributes. That two
+    of 10**9 different members share both has a chance below 10**-20.
+    """
+    values = [part for c in columns for part in (c, c.isNull())]
+    return [F.xxhash64(*values), F.xxhash64(F.lit("second"), *values)]
+
+
+def _location_digest(region_id: str, region_name: str, area: str, city: str, source: str) -> list[Column]:
+    names = [F.col(c).cast("string") for c in (region_name, area, city, source)]
+    first, second = _digest(F.col(region_id).cast("long"), *names)
+    return [first.alias("_l_first"), second.alias("_l_second")]
+
+
 def resolve_keys(conformed: DataFrame, dims: dict[str, DataFrame], type_dim: str = "dim_crime_type",
                  station_history: DataFrame | None = None) -> DataFrame:
     """Look up each conformed crime's member in the five dimensions, null-safely.
@@ -262,9 +283,8 @@ def resolve_keys(conformed: DataFrame, dims: dict[str, DataFrame], type_dim: str
     """
     c = conformed.alias("c")
     loc = dims["dim_location"].select(
-        F.col("region_key").alias("fk1_region_key"), F.col("region_id").alias("_l_rid"),
-        F.col("region_name").alias("_l_rname"), F.col("area").alias("_l_area"),
-        F.col("city").alias("_l_city"), F.col("data_source").alias("_l_src"))
+        F.col("region_key").alias("fk1_region_key"),
+        *_location_digest("region_id", "region_name", "area", "city", "data_source"))
     tim = dims["dim_time"].select(F.col("time_key").alias("fk2_time_key"), F.col("year").alias("_t_y"),
                                   F.col("month").alias("_t_m"), F.col("day").alias("_t_d"),
                                   F.col("quarter").alias("_t_q"))
@@ -285,7 +305,8 @@ def resolve_keys(conformed: DataFrame, dims: dict[str, DataFrame], type_dim: str
         F.col("crime_status_key").alias("fk5_crime_status_key"), F.col("crime_status").alias("_u_status"),
         F.col("data_source").alias("_u_src"))
 
-    rows = c.select("crime_id", "source_system", "region_id", "region_name", "crime_location", "report_date",
+    rows = c.select("crime_id", "source_system", "report_date",
+                    *_location_digest("region_id", "region_name", "crime_location", "station_name", "source_system"),
                     "station_id", "station_name", "crime_type", "crime_severity", "crime_status",
                     get_year("report_date").alias("_y"), get_month("report_date").alias("_m"),
                     get_day("report_date").alias("_d"), get_quarter("report_date").alias("_q"))
@@ -308,10 +329,9 @@ def resolve_keys(conformed: DataFrame, dims: dict[str, DataFrame], type_dim: str
         rows = rows.join(periods, [F.col("station_id") == F.col("_s_id"), F.col("source_system") == F.col("_s_src"),
                                    started, F.col("_s_to").isNull() | (at < F.col("_s_to"))], "left")
     rows = _null_safe_join(rows, sts, [(F.col("crime_status"), "_u_status"), (F.col("source_system"), "_u_src")])
-    # Location, the largest dimension, comes last: if its join has to move the crimes, the other members are keys by then.
-    rows = _null_safe_join(rows, loc, [(F.col("region_id"), "_l_rid"), (F.col("region_name"), "_l_rname"),
-                                       (F.col("crime_location"), "_l_area"), (F.col("station_name"), "_l_city"),
-                                       (F.col("source_system"), "_l_src")])
+    # Location, the largest dimension, comes last: if its join has to move the crimes, the other members are keys by then,
+    # and the location is two numbers.
+    rows = rows.join(loc, ["_l_first", "_l_second"], "left")
     return rows.select("crime_id", "source_system", "crime_status", F.col("_y_sev").alias("type_severity"),
                        *FACT_KEYS)
 

@@ -57,3 +57,32 @@ def test_snapshots_are_stored_densely(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="moves-test-", dir="/tmp"))
     folder = store.save("numbers", spark.range(10))
     assert glob.glob(f"{store.root}/{folder}/*.zstd.parquet")
+
+
+def test_crimes_are_moved_to_their_location_by_two_numbers(spark):
+    places = [(1, "Ashgrove", None, "Trefach"), (1, None, "Ashgrove", "Trefach"), (None, "Ashgrove", "Trefach", None), (2, "", None, None)]
+    crime = dict.fromkeys(staging.STAGING_COLUMNS) | {"source_system": "PRCS"}
+    names = ["region_id", "region_name", "crime_location", "station_name"]
+    crimes = spark.createDataFrame([crime | {"crime_id": i} | dict(zip(names, place, strict=True)) for i, place in enumerate(places)],
+                                   star.STAGING_SCHEMA)
+    dims = {name: spark.createDataFrame([], star.DIMENSION_SCHEMAS[name]) for name in star.DIMENSION_SCHEMAS}
+    dims["dim_location"] = spark.createDataFrame([(10 + i, *place, "PRCS") for i, place in enumerate(places[:3])],
+                                                 star.DIMENSION_SCHEMAS["dim_location"])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        keyed = star.resolve_keys(crimes, dims)
+        moves = [line for line in keyed._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+        assert moves and not [line for line in moves if "crime_location" in line]
+        assert {row.crime_id: row.fk1_region_key for row in keyed.collect()} == {0: 10, 1: 11, 2: 12, 3: None}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_a_refresh_looks_for_members_among_the_crimes_that_it_names(spark):
+    row = dict.fromkeys(staging.STAGING_COLUMNS) | {"source_system": "PRCS"}
+    conformed = spark.createDataFrame([row | {"crime_id": i} for i in range(300)], star.STAGING_SCHEMA)
+    named = star.named_crimes(conformed, conformed.filter("crime_id IN (5, 7)"))
+    assert named.columns == conformed.columns
+    found = {r.crime_id for r in named.collect()}
+    assert {5, 7} <= found and len(found) < 10
