@@ -11,8 +11,8 @@ members.
 A run publishes staging, the conformed table and the members of the star schema. Every
 other table follows from these and is written, once, when it is first read or when the
 run is completed, so a report moves no rows it does not need. A refresh stages, validates
-and repairs only the crimes its feed names and stores them beside the staging table of
-the full load.
+and repairs only the crimes its feed names and stores them beside the staging and conformed
+tables of the full load.
 """
 
 from __future__ import annotations
@@ -27,10 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.constraints import key_orphans, primary_key_violations, union_all
+from martwright.operators.merge import ACTION_MATCHED
 from martwright.operators.quality import BAD, GOOD, UNCLASSIFIED
 from martwright.plans import cleaning, staging, star
 from martwright.session import work_root
-from martwright.sources.storage import HadoopFiles, TableStore, empty_table
+from martwright.sources.storage import HadoopFiles, TableStore, amended, empty_table
 from martwright.sources.tables import FEED_TABLE, SOURCE_SCHEMAS, Sources
 
 RUNS = "runs"
@@ -66,7 +67,7 @@ class MartSnapshot:
     """The tables of one committed run."""
 
     store: TableStore
-    folders: dict[str, str]
+    folders: dict[str, str | dict]
     run: int
     kind: str
     base: int  # the run of the full load that refreshes start from
@@ -210,7 +211,7 @@ class CrimeMart:
         if kind == "refresh" and prev is None:
             prev = self.load_base(src)
         start = self.committed(prev.base) if kind == "refresh" else prev
-        written: dict[str, str] = {}
+        written: dict[str, str | dict] = {}
 
         def write(name: str, df: DataFrame) -> DataFrame:
             written[name] = self.store.save(name, df)
@@ -231,11 +232,12 @@ class CrimeMart:
             split.filter(of_class == GOOD), cleaning.repair_bad_rows(split.filter(of_class == BAD), self.seed))
         left_out = split.filter(of_class == UNCLASSIFIED)
         current = self._current(start, "conformed", star.CONFORMED_SCHEMA)
-        conformed_all = write("conformed", star.conform_changes(current, formatted, left_out) if kind == "refresh"
-                              else star.conform(current, formatted))
-        conformed = conformed_all.drop(star.MERGE_ACTION, star.ORIGIN)
-        # The members of all other crimes are in the tables of the run before.
-        fresh = star.named_crimes(conformed, staged) if kind == "refresh" else conformed
+        # The members of crimes that a refresh does not name are in the tables of the run before.
+        fresh = write("conformed", star.changed_crimes(current, formatted, left_out) if kind == "refresh"
+                      else star.conform(current, formatted)).drop(star.MERGE_ACTION, star.ORIGIN)
+        if kind == "refresh":
+            written["conformed"] = amended(start.folders["conformed"], written["conformed"], star.CONFORM_KEY,
+                                           **{star.MERGE_ACTION: ACTION_MATCHED})
 
         def transform_chain(name: str) -> dict[str, DataFrame]:
             """One transform and the dimensions loaded from it."""

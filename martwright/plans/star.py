@@ -24,7 +24,7 @@ from martwright.operators.keys import (
     max_key_of,
 )
 from martwright.operators.merge import ACTION_MATCHED, new_members, upsert
-from martwright.operators.partners import mark_partners
+from martwright.operators.partners import mark_partners, replace_rows
 from martwright.plans.staging import STAGING_COLUMNS, crime_key
 
 LONG, INT, STR, TS = T.LongType(), T.IntegerType(), T.StringType(), T.TimestampNTZType()
@@ -125,23 +125,29 @@ def named_crimes(conformed: DataFrame, changes: DataFrame) -> DataFrame:
     return mark_named(conformed, changes).filter("partner").select("row.*")
 
 
-def conform_changes(current: DataFrame, formatted: DataFrame, left_out: DataFrame) -> DataFrame:
-    """Merge a refresh into the conformed table by the rows of its changed PRCS crimes alone.
+def changed_crimes(current: DataFrame, formatted: DataFrame, left_out: DataFrame) -> DataFrame:
+    """The conformed rows of the crimes that a refresh names, merged with their rows in ``current``.
 
-    The result equals :func:`conform` over the whole staging table: crimes the feed does not
-    name are in it as before, so they count as matched. ``left_out`` are changed crimes whose
-    latest row is unclassified; their conformed rows stay. Crimes that the feed does not name skip the join.
+    ``left_out`` are changed crimes whose latest row is unclassified; their conformed rows stay.
     """
     held = F.col("_held")
     changes = formatted.select(*STAGING_COLUMNS, F.lit(False).alias("_held")).unionByName(
         left_out.select(*STAGING_COLUMNS, F.lit(True).alias("_held")))
-    marked = mark_named(current.select(*STAGING_COLUMNS, ORIGIN), changes)
-    merged = upsert(marked.filter("partner").select("row.*"), changes, CONFORM_KEY,
+    merged = upsert(named_crimes(current.select(*STAGING_COLUMNS, ORIGIN), changes), changes, CONFORM_KEY,
                     update_cols=CONFORM_UPDATES, action_col=MERGE_ACTION, keep_if=F.col(ORIGIN) == F.lit("base"),
-                    hold_if=held, unnamed_action=ACTION_MATCHED)
-    others = marked.filter("NOT partner").select("row.*", F.lit(ACTION_MATCHED).alias(MERGE_ACTION))
-    return merged.unionByName(others).select(crime_key().alias("gb_id"), *STAGING_COLUMNS,
-                                             F.coalesce(F.col(ORIGIN), F.lit("feed")).alias(ORIGIN), MERGE_ACTION)
+                    hold_if=held, unnamed_action="unnamed")
+    return merged.filter(F.col(MERGE_ACTION) != "unnamed").select(
+        crime_key().alias("gb_id"), *STAGING_COLUMNS, F.coalesce(F.col(ORIGIN), F.lit("feed")).alias(ORIGIN), MERGE_ACTION)
+
+
+def conform_changes(current: DataFrame, formatted: DataFrame, left_out: DataFrame) -> DataFrame:
+    """Merge a refresh into the conformed table by the rows of its changed PRCS crimes alone.
+
+    The result equals :func:`conform` over the whole staging table: crimes the feed does not
+    name are in it as before, so they count as matched.
+    """
+    before = current.select(crime_key().alias("gb_id"), *STAGING_COLUMNS, ORIGIN, F.lit(ACTION_MATCHED).alias(MERGE_ACTION))
+    return replace_rows(before, changed_crimes(current, formatted, left_out), CONFORM_KEY)
 
 
 # ---------------------------------------------------------------- transforms

@@ -17,8 +17,10 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martwright.operators.partners import replace_rows
 from martwright.session import COMPRESSION
 
 #: Column that names the part of a row in tables split into parts.
@@ -160,8 +162,11 @@ class TableStore:
         writer.parquet(f"{self.root}/{folder}")
         return folder
 
-    def open(self, folders: str | list[str], schema: T.StructType | str | None = None) -> DataFrame:
-        """The rows of saved folders; without any, an empty table with ``schema``."""
+    def open(self, folders: str | list[str] | dict, schema: T.StructType | str | None = None) -> DataFrame:
+        """The rows of saved folders, or of a table :func:`amended`; without any folder, an empty table with ``schema``."""
+        if isinstance(folders, dict):
+            rows = self.open(folders["rows"], schema).withColumns({c: F.lit(v) for c, v in folders["unchanged"].items()})
+            return replace_rows(rows, self.open(folders["changes"], schema), folders["key"])
         folders = [folders] if isinstance(folders, str) else folders
         if not folders:
             return empty_table(self.spark, schema)
@@ -248,6 +253,14 @@ class TableStore:
         return None
 
 
+def amended(rows: str, changes: str, key: list[str], **unchanged: str) -> dict:
+    """A table stored as an older folder and the rows that changed since, told apart by ``key``.
+
+    A small change so never writes the whole table again. ``unchanged`` sets columns of the other rows.
+    """
+    return {"rows": rows, "changes": changes, "key": key, "unchanged": unchanged}
+
+
 def empty_like(df: DataFrame) -> DataFrame:
     """An empty table with the schema of ``df`` (``WHERE 1 = 2``)."""
     return df.limit(0)

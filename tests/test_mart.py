@@ -186,6 +186,14 @@ def test_a_refresh_by_changed_crimes_equals_one_by_all(spark, small, loaded):
     assert refreshed.classified().count() < split.count() / 2
 
 
+def test_a_refresh_stores_only_the_crimes_that_it_names(loaded):
+    refreshed = loaded[2]
+    changes = refreshed.store.open(refreshed.folders["conformed"]["changes"])
+    named = refreshed.store.open(refreshed.folders["staging_changes"]).select("crime_id", "source_system")
+    assert not changes.join(named, ["crime_id", "source_system"], "left_anti").count()
+    assert 0 < changes.count() < refreshed.table("conformed").count() / 2
+
+
 def test_changes_that_are_left_out_keep_the_conformed_row(spark):
     row = dict.fromkeys(staging.STAGING_COLUMNS) | {"source_system": "PRCS"}
 

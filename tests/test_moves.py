@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators.keys import assign_dense_keys, into_ranges
+from martwright.operators.partners import replace_rows
 from martwright.plans import staging, star
 from martwright.sources.storage import TableStore
 
@@ -86,3 +87,11 @@ def test_a_refresh_looks_for_members_among_the_crimes_that_it_names(spark):
     assert named.columns == conformed.columns
     found = {r.crime_id for r in named.collect()}
     assert {5, 7} <= found and len(found) < 10
+
+
+@pytest.mark.parametrize("words", [1, 2 ** 10])
+def test_changed_rows_replace_stored_ones(spark, words):
+    rows = spark.createDataFrame([(None, "a"), (1, "a"), (2, "a"), (3, "a")], "id long, v string")
+    changes = spark.createDataFrame([(None, "b"), (2, "b"), (9, "b")], "id long, v string")
+    result = replace_rows(rows, changes, ["id"], words)
+    assert {tuple(r) for r in result.collect()} == {(None, "b"), (1, "a"), (2, "b"), (3, "a"), (9, "b")} and result.count() == 5
