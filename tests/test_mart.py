@@ -173,6 +173,11 @@ def test_two_sessions_apply_a_small_batch_once(spark, small, weekly):
     assert after["number"] == before["number"] + 1
     kept = [p for p, f in before["tables"]["conformed"].items() if after["tables"]["conformed"].get(p) == f]
     assert len(kept) >= 7
+    # The batch adds one crime's rows and writes no stored table again.
+    for name, folders in before["tables"].items():
+        assert folders.items() <= after["tables"][name].items()
+    added = after["tables"]["conformed_changes"].items() - before["tables"]["conformed_changes"].items()
+    assert weekly.store.open([folder for _, folder in added]).count() == 1
 
 
 def test_a_refresh_by_changed_crimes_equals_one_by_all(spark, small, loaded):
