@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 # A run of letters and digits in any script, or a run of anything else.
 WORD_RUNS = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
 PLAIN_WORDS = r"\A[A-Za-z0-9 ]*\z"
+# Names in Latin letters whose upper and lower case are one letter each, with any punctuation.
+LATIN_WORDS = (r"\A[ -~\u00C0-\u00D6\u00D8-\u00DE\u00E0-\u00F6\u00F8-\u00FE\u0100-\u012F\u0134-\u0137\u0139-\u0148"
+               r"\u014A-\u017E\u2010-\u2019]*\z")
+# Follows punctuation, so that initcap sees a new word; LATIN_WORDS hold no such character.
+_BREAK = "\x01 "
 
 
 def _col(c: Column | str) -> Column:
@@ -29,8 +34,11 @@ def title_case(c: Column | str) -> Column:
                         F.lower(F.concat(F.substring(first, 2, 3), F.substring(word, 2, 1 << 30))))
 
     any_text = F.array_join(F.transform(F.regexp_extract_all(_col(c), F.lit(WORD_RUNS), 0), cased), "")
-    # Most names are plain words, for which initcap does the same at a fraction of the time.
-    return F.when(_col(c).rlike(PLAIN_WORDS), F.initcap(_col(c))).otherwise(any_text)
+    # Most names are plain or Latin words, for which initcap does the same at a fraction of the time.
+    apart = F.regexp_replace(_col(c), r"([^\p{L}\p{N} ])", "$1" + _BREAK)
+    return (F.when(_col(c).rlike(PLAIN_WORDS), F.initcap(_col(c)))
+            .when(_col(c).rlike(LATIN_WORDS), F.replace(F.initcap(apart), F.lit(_BREAK), F.lit("")))
+            .otherwise(any_text))
 
 
 def normalise_postcode(c: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -37,6 +38,19 @@ def test_title_case_splits_only_mixed_names_into_words(spark):
     assert "initcap" in str(title_case("s"))
 
 
+def test_title_case_of_every_latin_letter_and_mark(spark):
+    marks = [chr(c) for c in [*range(0x20, 0x180), *range(0x2010, 0x201A)] if chr(c) not in "\u0130\u0149\u0131\u017f\xdf"]
+    rows = [(m, f"{m}aB{m}C {m}") for m in marks if m.isprintable()]
+
+    def cased(text):
+        return "".join(w[0].upper() + w[1:].lower() for w in re.findall(r"[^\W_]+|[\W_]", text))
+
+    got = spark.createDataFrame(rows, "m string, s string").select("s", title_case("s").alias("t")).collect()
+    assert [(r.s, r.t) for r in got if r.t != cased(r.s)] == []
+    # Latin names with punctuation are not taken apart word by word.
+    assert str(title_case("s")).count("initcap") == 2
+
+
 def test_title_case_is_idempotent_and_ignores_input_case(spark):
     df = spark.createDataFrame([("mIxEd-case o'NEIL",), ("MIXED-CASE O'neil",)], "s string")
     out = df.select(title_case("s").alias("a"), title_case(title_case("s")).alias("b")).collect()
